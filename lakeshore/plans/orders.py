@@ -58,7 +58,7 @@ def _clock(clock: Column | None) -> Column:
 
 
 def clean_orders_keeping_landing(raw: DataFrame, clock: Column | None = None) -> DataFrame:
-    """``clean_orders`` plus the source row's landing time as ``_ingestion_ts``."""
+    """``clean_orders`` plus the source row's landing time and day."""
     price = C.clean_price(F.col("unit_price"))
     quantity = C.clean_quantity(F.col("quantity"))
     status = C.normalize_status(F.col("order_status"))
@@ -76,6 +76,7 @@ def clean_orders_keeping_landing(raw: DataFrame, clock: Column | None = None) ->
             _clock(clock).alias("_silver_ts"),
             C.quality_flag(price, quantity, status).alias("dq_passed"),
             F.col(LANDED_AT),
+            F.col("ingestion_date"),
         )
     )
 

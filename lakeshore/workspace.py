@@ -24,24 +24,20 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a local session without the setting a private temporary folder is
-    created and registered, so that tests and laptops work; a cluster session
-    must name a shared folder itself.
+    created and registered as the checkpoint folder, so that tests and laptops
+    work; a cluster session must name a shared folder itself.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder on shared storage "
                 "(HDFS, S3, ...) so that job state survives executor loss"
             )
         root = tempfile.mkdtemp(prefix="lakeshore-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
