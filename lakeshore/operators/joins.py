@@ -1,0 +1,21 @@
+"""Broadcasting a join side only when its size is known to be small.
+
+A broadcast hint overrides Spark's own size check, so a side that grows
+with the data must not carry one blindly.  ``broadcast_if_small`` counts at
+most ``max_rows + 1`` rows of the side (the scan stops early) and hints the
+broadcast only below that bound; above it the join stays a shuffle join,
+which adaptive execution may still turn into a broadcast or split where it
+is skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else ``df`` as it is."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.workspace import cut_lineage
 
 PIECE = "_piece"
@@ -41,10 +42,12 @@ def _key(row) -> tuple:
 def _cumsum_batches(value_col: str, out_col: str, group_cols: Sequence[str]):
     """Per sorted partition: running sum of ``value_col`` per group, plus the piece offset.
 
-    Batches of one partition arrive in order and rows are sorted by group, so
-    only the first group of a batch can continue from the previous batch.
+    Batches of one partition arrive in order and rows are sorted by piece and
+    group, so only the first group of a batch can continue from the previous
+    batch.  The piece is part of the group: after a shuffle join one task may
+    hold several pieces of the same group, each with its own offset.
     """
-    group_cols = list(group_cols)
+    group_cols = [PIECE, *group_cols]
 
     def run(batches):
         last_key, carry = None, 0
@@ -52,15 +55,12 @@ def _cumsum_batches(value_col: str, out_col: str, group_cols: Sequence[str]):
             if pdf.empty:
                 continue
             values = pdf[value_col].astype("int64")
-            if group_cols:
-                gid = pdf.groupby(group_cols, sort=False, dropna=False).ngroup()
-                local = values.groupby(gid.values, sort=False).cumsum()
-                first_key = _key(pdf[group_cols].iloc[0])
-                if first_key == last_key:
-                    local = local + (gid.values == 0) * carry
-                last_key = _key(pdf[group_cols].iloc[-1])
-            else:
-                local = values.cumsum() + carry
+            gid = pdf.groupby(group_cols, sort=False, dropna=False).ngroup()
+            local = values.groupby(gid.values, sort=False).cumsum()
+            first_key = _key(pdf[group_cols].iloc[0])
+            if first_key == last_key:
+                local = local + (gid.values == 0) * carry
+            last_key = _key(pdf[group_cols].iloc[-1])
             carry = int(local.iloc[-1])
             total = local + pdf["_offset"].astype("int64")
             yield pdf.drop(columns=["_offset"]).assign(**{out_col: total.values})
@@ -69,11 +69,13 @@ def _cumsum_batches(value_col: str, out_col: str, group_cols: Sequence[str]):
 
 
 def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str,
-                  out_col: str = "running_total", partitions: int | None = None) -> DataFrame:
+                  out_col: str = "running_total", partitions: int | None = None,
+                  broadcast_pieces: int = BROADCAST_PIECES) -> DataFrame:
     """Inclusive running sum of the integer ``value_col`` per group, in ascending ``order_cols``.
 
     Rows equal in ``(group_cols, order_cols)`` should have been collapsed
-    first; among such rows the order is arbitrary.
+    first; among such rows the order is arbitrary.  The piece offsets are
+    broadcast when there are at most ``broadcast_pieces`` of them.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -87,14 +89,16 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     w = Window.partitionBy(*group_cols).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(PIECE, *group_cols, F.coalesce(F.sum("_piece_total").over(w), F.lit(0)).alias("_offset"))
     offsets = cut_lineage(offsets)
-    if offsets.count() <= BROADCAST_PIECES:
+    if offsets.count() <= broadcast_pieces:
         offsets = F.broadcast(offsets)
     r, o = ranged.alias("r"), offsets.alias("o")
     cond = [F.col(f"r.{PIECE}") == F.col(f"o.{PIECE}")] + [
         F.col(f"r.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group_cols]
     joined = r.join(o, cond, "left").select(
         "r.*", F.coalesce(F.col("o._offset"), F.lit(0)).cast("bigint").alias("_offset"))
-    joined = joined.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
+    # A broadcast join keeps the range partitions; a shuffle join does not, so
+    # the cumulative pass always works piece by piece.
+    joined = joined.sortWithinPartitions(PIECE, *[F.col(k).asc_nulls_first() for k in keys])
     schema = T.StructType([f for f in joined.schema.fields if f.name != "_offset"]
                           + [T.StructField(out_col, T.LongType())])
     cols = [c for c in joined.columns]
@@ -108,7 +112,7 @@ def weighted_values(df: DataFrame, group_cols: Sequence[str], value_col: str) ->
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                      quantiles: dict[str, float]) -> DataFrame:
+                      quantiles: dict[str, float], broadcast_rows: int = BROADCAST_PIECES) -> DataFrame:
     """Per group (at least one group column), percentiles of ``value_col`` with linear interpolation.
 
     For ``n`` sorted values the ``q`` percentile sits at position ``(n-1)·q``
@@ -118,7 +122,7 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     weighted = weighted_values(df, group_cols, value_col)
     cum = running_total(weighted, group_cols, [value_col], "_weight", "_upto")
     # a value occupies positions [_upto - _weight, _upto - 1]
-    cum = cum.withColumn("_from", F.col("_upto") - F.col("_weight"))
+    cum = cut_lineage(cum.withColumn("_from", F.col("_upto") - F.col("_weight")))
     sizes = cum.groupBy(*group_cols).agg(F.max("_upto").alias("_n"))
     out = sizes
     out_cols = ["_n"]
@@ -128,12 +132,15 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                                (pos - F.floor(pos)).alias("_frac"))
         lo_pos = targets.select(*group_cols, F.col("_lo").alias("_at"), "_frac", F.lit(0).alias("_side"))
         hi_pos = targets.select(*group_cols, (F.col("_lo") + 1).alias("_at"), "_frac", F.lit(1).alias("_side"))
-        wanted = lo_pos.unionByName(hi_pos).alias("w")
+        # two positions per group: broadcast them while the groups are few, so
+        # the sorted values stay spread out; otherwise an inner shuffle join,
+        # whose skewed partitions adaptive execution splits on either side
+        wanted = broadcast_if_small(lo_pos.unionByName(hi_pos), broadcast_rows).alias("w")
         c = cum.alias("c")
         cond = [F.col(f"c.{g}").eqNullSafe(F.col(f"w.{g}")) for g in group_cols] + [
             F.col("w._at") >= F.col("c._from"), F.col("w._at") < F.col("c._upto")]
-        # a few positions per group: broadcast them, so the sorted values stay spread out
-        found = F.broadcast(wanted).join(c, cond, "left").select(
+        # the position past the end (q = 1) finds no value and is simply absent
+        found = wanted.join(c, cond, "inner").select(
             *[F.col(f"w.{g}").alias(g) for g in group_cols], F.col("w._side").alias("_side"),
             F.col("w._frac").alias("_frac"), F.col(f"c.{value_col}").alias("_v"))
         picked = found.groupBy(*group_cols).agg(
@@ -159,15 +166,34 @@ def rank_descending(df: DataFrame, value_col: str, out_col: str = "rank") -> Dat
         "_neg", -F.col(value_col))
     cum = running_total(weighted.where(F.col(value_col).isNotNull()), [], ["_neg"], "_weight", "_upto")
     ranks = cum.select(value_col, (F.col("_upto") - F.col("_weight") + 1).cast("int").alias(out_col))
-    nulls = df.where(F.col(value_col).isNull()).agg(F.count(F.lit(1)).alias("_c"))
-    non_null = weighted.where(F.col(value_col).isNotNull()).agg(F.coalesce(F.sum("_weight"), F.lit(0)).alias("_m"))
-    null_rank = nulls.join(non_null, how="cross").select(  # two one-row aggregates
+    # NULLs come after all non-NULL rows: a one-row aggregate holds their rank
+    null_rank = weighted.where(F.col(value_col).isNotNull()).agg(
         F.lit(None).cast(df.schema[value_col].dataType).alias(value_col),
-        (F.col("_m") + 1).cast("int").alias(out_col))
+        (F.coalesce(F.sum("_weight"), F.lit(0)) + 1).cast("int").alias(out_col))
     ranks = ranks.unionByName(null_rank)
     return df.join(ranks, df[value_col].eqNullSafe(ranks[value_col]), "left").drop(ranks[value_col])
 
 
+def percent_rank(df: DataFrame, value_col: str, out_col: str, descending: bool = False) -> DataFrame:
+    """SQL ``percent_rank()`` of the numeric ``value_col`` over the whole table, computed in parallel.
+
+    ``(r − 1) ÷ (n − 1)`` among the non-NULL values, lowest rank on ties,
+    0 when there is one value; NULL for NULL values.  ``n`` comes from two
+    running totals in opposite directions (rows below a value plus rows at or
+    above it), so no step sees the whole table.
+    """
+    weighted = weighted_values(df, [], value_col).withColumn("_neg", -F.col(value_col))
+    up = running_total(weighted, [], [value_col], "_weight", "_up").select(value_col, "_weight", "_up")
+    down = running_total(weighted, [], ["_neg"], "_weight", "_down").select(value_col, "_down")
+    both = up.join(down, value_col)
+    below = F.col("_up") - F.col("_weight")
+    above = F.col("_down") - F.col("_weight")
+    n = below + F.col("_down")
+    ranks = both.select(value_col, F.when(n == 1, F.lit(0.0)).otherwise(
+        (above if descending else below) / (n - 1)).alias(out_col))
+    return df.join(ranks, value_col, "left")
+
+
 def auc_by_group(scored: DataFrame, group_cols: Sequence[str], score_col: str, label_col: str) -> DataFrame:
     """Exact area under the ROC curve per group: P(positive scores above negative), ties half.
 

@@ -10,15 +10,17 @@
   lineage is cut every round through the shared checkpoint folder, and the
   loop ends when no label changes (a count on the cluster, not a collect).
 * ``area_vulnerability``: percent ranks of the area indicators combined into
-  one index, joined to the patients of each area.  The area table is a fixed
-  small reference table (hundreds of rows), so it is broadcast.
+  one index, joined to the patients of each area.  The ranks are taken in
+  parallel (no whole-table window), and joins with the area table are left
+  to Spark's size-checked automatic broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators import ordered as OR
 from lakeshore.workspace import cut_lineage, read_source
 
 DEFAULT_SECRET = "demo-secret"
@@ -66,7 +68,7 @@ def patient_attributes(records: DataFrame, areas: DataFrame) -> DataFrame:
         F.count_distinct("source_system").cast("int").alias("source_count")))
     per = per.select("patient_id", F.year("_birth").alias("birth_year"), conformed_gender(F.col("_gender")).alias(
         "gender"), F.upper(F.trim(F.col("_area"))).alias("area_code"), "source_count")
-    regions = F.broadcast(areas.select("area_code", "region"))
+    regions = areas.select("area_code", "region")
     return per.join(regions, "area_code", "left").select(
         "patient_id", "birth_year", "gender", "area_code", "region", "source_count")
 
@@ -131,24 +133,16 @@ def link_patient_records(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- areas
 
 
-def _percent_rank(value: str, ascending: bool) -> Column:
-    """(r − 1) ÷ (n − 1) among the non-NULL values, lowest rank on ties, 0 when n = 1."""
-    order = F.col(value).asc_nulls_last() if ascending else F.col(value).desc_nulls_last()
-    r = F.rank().over(Window.orderBy(order))
-    n = F.count(value).over(Window.partitionBy())
-    return F.when(F.col(value).isNull(), None).when(n == 1, 0.0).otherwise((r - 1) / (n - 1))
-
-
 def area_index(areas: DataFrame) -> DataFrame:
     """Vulnerability index per area: mean of the non-NULL percent ranks (higher = more vulnerable).
 
-    The area table is a small fixed reference table, so its ranks are taken
-    in a single window.
+    A low unemployment rate, a high access index and a high income index each
+    rank an area as less vulnerable.
     """
-    ranked = areas.select("area_code", "region",
-                          _percent_rank("unemployment_rate", True).alias("pr_unemployment"),
-                          _percent_rank("access_index", False).alias("pr_access"),
-                          _percent_rank("income_index", False).alias("pr_income"))
+    ranked = areas.select("area_code", "region", "unemployment_rate", "access_index", "income_index")
+    ranked = OR.percent_rank(ranked, "unemployment_rate", "pr_unemployment")
+    ranked = OR.percent_rank(ranked, "access_index", "pr_access", descending=True)
+    ranked = OR.percent_rank(ranked, "income_index", "pr_income", descending=True)
     prs = [F.col("pr_unemployment"), F.col("pr_access"), F.col("pr_income")]
     present = sum((p.isNotNull().cast("int") for p in prs), F.lit(0))
     total = sum((F.coalesce(p, F.lit(0.0)) for p in prs), F.lit(0.0))
@@ -159,7 +153,7 @@ def area_vulnerability(areas: DataFrame, records: DataFrame) -> DataFrame:
     """Per area: its index and the patients whose conformed area code is that area."""
     index = area_index(areas)
     patients = patient_attributes(records, areas).select("patient_id", "area_code")
-    attached = patients.join(F.broadcast(index.select("area_code", "vulnerability_index")), "area_code")
+    attached = patients.join(index.select("area_code", "vulnerability_index"), "area_code")
     counts = attached.groupBy("area_code").agg(F.count(F.lit(1)).alias("patients"))
     return index.join(counts, "area_code", "left").select(
         "area_code", "region", "vulnerability_index", F.coalesce("patients", F.lit(0)).alias("patients"))

@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from lakeshore.operators import ordered as O
 
 
@@ -66,3 +68,51 @@ def test_running_total_spans_partitions(spark):
     assert list(hot.cum) == list(range(1, 5001))
     cold = got[got.g == "cold"].sort_values("x")
     assert list(cold.cum) == [2 * (i + 1) for i in range(10)]
+
+
+def test_running_total_without_broadcast_offsets(spark):
+    # offsets joined by shuffle: one task may then hold several pieces of one group
+    df = spark.createDataFrame([("hot", i, 1) for i in range(3000)] + [("cold", i, 2) for i in range(10)]
+                               + [(None, i, 3) for i in range(5)], "g string, x int, w int")
+    got = O.running_total(df, ["g"], ["x"], "w", "cum", partitions=7, broadcast_pieces=0).toPandas()
+    hot = got[got.g == "hot"].sort_values("x")
+    assert list(hot.cum) == list(range(1, 3001))
+    cold = got[got.g == "cold"].sort_values("x")
+    assert list(cold.cum) == [2 * (i + 1) for i in range(10)]
+    nulls = got[got.g.isna()].sort_values("x")
+    assert list(nulls.cum) == [3 * (i + 1) for i in range(5)]
+
+
+def test_percentiles_without_broadcast_positions(spark):
+    rows = _rows(4)
+    pdf = pd.DataFrame(rows, columns=["g", "v", "y"])
+    got = O.exact_percentiles(spark.createDataFrame(rows, "g string, v double, y int"), ["g"], "v",
+                              {"p0": 0.0, "p25": 0.25, "p100": 1.0}, broadcast_rows=0).toPandas()
+    assert len(got) == 3
+    for _, r in got.iterrows():
+        values = _group(pdf, r.g).v.dropna()
+        assert r.p0 == values.min() and r.p100 == values.max()
+        assert abs(r.p25 - np.percentile(values, 25)) < 1e-9
+
+
+def test_percent_rank_matches_sql(spark):
+    rows = _rows(5, 500) + [("a", 7.5, 0)]
+    df = spark.createDataFrame(rows, "g string, v double, y int").withColumn("id", F.monotonically_increasing_id())
+    df.createOrReplaceTempView("pr_rows")
+    for descending in (False, True):
+        order = "DESC" if descending else "ASC"
+        ref = spark.sql(f"""SELECT id, CASE WHEN v IS NULL THEN NULL
+                                   WHEN COUNT(v) OVER () = 1 THEN 0.0
+                                   ELSE (RANK() OVER (ORDER BY v {order} NULLS LAST) - 1) / (COUNT(v) OVER () - 1)
+                              END AS ref FROM pr_rows""")
+        got = O.percent_rank(df, "v", "pr", descending=descending).join(ref, "id").toPandas()
+        assert len(got) == len(rows)
+        both = got.dropna(subset=["ref"])
+        assert got.pr.isna().sum() == got.ref.isna().sum()
+        assert (abs(both.pr - both.ref) < 1e-12).all()
+
+
+def test_percent_rank_single_value(spark):
+    df = spark.createDataFrame([(1, 4.0), (2, None)], "id int, v double")
+    got = {r.id: r.pr for r in O.percent_rank(df, "v", "pr").collect()}
+    assert got == {1: 0.0, 2: None}
