@@ -174,24 +174,22 @@ def rank_descending(df: DataFrame, value_col: str, out_col: str = "rank") -> Dat
     return df.join(ranks, df[value_col].eqNullSafe(ranks[value_col]), "left").drop(ranks[value_col])
 
 
-def percent_rank(df: DataFrame, value_col: str, out_col: str, descending: bool = False) -> DataFrame:
-    """SQL ``percent_rank()`` of the numeric ``value_col`` over the whole table, computed in parallel.
+def percent_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+    """``(group, value, percent rank)`` for each distinct non-NULL value, ascending, per group.
 
-    ``(r − 1) ÷ (n − 1)`` among the non-NULL values, lowest rank on ties,
-    0 when there is one value; NULL for NULL values.  ``n`` comes from two
-    running totals in opposite directions (rows below a value plus rows at or
-    above it), so no step sees the whole table.
+    SQL ``percent_rank()``: ``(r − 1) ÷ (n − 1)`` with the lowest rank on ties,
+    0 when a group has one row.  At least one group column; rank a whole
+    table by grouping on a constant.  One running total gives the rows below
+    each value and a grouped count gives ``n``, so no step sees a whole group.
     """
-    weighted = weighted_values(df, [], value_col).withColumn("_neg", -F.col(value_col))
-    up = running_total(weighted, [], [value_col], "_weight", "_up").select(value_col, "_weight", "_up")
-    down = running_total(weighted, [], ["_neg"], "_weight", "_down").select(value_col, "_down")
-    both = up.join(down, value_col)
-    below = F.col("_up") - F.col("_weight")
-    above = F.col("_down") - F.col("_weight")
-    n = below + F.col("_down")
-    ranks = both.select(value_col, F.when(n == 1, F.lit(0.0)).otherwise(
-        (above if descending else below) / (n - 1)).alias(out_col))
-    return df.join(ranks, value_col, "left")
+    weighted = weighted_values(df, group_cols, value_col)
+    cum = running_total(weighted, group_cols, [value_col], "_weight", "_upto")
+    sizes = weighted.groupBy(*group_cols).agg(F.sum("_weight").alias("_n"))
+    c, s = cum.alias("c"), sizes.alias("s")
+    below = F.col("c._upto") - F.col("c._weight")
+    return c.join(s, [F.col(f"c.{g}").eqNullSafe(F.col(f"s.{g}")) for g in group_cols]).select(
+        *[F.col(f"c.{g}").alias(g) for g in group_cols], F.col(f"c.{value_col}").alias(value_col),
+        F.when(F.col("s._n") == 1, F.lit(0.0)).otherwise(below / (F.col("s._n") - 1)).alias(out_col))
 
 
 def auc_by_group(scored: DataFrame, group_cols: Sequence[str], score_col: str, label_col: str) -> DataFrame:

@@ -133,17 +133,29 @@ def link_patient_records(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- areas
 
 
+# area indicators and their direction: +1 when a higher value means more
+# vulnerable, -1 when it means less vulnerable
+AREA_INDICATORS = {"unemployment_rate": 1, "access_index": -1, "income_index": -1}
+
+
 def area_index(areas: DataFrame) -> DataFrame:
     """Vulnerability index per area: mean of the non-NULL percent ranks (higher = more vulnerable).
 
-    A low unemployment rate, a high access index and a high income index each
-    rank an area as less vulnerable.
+    Each indicator is ranked among the areas that report it, after turning it
+    so that larger means more vulnerable; all indicators are ranked in one
+    pass as a long table keyed by indicator.
     """
-    ranked = areas.select("area_code", "region", "unemployment_rate", "access_index", "income_index")
-    ranked = OR.percent_rank(ranked, "unemployment_rate", "pr_unemployment")
-    ranked = OR.percent_rank(ranked, "access_index", "pr_access", descending=True)
-    ranked = OR.percent_rank(ranked, "income_index", "pr_income", descending=True)
-    prs = [F.col("pr_unemployment"), F.col("pr_access"), F.col("pr_income")]
+    long = areas.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("indicator"), (F.col(name) * sign).cast("double").alias("value"))
+        for name, sign in AREA_INDICATORS.items()])).alias("v")).select("v.*")
+    ranks = OR.percent_ranks(long, ["indicator"], "value", "pr")
+    ranked = areas.select("area_code", "region", *AREA_INDICATORS)
+    prs = []
+    for name, sign in AREA_INDICATORS.items():
+        pr = f"pr_{name}"
+        own = ranks.where(F.col("indicator") == name).select(F.col("value").alias("_value"), F.col("pr").alias(pr))
+        ranked = ranked.join(own, (F.col(name) * sign).cast("double") == F.col("_value"), "left").drop("_value")
+        prs.append(F.col(pr))
     present = sum((p.isNotNull().cast("int") for p in prs), F.lit(0))
     total = sum((F.coalesce(p, F.lit(0.0)) for p in prs), F.lit(0.0))
     return ranked.select("area_code", "region", F.when(present > 0, total / present).alias("vulnerability_index"))

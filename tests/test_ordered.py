@@ -7,8 +7,6 @@ import random
 import numpy as np
 import pandas as pd
 
-from pyspark.sql import functions as F
-
 from lakeshore.operators import ordered as O
 
 
@@ -95,24 +93,16 @@ def test_percentiles_without_broadcast_positions(spark):
         assert abs(r.p25 - np.percentile(values, 25)) < 1e-9
 
 
-def test_percent_rank_matches_sql(spark):
-    rows = _rows(5, 500) + [("a", 7.5, 0)]
-    df = spark.createDataFrame(rows, "g string, v double, y int").withColumn("id", F.monotonically_increasing_id())
+def test_percent_ranks_match_sql(spark):
+    rows = _rows(5, 500) + [("a", 7.5, 0), ("c", 1.0, 0)]
+    df = spark.createDataFrame(rows, "g string, v double, y int")
     df.createOrReplaceTempView("pr_rows")
-    for descending in (False, True):
-        order = "DESC" if descending else "ASC"
-        ref = spark.sql(f"""SELECT id, CASE WHEN v IS NULL THEN NULL
-                                   WHEN COUNT(v) OVER () = 1 THEN 0.0
-                                   ELSE (RANK() OVER (ORDER BY v {order} NULLS LAST) - 1) / (COUNT(v) OVER () - 1)
-                              END AS ref FROM pr_rows""")
-        got = O.percent_rank(df, "v", "pr", descending=descending).join(ref, "id").toPandas()
-        assert len(got) == len(rows)
-        both = got.dropna(subset=["ref"])
-        assert got.pr.isna().sum() == got.ref.isna().sum()
-        assert (abs(both.pr - both.ref) < 1e-12).all()
-
-
-def test_percent_rank_single_value(spark):
-    df = spark.createDataFrame([(1, 4.0), (2, None)], "id int, v double")
-    got = {r.id: r.pr for r in O.percent_rank(df, "v", "pr").collect()}
-    assert got == {1: 0.0, 2: None}
+    ref = spark.sql("""SELECT DISTINCT g, v, CASE WHEN COUNT(v) OVER (PARTITION BY g) = 1 THEN 0.0
+                              ELSE (RANK() OVER (PARTITION BY g ORDER BY v) - 1) / (COUNT(v) OVER (PARTITION BY g) - 1)
+                              END AS ref FROM pr_rows WHERE v IS NOT NULL""").toPandas()
+    got = O.percent_ranks(df, ["g"], "v", "pr").toPandas()
+    assert len(got) == len(ref)
+    both = got.merge(ref, on=["g", "v"], how="outer")
+    assert both.pr.notna().all() and both.ref.notna().all()
+    assert (abs(both.pr - both.ref) < 1e-12).all()
+    assert both[both.g == "c"].pr.tolist() == [0.0]
