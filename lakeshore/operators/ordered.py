@@ -105,6 +105,111 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     return joined.select(*cols).mapInPandas(_cumsum_batches(value_col, out_col, group_cols), schema).drop(PIECE)
 
 
+def _shift_batches(value_cols: Sequence[str], group_cols: Sequence[str], forward: bool):
+    """Per sorted partition: each row's neighbour values within its (piece, group).
+
+    The edge row of a piece (first for the previous value, last for the
+    next) takes the value carried in from the neighbouring piece.  Batches
+    of one partition arrive in order, so a piece split over batches is
+    stitched by remembering the last row of the previous batch.
+    """
+    keys = [PIECE, *group_cols]
+    carried = [f"_in_{c}" for c in value_cols]
+
+    def run(batches):
+        prev = None  # previous batch: (key of its last row, its last row's values)
+        pending = None  # lead: the previous batch, waiting for the first row of this one
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            gid = pdf.groupby(keys, sort=False, dropna=False).ngroup().values
+            same = gid[1:] == gid[:-1]
+            out = {}
+            for c, cin in zip(value_cols, carried):
+                v = pdf[c].to_numpy(dtype=object)
+                res = pdf[cin].to_numpy(dtype=object).copy()
+                if forward:
+                    res[:-1] = [a if s else b for a, b, s in zip(v[1:], res[:-1], same)]
+                else:
+                    res[1:] = [a if s else b for a, b, s in zip(v[:-1], res[1:], same)]
+                out[c] = res
+            first_key, last_key = _key(pdf[keys].iloc[0]), _key(pdf[keys].iloc[-1])
+            if not forward and prev is not None and prev[0] == first_key:
+                for c in value_cols:
+                    out[c][0] = prev[1][c]
+            if forward and pending is not None:
+                ppdf, pout, pkey = pending
+                if pkey == first_key:
+                    for c in value_cols:
+                        pout[c][-1] = pdf[c].iloc[0]
+                yield _shifted(ppdf, pout, value_cols, carried)
+            prev = (last_key, {c: pdf[c].iloc[-1] for c in value_cols})
+            if forward:
+                pending = (pdf, out, last_key)
+            else:
+                yield _shifted(pdf, out, value_cols, carried)
+        if forward and pending is not None:
+            yield _shifted(pending[0], pending[1], value_cols, carried)
+
+    return run
+
+
+def _shifted(pdf: pd.DataFrame, out: dict, value_cols: Sequence[str], carried: Sequence[str]) -> pd.DataFrame:
+    cols = {}
+    for c in value_cols:
+        col = pd.Series(out[c], index=pdf.index)
+        if pd.api.types.is_datetime64_any_dtype(pdf[c].dtype):
+            col = pd.to_datetime(col).astype(pdf[c].dtype)
+        elif pd.api.types.is_integer_dtype(pdf[c].dtype):
+            col = col.astype("Int64")
+        cols[f"_nb_{c}"] = col
+    return pdf.drop(columns=list(carried)).assign(**cols)
+
+
+def neighbour_values(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                     value_cols: dict[str, str], forward: bool = False, partitions: int | None = None,
+                     broadcast_pieces: int = BROADCAST_PIECES) -> DataFrame:
+    """SQL ``lag(c)`` (or ``lead(c)`` when ``forward``) per group in ascending ``order_cols``.
+
+    ``value_cols`` maps each source column to its output column.  Like
+    ``running_total`` the rows are range-partitioned on ``(group, order)``,
+    so one large group spreads over many tasks; the value crossing each
+    partition boundary comes from a small table of piece edges.  The order
+    should be total; among equal rows it is arbitrary.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    sort = [F.col(k).asc_nulls_first() for k in keys]
+    sources = list(value_cols)
+    ranged = cut_lineage(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                         .withColumn(PIECE, F.spark_partition_id()))
+    edge = F.struct(*[F.col(k) for k in order_cols])
+    picked = F.struct(*[F.col(c).alias(c) for c in sources])
+    w = Window.partitionBy(*group_cols).orderBy(PIECE)
+    if forward:  # a piece takes the first row of the next piece of its group
+        edges = ranged.groupBy(PIECE, *group_cols).agg(F.min_by(picked, edge).alias("_edge"))
+        near = F.lead("_edge").over(w)
+    else:  # ... or the last row of the piece before
+        edges = ranged.groupBy(PIECE, *group_cols).agg(F.max_by(picked, edge).alias("_edge"))
+        near = F.lag("_edge").over(w)
+    carry = cut_lineage(edges.select(PIECE, *group_cols, near.alias("_carry")))
+    if carry.count() <= broadcast_pieces:
+        carry = F.broadcast(carry)
+    r, o = ranged.alias("r"), carry.alias("o")
+    cond = [F.col(f"r.{PIECE}") == F.col(f"o.{PIECE}")] + [
+        F.col(f"r.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group_cols]
+    joined = r.join(o, cond, "left").select(
+        "r.*", *[F.col(f"o._carry.{c}").alias(f"_in_{c}") for c in sources])
+    joined = joined.sortWithinPartitions(PIECE, *sort)
+    fields = [f for f in joined.schema.fields if not f.name.startswith("_in_")]
+    schema = T.StructType(fields + [T.StructField(f"_nb_{c}", df.schema[c].dataType) for c in sources])
+    out = joined.mapInPandas(_shift_batches(sources, group_cols, forward), schema).drop(PIECE)
+    for c, name in value_cols.items():
+        out = out.withColumnRenamed(f"_nb_{c}", name)
+    return out
+
+
 def weighted_values(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """``(group, value, weight)``: non-NULL values collapsed to one row per distinct value."""
     return (df.where(F.col(value_col).isNotNull())

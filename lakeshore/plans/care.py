@@ -242,8 +242,9 @@ def wait_time_percentiles(refined: DataFrame) -> DataFrame:
 
 def visit_regularity(sessions: DataFrame) -> DataFrame:
     """Mean and sample spread of the day gaps between a patient's consecutive sessions."""
-    w = Window.partitionBy("patient_id").orderBy("session_ts", "session_id")
-    gaps = sessions.select("patient_id", days_between(F.col("session_ts"), F.lag("session_ts").over(w)).alias("gap"))
+    ordered = OR.neighbour_values(sessions.select("patient_id", "session_ts", "session_id"), ["patient_id"],
+                                  ["session_ts", "session_id"], {"session_ts": "_prev_ts"})
+    gaps = ordered.select("patient_id", days_between(F.col("session_ts"), F.col("_prev_ts")).alias("gap"))
     out = gaps.groupBy("patient_id").agg(F.count(F.lit(1)).alias("session_count"),
                                          F.avg("gap").alias("mean_gap_days"),
                                          F.stddev_samp("gap").alias("_sd"), F.count("gap").alias("_gaps"))
@@ -253,8 +254,8 @@ def visit_regularity(sessions: DataFrame) -> DataFrame:
 
 def refill_gaps(fills: DataFrame) -> DataFrame:
     """Days without medication before the next fill of the same drug class."""
-    w = Window.partitionBy("patient_id", "drug_class").orderBy("fill_date", "fill_id")
-    nxt = fills.withColumn("next_fill_date", F.lead("fill_date").over(w)).where(F.col("next_fill_date").isNotNull())
+    nxt = OR.neighbour_values(fills, ["patient_id", "drug_class"], ["fill_date", "fill_id"],
+                              {"fill_date": "next_fill_date"}, forward=True).where(F.col("next_fill_date").isNotNull())
     gap = F.greatest(F.lit(0), F.date_diff(F.col("next_fill_date"), F.col("fill_date")) - F.col("days_supply"))
     return nxt.select("fill_id", "patient_id", "drug_class", "fill_date", "days_supply", "next_fill_date",
                       gap.cast("int").alias("gap_days"))
@@ -355,9 +356,10 @@ def utc_ts_of_date(d: Column) -> Column:
 
 def patient_journey(events: DataFrame) -> DataFrame:
     """Each patient's events numbered from 1 by time, kind, then source id."""
-    w = Window.partitionBy("patient_id").orderBy("event_ts", "kind", "source_id")
-    return events.select("patient_id", F.row_number().over(w).cast("int").alias("seq"),
-                         "event_ts", "kind", "source_id", "detail")
+    numbered = OR.running_total(events.withColumn("_one", F.lit(1)), ["patient_id"],
+                                ["event_ts", "kind", "source_id"], "_one", "_seq")
+    return numbered.select("patient_id", F.col("_seq").cast("int").alias("seq"),
+                           "event_ts", "kind", "source_id", "detail")
 
 
 # ---------------------------------------------------------------- queries

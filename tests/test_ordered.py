@@ -106,3 +106,38 @@ def test_percent_ranks_match_sql(spark):
     assert both.pr.notna().all() and both.ref.notna().all()
     assert (abs(both.pr - both.ref) < 1e-12).all()
     assert both[both.g == "c"].pr.tolist() == [0.0]
+
+
+def _neighbour_rows():
+    rnd = random.Random(7)
+    rows = [("hot", i, rnd.choice([None, i * 10]), None) for i in range(3000)]
+    rows += [(g, i, i, i % 3) for g in ("a", "b", None) for i in range(40)]
+    rows += [("c", None, 5, 1), ("c", 1, None, 1), ("d", 9, 9, None)]
+    return [(k, g, x, v, y) for k, (g, x, v, y) in enumerate(rows)]
+
+
+def test_neighbour_values_match_sql_lag_and_lead(spark):
+    df = spark.createDataFrame(_neighbour_rows(), "id int, g string, x int, v int, y int")
+    df.createOrReplaceTempView("nb_rows")
+    ref = spark.sql("""SELECT id, LAG(v) OVER w AS ref_prev, LEAD(v) OVER w AS ref_next,
+                              LAG(x) OVER w AS ref_prev_x
+                       FROM nb_rows WINDOW w AS (PARTITION BY g ORDER BY x NULLS FIRST, id)""").toPandas()
+    for pieces in (O.BROADCAST_PIECES, 0):
+        prev = O.neighbour_values(df, ["g"], ["x", "id"], {"v": "prev", "x": "prev_x"}, partitions=7,
+                                  broadcast_pieces=pieces)
+        both = O.neighbour_values(prev, ["g"], ["x", "id"], {"v": "next"}, forward=True, partitions=5,
+                                  broadcast_pieces=pieces).toPandas().merge(ref, on="id")
+        assert len(both) == len(ref)
+        for a, b in (("prev", "ref_prev"), ("next", "ref_next"), ("prev_x", "ref_prev_x")):
+            assert (both[a].isna() == both[b].isna()).all(), a
+            known = both[both[b].notna()]
+            assert (known[a].astype(int) == known[b].astype(int)).all(), a
+
+
+def test_neighbour_values_keep_dates(spark):
+    import datetime as dt
+    rows = [("p", dt.date(2024, 1, d)) for d in (3, 1, 9)] + [("q", None)]
+    df = spark.createDataFrame(rows, "g string, d date")
+    got = {(r.g, r.d): r.nd for r in O.neighbour_values(df, ["g"], ["d"], {"d": "nd"}, forward=True).collect()}
+    assert got == {("p", dt.date(2024, 1, 1)): dt.date(2024, 1, 3), ("p", dt.date(2024, 1, 3)): dt.date(2024, 1, 9),
+                   ("p", dt.date(2024, 1, 9)): None, ("q", None): None}
