@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,9 +130,9 @@ def _shift_batches(value_cols: Sequence[str], group_cols: Sequence[str], forward
                 v = pdf[c].to_numpy(dtype=object)
                 res = pdf[cin].to_numpy(dtype=object).copy()
                 if forward:
-                    res[:-1] = [a if s else b for a, b, s in zip(v[1:], res[:-1], same)]
+                    res[:-1] = np.where(same, v[1:], res[:-1])
                 else:
-                    res[1:] = [a if s else b for a, b, s in zip(v[:-1], res[1:], same)]
+                    res[1:] = np.where(same, v[:-1], res[1:])
                 out[c] = res
             first_key, last_key = _key(pdf[keys].iloc[0]), _key(pdf[keys].iloc[-1])
             if not forward and prev is not None and prev[0] == first_key:
