@@ -55,8 +55,10 @@ def learn_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", lan
     """
     known = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")
                         ).where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
-    sample = known.join(sizes, "lang").where(uniform("key", seed=1) * F.col("docs") < per_language)
+    sizes = known.groupBy("lang").count().collect()
+    # a literal map keeps the texts where they are, which a join by language would gather by language
+    docs_of = F.create_map(*[F.lit(value) for row in sizes for value in row])
+    sample = known.where(uniform("key", seed=1) * docs_of[F.col("lang")] < per_language) if sizes else known
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
