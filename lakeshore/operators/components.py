@@ -17,8 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     longest chain, and it ends when no pointer moves.  Edges with a NULL end
     or from a node to itself are ignored.
     """
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    links = cut_lineage(links.union(links.select("dst", "src")).distinct())
+    # both directions come from one pass, since edges computed twice might differ
+    links = cut_lineage(edges.where(F.col("src") != F.col("dst")).select(F.inline(F.array(
+        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))).distinct())
     points = cut_lineage(links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("low"))
                          .select("node", F.least("node", "low").alias("parent")))
     while True:
