@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.language import UNKNOWN, language_of, learn_profiles
+from lakeshore.llm.language import UNKNOWN, identify_languages, learn_profiles
 from lakeshore.llm.mixing import mix_sources
 from lakeshore.llm.near_duplicates import near_duplicates
 from lakeshore.llm.pieces import default_model, encode_documents
@@ -19,9 +19,9 @@ from lakeshore.workspace import new_run_dir, read_source
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that no language can be told for, and names the language of those that lack one."""
-    found = docs.withColumn("_found", language_of(F.col("text"), learn_profiles(docs))["lang_pred"])
-    return (found.where(F.col("_found") != UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns))
+    found = identify_languages(docs, learn_profiles(docs))
+    return (found.where(F.col("lang_pred") != UNKNOWN)
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import ChainMap
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # a word: a run of characters other than ASCII white space
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,6 +29,29 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(uniform(key, seed=17) * F.lit(df.count()) < F.lit(rows))
 
 
+def map_texts(docs: DataFrame, text: str, function: Callable[[list[str]], list], columns: dict[str, str], some: int = 200) -> DataFrame:
+    """``docs`` with new ``columns`` (name: type) in place of its text.
+
+    ``function`` gives the values of each new column for a list of texts, NULL
+    being an empty one.  It gets ``some`` texts at a time, so that a worker's
+    memory doesn't grow with the batches that Spark sends.
+    """
+    others = [name for name in docs.columns if name != text]
+    new = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in columns.items()])
+    schema = T.StructType(docs.select(others).schema.fields + new.fields)
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), some):
+                *kept, texts = batch.slice(start, some).columns
+                found = function([value or "" for value in texts.to_pylist()])
+                made = [v if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in zip(found, arrow.types[len(kept):])]
+                yield pa.RecordBatch.from_arrays(kept + made, arrow.names)
+
+    return docs.select(*others, text).mapInArrow(run, schema)
+
+
 class RememberedWords:
     """Encodes texts word by word, each word only when it is new.
 
@@ -33,7 +59,7 @@ class RememberedWords:
     first ``most`` words, which the most frequent are among, is kept for later texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 500_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 1_000_000) -> None:
         self.encode, self.most = encode, most
         self.known: dict[str, bytes] = {}
 

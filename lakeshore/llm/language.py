@@ -12,11 +12,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import uniform
+from lakeshore.llm.common import map_texts, uniform
 from lakeshore.workspace import read_source
 
 PROFILE_SIZE = 400
@@ -30,13 +30,13 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
-def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 1- to 3-grams of a text's lower-cased words, with their counts.
 
     An n-gram is one number with 21 bits for each character.  Words are padded
     with a space on both sides.
     """
-    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     codes = np.concatenate(([SPACE], np.where(_letters()[codes], codes, SPACE), [SPACE]))
     codes = codes[np.concatenate(([True], (codes[1:] != SPACE) | (codes[:-1] != SPACE)))]
     if len(codes) < 3:
@@ -63,8 +63,9 @@ def learn_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", lan
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, texts in batch.groupby("lang")["text"]:
-                grams, counts = ngrams("\n".join(texts))
-                yield pd.DataFrame({"lang": name, "gram": grams, "n": counts})
+                for i in range(0, len(texts), 50):
+                    grams, counts = ngrams("\n".join(texts.iloc[i:i + 50]))
+                    yield pd.DataFrame({"lang": name, "gram": grams, "n": counts})
 
     order = W.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (sample.select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
@@ -76,12 +77,12 @@ def learn_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", lan
     return profiles
 
 
-def language_of(text: Column, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> Column:
-    """A struct of the predicted language and a score from 0 (nothing in place) to 1 (all in place).
+def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text", size: int = PROFILE_SIZE) -> DataFrame:
+    """``docs`` with the predicted language ``lang_pred`` and a ``score`` from 0 (nothing in place) to 1 (all in place).
 
     A text that is NULL or has no letter, and any text when no language was
     learned, gives ``und`` with score 0; equal distances go to the language
-    whose name sorts first.
+    whose name sorts first.  Columns of the two names are replaced.
     """
     names = sorted(profiles)
     grams = np.unique(np.array([g for name in names for g in profiles[name]], np.int64))
@@ -89,7 +90,7 @@ def language_of(text: Column, profiles: dict[str, list[int]], size: int = PROFIL
     for i, name in enumerate(names):
         places[i, np.searchsorted(grams, profiles[name])] = np.arange(len(profiles[name]))
 
-    def identify(value: str | None) -> tuple[str, float]:
+    def identify(value: str) -> tuple[str, float]:
         found, counts = ngrams(value)
         if not len(found) or not names:
             return UNKNOWN, 0.0
@@ -101,11 +102,11 @@ def language_of(text: Column, profiles: dict[str, list[int]], size: int = PROFIL
         best = int(moved.argmin())
         return names[best], 1 - moved[best] / (size * len(top))
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(identify, texts)), columns=["lang_pred", "score"])
+    def predict(texts: list[str]) -> list:
+        return list(zip(*map(identify, texts)))
 
-    return predict(text)
+    return map_texts(docs.drop("lang_pred", "score").withColumn("_text", F.col(text)), "_text", predict,
+                     {"lang_pred": "string", "score": "double"})
 
 
 def predict_languages_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +114,4 @@ def predict_languages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_source(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     profiles = learn_profiles(docs.where(~F.col("held_out")))
-    return docs.select("doc_id", "held_out", language_of(F.col("text"), profiles).alias("found")
-                       ).select("doc_id", "held_out", "found.*")
+    return identify_languages(docs.drop("lang"), profiles).drop("text")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from lakeshore.llm.common import map_texts
 from lakeshore.operators.components import connected_components
 from lakeshore.workspace import cut_lineage, read_source
 
@@ -35,13 +36,13 @@ KEY_MIX = _random.integers(0, 2 ** 63, KEY_HASHES, dtype=np.uint64) * 2 + 1
 KEY_SALTS = _random.integers(0, 2 ** 63, KEYS, dtype=np.uint64)
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str) -> np.ndarray:
     """Hashes of a text's distinct word shingles, with A-Z lower-cased.
 
     Words are separated by ASCII white space.  A text with fewer words than a
     shingle has one shingle of them all; one without words has none.
     """
-    words = (text or "").encode().lower().split()
+    words = text.encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
     return np.unique(np.array([xxh3_64_intdigest(b" ".join(words[i:i + SHINGLE_WORDS]))
@@ -54,23 +55,20 @@ def minhashes(found: np.ndarray) -> np.ndarray:
     return np.minimum.reduce(lows)
 
 
-def _signature(texts: pd.Series) -> pd.DataFrame:
-    """Number of shingles, a digest of their set and the first collection's partial keys."""
-    rows = []
-    for text in texts:
-        found = shingles(text)
-        keys = np.empty(0, np.uint64)
-        if len(found):
-            keys = minhashes(found)[:KEYS * KEY_HASHES].reshape(KEYS, KEY_HASHES) @ KEY_MIX + KEY_SALTS
-        rows.append((len(found), xxh3_128_digest(found.tobytes()), keys.view(np.int64)))
-    return pd.DataFrame(rows, columns=["n_shingles", "class", "keys"])
+def _signatures(texts: list[str]) -> list:
+    """Of each text the number of shingles, a digest of their set and the first collection's partial keys."""
+    sets = [shingles(text) for text in texts]
+    keys = [minhashes(found)[:KEYS * KEY_HASHES].reshape(KEYS, KEY_HASHES) @ KEY_MIX + KEY_SALTS if len(found) else found
+            for found in sets]
+    return [[len(found) for found in sets], [xxh3_128_digest(found.tobytes()) for found in sets],
+            [found.view(np.int64) for found in keys]]
 
 
-def _contents(texts: pd.Series) -> pd.DataFrame:
-    """The last byte of every minhash, and 32 bits of every shingle."""
+def _contents(texts: list[str]) -> list:
+    """Of each text the last byte of every minhash, and 32 bits of every shingle."""
     sets = [shingles(text) for text in texts]
-    return pd.DataFrame({"sketch": [minhashes(s).astype(np.uint8).tobytes() for s in sets],
-                         "shingles": [np.unique(s.astype(np.uint32)).tobytes() for s in sets]})
+    return [[minhashes(found).astype(np.uint8).tobytes() for found in sets],
+            [np.unique(found.astype(np.uint32)).tobytes() for found in sets]]
 
 
 def similar(one: np.ndarray, other: np.ndarray) -> bool:
@@ -131,10 +129,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     blank text has no shingles and is linked with nothing.  Rows that repeat a
     key belong to the same component and are kept or dropped alike.
     """
-    signature = F.pandas_udf(_signature, "n_shingles long, class binary, keys array<long>")
-    full = F.pandas_udf(_contents, "sketch binary, shingles binary")
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    signed = cut_lineage(docs.select("id", signature("text").alias("s")).select("id", "s.*"))
+    signed = cut_lineage(map_texts(docs, "text", _signatures, {"n_shingles": "long", "class": "binary", "keys": "array<long>"}))
     worded = signed.where("n_shingles > 0")
 
     # equal sets are similar without a comparison, so that one document stands for each class
@@ -148,8 +144,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     own = F.pmod(F.xxhash64("id"), parts)
     cells = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1),
                         lambda other: F.least(own, other) * parts + F.greatest(own, other))
-    contents = (docs.join(meeting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-                .select("id", full("text").alias("c")).select("id", "c.*"))
+    contents = map_texts(docs.join(meeting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]),
+                         "text", _contents, {"sketch": "binary", "shingles": "binary"})
     links = (meeting.select("id", "key", F.explode(cells).alias("cell")).join(contents, "id")
              .repartition("key", "cell").sortWithinPartitions("key", "cell")
              .mapInPandas(_links, "src long, dst long"))

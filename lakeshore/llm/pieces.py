@@ -14,19 +14,22 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import RememberedWords
+from lakeshore.llm.common import RememberedWords, map_texts
 from lakeshore.workspace import read_source
 
-MARK = "▁"  # stands for a space
+MARK = "▁"  # stands for a space in the model's pieces
 # letters, or other characters, after their spaces; no piece of the model may reach from one to the next
-MARKED_WORDS = re.compile(rf"{MARK}*(?:[^\W\d_¹²³]+|(?:[^{MARK}\n\w]|[\d_¹²³])+)|{MARK}+|\n").findall
-MOST_PAIRS = 1_000_000  # pairs of pieces that a worker remembers
+MARKED_WORDS = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[^ \n\w]|[\d_¹²³])+)| +|\n").findall
+MOST_PAIRS = 200_000   # pairs of pieces and
+MOST_WORDS = 400_000   # words that a worker remembers
 
 
 class PieceModel:
@@ -37,19 +40,20 @@ class PieceModel:
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.vocab_size())
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
-        self.byte_ids = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
-        self.ids = {model.id_to_piece(i): i for i in ids if i not in special and not model.is_byte(i)}
+        byte_ids = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
+        piece_ids = {model.id_to_piece(i).replace(MARK, " "): i for i in ids if i not in special and not model.is_byte(i)}
+        self.byte_ids, self.ids = ({piece: i.to_bytes(4, "little") for piece, i in known.items()} for known in (byte_ids, piece_ids))
         if any(len(p) > 1 and MARKED_WORDS(p) != [p] for p in self.ids):
             raise ValueError(f"{path} has pieces that reach across words")
-        self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
+        self.scores = {piece: model.get_score(i) for piece, i in piece_ids.items()}
         self.longest = max(map(len, self.ids))
         self.bytes = [b""] * len(ids)
-        for piece, i in self.ids.items():
-            self.bytes[i] = piece.replace(MARK, " ").encode()
-        for byte, i in self.byte_ids.items():
+        for piece, i in piece_ids.items():
+            self.bytes[i] = piece.encode()
+        for byte, i in byte_ids.items():
             self.bytes[i] = bytes([byte])
         self.stays: dict[tuple[str, str], bool] = {}
-        self.words = RememberedWords(self.encode_words)
+        self.words = RememberedWords(self.encode_words, MOST_WORDS)
 
     def merge(self, word: str) -> list[str]:
         """Join the neighbours that make the best piece, the first of equals, until none make one."""
@@ -71,12 +75,17 @@ class PieceModel:
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each of the sorted ``words`` as little-endian 32-bit integers."""
         encoded, previous, last = [], "", [""]
-        ids, stays, longest = self.ids, self.stays, self.longest
+        ids, stays = self.ids, self.stays
         for word in words:
-            shared = len(os.path.commonprefix((previous, word)))
+            shared = 0
+            for a, b in zip(previous, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                # mostly the last piece extends the one before or is one character
+                for start in chain((end - 1 - len(last[end - 1]), end - 1), range(max(0, end - self.longest), end - 1)):
                     piece = word[start:end]
                     if piece in ids or end - start == 1:
                         apart = stays.get((last[start], piece))
@@ -85,19 +94,18 @@ class PieceModel:
                             break
             previous, pieces, end = word, [], len(word)
             while end:
-                pieces.append(last[end])
+                pieces.append(ids.get(last[end]) or self.byte_pieces(last[end]))
                 end -= len(last[end])
-            encoded.append(np.array([i for piece in reversed(pieces) for i in self.piece_ids(piece)], "<i4").tobytes())
+            encoded.append(b"".join(reversed(pieces)))
         return encoded
 
-    def piece_ids(self, piece: str) -> list[int]:
-        """A piece's id, or those of its bytes if it is a character that the model lacks."""
-        known = self.ids.get(piece)
-        return [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
+    def byte_pieces(self, character: str) -> bytes:
+        """The ids of the bytes of a character that the model lacks."""
+        return b"".join(self.byte_ids[b] for b in character.encode())
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        marked = [f"{MARK}{text}".replace(" ", MARK) if text else "" for text in texts]
-        return [np.frombuffer(ids, "<i4") for ids in self.words([MARKED_WORDS(text) for text in marked])]
+        marked = [MARKED_WORDS(f" {text}".replace(MARK, " ")) if text else [] for text in texts]
+        return [np.frombuffer(ids, "<i4") for ids in self.words(marked)]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
@@ -109,17 +117,6 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_pieces(text: Column, model: str) -> Column:
-    """The piece ids of a whole text by the model file ``model``; no ids for NULL or an empty text."""
-    def encode(texts: pd.Series) -> pd.Series:
-        found = []
-        for i in range(0, len(texts), 1000):
-            found += piece_model(model).encode(texts.iloc[i:i + 1000].tolist())
-        return pd.Series(found, dtype=object)
-
-    return F.pandas_udf(encode, "array<int>")(text)
-
-
 def decode_pieces(ids: Column, model: str) -> Column:
     """The text that piece ids stand for; spaces come back exactly, and the mark itself as a space."""
     def decode(arrays: pd.Series) -> pd.Series:
@@ -134,10 +131,18 @@ def default_model() -> str:
 
 
 def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_pieces, ids, restored): the ids of every text, and whether decoding them gives the text again."""
-    encoded = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("_text")).withColumn("ids", encode_pieces(F.col("_text"), model))
-    return encoded.select(key, F.size("ids").cast("long").alias("n_pieces"), "ids",
-                          (decode_pieces(F.col("ids"), model) == F.col("_text")).alias("restored"))
+    """(key, n_pieces, ids, restored): every whole text's piece ids, and whether they decode to the text again.
+
+    NULL and an empty text have no ids.
+    """
+    def encode(texts: list[str]) -> list:
+        coder = piece_model(model)
+        found = coder.encode(texts)
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return [np.diff(ends), pa.ListArray.from_arrays(ends, np.concatenate(found)),
+                [coder.decode(ids) == value for ids, value in zip(found, texts)]]
+
+    return map_texts(docs.select(key, text), text, encode, {"n_pieces": "long", "ids": "array<int>", "restored": "boolean"})
 
 
 def encode_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:

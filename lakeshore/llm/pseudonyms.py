@@ -14,10 +14,10 @@ from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.common import map_texts
 from lakeshore.workspace import read_source
 
 DEMO_KEY = "change-me"
@@ -199,27 +199,21 @@ def replace_personal(text: str, key: bytes) -> tuple[str, int]:
     return "".join(parts) + text[done:], found
 
 
-def pseudonymize(text: Column, key: str) -> Column:
-    """A struct of the text with pseudonyms and the number of values replaced; NULL text stays NULL with 0 values.
+def pseudonymize_documents(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """``docs`` with pseudonyms in its text, and the number of ``values`` replaced; all other columns stay.
 
     Covers email addresses, hexadecimal secrets, IPv4 addresses, dates, phone,
     social security, IBAN and card or account numbers.  What has the look of a
-    kind but isn't valid, such as a thirteenth month, stays.
+    kind but isn't valid, such as a thirteenth month, stays.  NULL text stays
+    NULL with 0 values; a column of that name is replaced.
     """
     secret_key = blake2b(key.encode()).digest()
-
-    def replace(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if t is None else replace_personal(t, secret_key) for t in texts], columns=["text", "values"])
-
-    return F.pandas_udf(replace, "text string, values long")(text)
-
-
-def pseudonymize_documents(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with pseudonyms in its text; all other columns stay."""
-    return docs.withColumn(text, pseudonymize(F.col(text), key)["text"])
+    missing = docs.drop("values").withColumn("_missing", F.col(text).isNull())
+    new = map_texts(missing, text, lambda texts: list(zip(*(replace_personal(t, secret_key) for t in texts))),
+                    {text: "string", "values": "long"})
+    return new.withColumn(text, F.when(~F.col("_missing"), F.col(text))).select(*docs.drop("values").columns, "values")
 
 
 def pseudonymize_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms, and how many values they replace."""
-    docs = read_source(spark, data_dir, "documents")
-    return docs.select("doc_id", pseudonymize(F.col("text"), DEMO_KEY).alias("new")).select("doc_id", "new.*")
+    return pseudonymize_documents(read_source(spark, data_dir, "documents").select("doc_id", "text"), DEMO_KEY)

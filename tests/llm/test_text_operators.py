@@ -32,10 +32,10 @@ def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(1, "das ist ein Haus und der Garten", "de"), (2, "this is the house and the garden", "en"),
                                   (3, None, "en"), (4, "12 %%%", None), (5, "the garden", None)], "doc_id long, text string, lang string")
     profiles = language.learn_profiles(docs)
-    found = dict(docs.select("doc_id", language.language_of(F.col("text"), profiles)["lang_pred"]).collect())
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, profiles).collect()}
     assert found == {1: "de", 2: "en", 3: "und", 4: "und", 5: "en"}
     nothing = language.learn_profiles(docs.where("doc_id > 3"))
-    assert nothing == {} and {r[0] for r in docs.select(language.language_of(F.col("text"), nothing)["lang_pred"]).collect()} == {"und"}
+    assert nothing == {} and {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
 
 
 def test_pieces_equal_the_model_and_decode_exactly(spark, small, tokenizers):
@@ -109,8 +109,8 @@ def test_valid_numbers_stay_valid():
 
 
 def test_null_text_keeps_its_row(spark):
-    docs = spark.createDataFrame([(1, None, 5), (2, "", 6)], "doc_id long, text string, values int")
-    assert sorted(pseudonyms.pseudonymize_documents(docs, "k").collect()) == [(1, None, 5), (2, "", 6)]
+    docs = spark.createDataFrame([(1, None, 5), (2, "", 6)], "doc_id long, text string, other int")
+    assert sorted(pseudonyms.pseudonymize_documents(docs, "k").collect()) == [(1, None, 5, 0), (2, "", 6, 0)]
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="home comments-open"><header><h1>Site</h1></header>
