@@ -8,7 +8,7 @@ operators here split the work by value range instead:
    partition, so a large group spreads over many tasks;
 2. one small aggregate gives the total of each ``(partition, g)`` piece; the
    offset of a piece is the sum of the pieces of ``g`` in earlier partitions
-   (a table of at most partitions × groups-per-partition rows, broadcast);
+   (a table of at most partitions × groups-per-partition rows);
 3. one pass over each sorted partition adds the running sum to its offset.
 
 On top of ``running_total`` sit exact percentiles with linear interpolation,
@@ -27,13 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.workspace import cut_lineage
 
 PIECE = "_piece"
-# Pieces (partition, group) whose offsets are broadcast; beyond this the
-# offsets are joined with a shuffle instead.
-BROADCAST_PIECES = 1_000_000
 
 
 def _key(row) -> tuple:
@@ -70,13 +66,12 @@ def _cumsum_batches(value_col: str, out_col: str, group_cols: Sequence[str]):
 
 
 def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str,
-                  out_col: str = "running_total", partitions: int | None = None,
-                  broadcast_pieces: int = BROADCAST_PIECES) -> DataFrame:
+                  out_col: str = "running_total", partitions: int | None = None) -> DataFrame:
     """Inclusive running sum of the integer ``value_col`` per group, in ascending ``order_cols``.
 
     Rows equal in ``(group_cols, order_cols)`` should have been collapsed
-    first; among such rows the order is arbitrary.  The piece offsets are
-    broadcast when there are at most ``broadcast_pieces`` of them.
+    first; among such rows the order is arbitrary.  Spark chooses how
+    to join the piece offsets by their size.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -90,8 +85,6 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     w = Window.partitionBy(*group_cols).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(PIECE, *group_cols, F.coalesce(F.sum("_piece_total").over(w), F.lit(0)).alias("_offset"))
     offsets = cut_lineage(offsets)
-    if offsets.count() <= broadcast_pieces:
-        offsets = F.broadcast(offsets)
     r, o = ranged.alias("r"), offsets.alias("o")
     cond = [F.col(f"r.{PIECE}") == F.col(f"o.{PIECE}")] + [
         F.col(f"r.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group_cols]
@@ -168,8 +161,7 @@ def _shifted(pdf: pd.DataFrame, out: dict, value_cols: Sequence[str], carried: S
 
 
 def neighbour_values(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                     value_cols: dict[str, str], forward: bool = False, partitions: int | None = None,
-                     broadcast_pieces: int = BROADCAST_PIECES) -> DataFrame:
+                     value_cols: dict[str, str], forward: bool = False, partitions: int | None = None) -> DataFrame:
     """SQL ``lag(c)`` (or ``lead(c)`` when ``forward``) per group in ascending ``order_cols``.
 
     ``value_cols`` maps each source column to its output column.  Like
@@ -195,8 +187,6 @@ def neighbour_values(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
         edges = ranged.groupBy(PIECE, *group_cols).agg(F.max_by(picked, edge).alias("_edge"))
         near = F.lag("_edge").over(w)
     carry = cut_lineage(edges.select(PIECE, *group_cols, near.alias("_carry")))
-    if carry.count() <= broadcast_pieces:
-        carry = F.broadcast(carry)
     r, o = ranged.alias("r"), carry.alias("o")
     cond = [F.col(f"r.{PIECE}") == F.col(f"o.{PIECE}")] + [
         F.col(f"r.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group_cols]
@@ -218,7 +208,7 @@ def weighted_values(df: DataFrame, group_cols: Sequence[str], value_col: str) ->
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                      quantiles: dict[str, float], broadcast_rows: int = BROADCAST_PIECES) -> DataFrame:
+                      quantiles: dict[str, float]) -> DataFrame:
     """Per group (at least one group column), percentiles of ``value_col`` with linear interpolation.
 
     For ``n`` sorted values the ``q`` percentile sits at position ``(n-1)·q``
@@ -241,7 +231,7 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
         # two positions per group: broadcast them while the groups are few, so
         # the sorted values stay spread out; otherwise an inner shuffle join,
         # whose skewed partitions adaptive execution splits on either side
-        wanted = broadcast_if_small(lo_pos.unionByName(hi_pos), broadcast_rows).alias("w")
+        wanted = lo_pos.unionByName(hi_pos).alias("w")
         c = cum.alias("c")
         cond = [F.col(f"c.{g}").eqNullSafe(F.col(f"w.{g}")) for g in group_cols] + [
             F.col("w._at") >= F.col("c._from"), F.col("w._at") < F.col("c._upto")]

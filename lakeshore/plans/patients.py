@@ -5,10 +5,7 @@
   the newest record that carries it; the master is keyed by a secret-salted
   SHA-256 token and holds no direct identifier.
 * ``link_patient_records``: connected groups of records that share any
-  identifier, by iterated minimum-label propagation over the bipartite
-  record–identifier graph.  Each round is two aggregates and a join; the
-  lineage is cut every round through the shared checkpoint folder, and the
-  loop ends when no label changes (a count on the cluster, not a collect).
+  identifier, however long the chain of links between them.
 * ``area_vulnerability``: percent ranks of the area indicators combined into
   one index, joined to the patients of each area.  The ranks are taken in
   parallel (no whole-table window), and joins with the area table are left
@@ -21,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import ordered as OR
+from lakeshore.operators.components import connected_components
 from lakeshore.workspace import cut_lineage, read_source
 
 DEFAULT_SECRET = "demo-secret"
 RESTRICTED_SOURCES = ("helpline",)
-MAX_LINK_ROUNDS = 100
 
 
 def masked_view(records: DataFrame, restricted=RESTRICTED_SOURCES) -> DataFrame:
@@ -100,27 +97,17 @@ def record_identifiers(records: DataFrame) -> DataFrame:
             .select("record_id", F.concat_ws("\u0001", "kind", "value").alias("ident")).distinct())
 
 
-def connected_records(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_LINK_ROUNDS) -> DataFrame:
+def connected_records(idents: DataFrame, nodes: DataFrame) -> DataFrame:
     """(record_id, entity_id): smallest record id reachable through shared identifiers.
 
-    ``edges`` holds (record_id, ident); ``nodes`` every record_id.  A round
-    gives each identifier the smallest label of its records, then each record
-    the smallest label of its identifiers.  It stops when no label changes.
+    ``idents`` holds (record_id, ident); ``nodes`` every record_id.  Records
+    that share an identifier are all linked with the smallest of them.
     """
-    labels = cut_lineage(nodes.select("record_id", F.col("record_id").alias("label")))
-    edges = cut_lineage(edges)
-    for _ in range(max_rounds):
-        ident_label = edges.join(labels, "record_id").groupBy("ident").agg(F.min("label").alias("label"))
-        proposed = (edges.join(ident_label, "ident").groupBy("record_id").agg(F.min("label").alias("_new")))
-        nxt = (labels.join(proposed, "record_id", "left")
-               .select("record_id", F.least("label", F.coalesce("_new", "label")).alias("label"),
-                       (F.coalesce(F.col("_new"), F.col("label")) < F.col("label")).alias("_changed")))
-        nxt = cut_lineage(nxt)
-        changed = nxt.where("_changed").count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "entity_id")
-    raise RuntimeError(f"record linking did not settle within {max_rounds} rounds")
+    idents = cut_lineage(idents)
+    first = idents.groupBy("ident").agg(F.min("record_id").alias("dst"))
+    links = idents.join(first, "ident").select(F.col("record_id").alias("src"), "dst")
+    return (nodes.select("record_id").join(connected_components(links), F.col("record_id") == F.col("node"), "left")
+            .select("record_id", F.coalesce("component", "record_id").alias("entity_id")))
 
 
 def link_patient_records(records: DataFrame) -> DataFrame:
