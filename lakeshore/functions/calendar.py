@@ -24,6 +24,11 @@ def week_start(d: Column) -> Column:
     return F.date_sub(d, F.weekday(d))
 
 
+def plus_days(ts: Column, n: int) -> Column:
+    """``ts`` moved by ``n`` times 24 hours; an interval would follow the session's daylight saving."""
+    return F.timestamp_micros(F.unix_micros(ts) + n * MICROS_PER_DAY)
+
+
 def days_between(later: Column, earlier: Column) -> Column:
     """Fractional days from ``earlier`` to ``later`` as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / float(MICROS_PER_DAY)

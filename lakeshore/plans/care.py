@@ -29,7 +29,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.calendar import as_date, as_utc_datetime, days_between, utc_date, utc_ts, week_start
+from lakeshore.functions.calendar import as_date, as_utc_datetime, days_between, plus_days, utc_date, utc_ts, week_start
 from lakeshore.operators import checks as K
 from lakeshore.operators import ordered as OR
 from lakeshore.operators.dedup import first_per_key
@@ -272,8 +272,8 @@ def refill_gap_trend(gaps: DataFrame) -> DataFrame:
 def contact_spike(contacts: DataFrame, at=SPIKE_AT, recent_days: int = 14, window_days: int = 90) -> DataFrame:
     """Recent helpline contact rate against the patient's earlier baseline rate."""
     at_ts = utc_ts(as_utc_datetime(at))
-    recent_from = at_ts - F.expr(f"INTERVAL {recent_days} DAYS")
-    window_from = at_ts - F.expr(f"INTERVAL {window_days} DAYS")
+    recent_from = plus_days(at_ts, -recent_days)
+    window_from = plus_days(at_ts, -window_days)
     rows = contacts.where(F.col("patient_id").isNotNull() & (F.col("contact_ts") >= window_from)
                           & (F.col("contact_ts") < at_ts))
     out = rows.groupBy("patient_id").agg(
@@ -305,10 +305,9 @@ def intervention_lift(referrals: DataFrame, screenings: DataFrame) -> DataFrame:
     valid = screenings.where(valid_phq9(F.col("phq9_score"))).select(
         "patient_id", "event_ts", "event_id", "phq9_score")
     r, s = refs.alias("r"), valid.alias("s")
-    day = F.expr("INTERVAL 1 DAY")
-    after_lo = F.col("r.index_ts") + day * 28
-    after_hi = F.col("r.index_ts") + day * 90
-    before_lo = F.col("r.index_ts") - day * 30
+    after_lo = plus_days(F.col("r.index_ts"), 28)
+    after_hi = plus_days(F.col("r.index_ts"), 90)
+    before_lo = plus_days(F.col("r.index_ts"), -30)
     in_after = (F.col("s.event_ts") >= after_lo) & (F.col("s.event_ts") <= after_hi)
     in_before = (F.col("s.event_ts") >= before_lo) & (F.col("s.event_ts") <= F.col("r.index_ts"))
     joined = r.join(s, (F.col("r.patient_id") == F.col("s.patient_id")) & (in_after | in_before), "left")
