@@ -94,6 +94,9 @@ def compact(spark: SparkSession, table: T.Table, target_bytes: int = TARGET_FILE
     return {"strategy": strategy, "files_before": before, "files_after": int(files_after)}
 
 
+CUTS = 100  # quantiles of the clustering order that are known for each partition
+
+
 def _bucket_ids(df: DataFrame, column: str, bits: int, sample_rows: int = 20000) -> Column:
     """Ordered bucket id in [0, 2**bits) of ``column`` from sampled quantile bounds.
 
@@ -131,22 +134,31 @@ def cluster(spark: SparkSession, table: T.Table, columns: Sequence[str], partiti
             bits: int = 8) -> dict:
     """Rewrite (selected partitions of) a table clustered on ``columns``.
 
-    Only the selected partitions are rewritten; each keeps its file count.
+    Each partition is cut into as many ranges of the clustering order as it
+    has files, at its own quantiles.  Partitions that aren't selected, or have
+    a single file, stay as they are.
     """
     base = _selected(spark.table(table.name), table, partitions)
     stats = partition_stats(spark, table)
     if table.partition_by and partitions is not None:
         stats = stats.where(T.in_values(F.col("partition"), list(partitions)))
-    plan = {r["partition"]: r["files"] for r in stats.collect()}
+    plan = {r["partition"]: r["files"] for r in stats.collect() if r["files"] > 1}
     if not plan:
         return {"partitions": [], "files": 0}
+    if table.partition_by:
+        base = base.where(T.in_values(F.col(table.partition_by), list(plan)))
     ids = [_bucket_ids(base, c, bits) for c in columns]
     z = z_value(ids, bits)
     total = max(1, sum(plan.values()))
     if table.partition_by:
         p = table.partition_by
-        out = (base.withColumn("_z", z).repartitionByRange(total, F.col(p), F.col("_z"))
-               .sortWithinPartitions(p, "_z").drop("_z"))
+        placed = base.withColumn("_z", z)
+        steps = [i / CUTS for i in range(1, CUTS)]
+        cuts = placed.groupBy(F.col(p).alias("_of")).agg(F.percentile_approx("_z", steps).alias("_cuts"))
+        files = F.coalesce(*[F.when(F.col(p).eqNullSafe(F.lit(value)), n) for value, n in plan.items()])
+        below = F.size(F.filter("_cuts", lambda cut: cut < F.col("_z")))
+        out = (placed.join(cuts, F.col(p).eqNullSafe(F.col("_of"))).withColumn("_range", F.floor(below * files / CUTS))
+               .repartitionByRange(total, p, "_range").sortWithinPartitions(p, "_z").drop("_z", "_of", "_cuts", "_range"))
         T.replace_partitions(out, table, values=list(plan.keys()), balance=False)
     else:
         out = base.withColumn("_z", z).repartitionByRange(total, F.col("_z")).sortWithinPartitions("_z").drop("_z")
