@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from lakeshore.operators import ordered as O
 
@@ -68,11 +69,18 @@ def test_running_total_spans_partitions(spark):
     assert list(cold.cum) == [2 * (i + 1) for i in range(10)]
 
 
-def test_running_total_without_broadcast_offsets(spark):
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_running_total_without_broadcast_offsets(spark, no_broadcast):
     # offsets joined by shuffle: one task may then hold several pieces of one group
     df = spark.createDataFrame([("hot", i, 1) for i in range(3000)] + [("cold", i, 2) for i in range(10)]
                                + [(None, i, 3) for i in range(5)], "g string, x int, w int")
-    got = O.running_total(df, ["g"], ["x"], "w", "cum", partitions=7, broadcast_pieces=0).toPandas()
+    got = O.running_total(df, ["g"], ["x"], "w", "cum", partitions=7).toPandas()
     hot = got[got.g == "hot"].sort_values("x")
     assert list(hot.cum) == list(range(1, 3001))
     cold = got[got.g == "cold"].sort_values("x")
@@ -81,11 +89,11 @@ def test_running_total_without_broadcast_offsets(spark):
     assert list(nulls.cum) == [3 * (i + 1) for i in range(5)]
 
 
-def test_percentiles_without_broadcast_positions(spark):
+def test_percentiles_without_broadcast_positions(spark, no_broadcast):
     rows = _rows(4)
     pdf = pd.DataFrame(rows, columns=["g", "v", "y"])
     got = O.exact_percentiles(spark.createDataFrame(rows, "g string, v double, y int"), ["g"], "v",
-                              {"p0": 0.0, "p25": 0.25, "p100": 1.0}, broadcast_rows=0).toPandas()
+                              {"p0": 0.0, "p25": 0.25, "p100": 1.0}).toPandas()
     assert len(got) == 3
     for _, r in got.iterrows():
         values = _group(pdf, r.g).v.dropna()
@@ -122,11 +130,11 @@ def test_neighbour_values_match_sql_lag_and_lead(spark):
     ref = spark.sql("""SELECT id, LAG(v) OVER w AS ref_prev, LEAD(v) OVER w AS ref_next,
                               LAG(x) OVER w AS ref_prev_x
                        FROM nb_rows WINDOW w AS (PARTITION BY g ORDER BY x NULLS FIRST, id)""").toPandas()
-    for pieces in (O.BROADCAST_PIECES, 0):
-        prev = O.neighbour_values(df, ["g"], ["x", "id"], {"v": "prev", "x": "prev_x"}, partitions=7,
-                                  broadcast_pieces=pieces)
-        both = O.neighbour_values(prev, ["g"], ["x", "id"], {"v": "next"}, forward=True, partitions=5,
-                                  broadcast_pieces=pieces).toPandas().merge(ref, on="id")
+    for limit in ("10m", "-1"):  # with a broadcast join of the carried values and with a shuffle join
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        prev = O.neighbour_values(df, ["g"], ["x", "id"], {"v": "prev", "x": "prev_x"}, partitions=7)
+        both = O.neighbour_values(prev, ["g"], ["x", "id"], {"v": "next"}, forward=True, partitions=5).toPandas().merge(ref, on="id")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         assert len(both) == len(ref)
         for a, b in (("prev", "ref_prev"), ("next", "ref_next"), ("prev_x", "ref_prev_x")):
             assert (both[a].isna() == both[b].isna()).all(), a
