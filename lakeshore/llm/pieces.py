@@ -28,8 +28,8 @@ from lakeshore.workspace import read_source
 MARK = "▁"  # stands for a space in the model's pieces
 # letters, or other characters, after their spaces; no piece of the model may reach from one to the next
 MARKED_WORDS = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[^ \n\w]|[\d_¹²³])+)| +|\n").findall
-MOST_PAIRS = 200_000   # pairs of pieces and
-MOST_WORDS = 400_000   # words that a worker remembers
+MOST_PAIRS = 100_000   # pairs of pieces and
+MOST_WORDS = 200_000   # words that a worker remembers
 
 
 class PieceModel:
