@@ -4,7 +4,10 @@ A table's hash cuts a few random projections into equal cells; the cells a
 vector falls into name its bucket.  A query visits its own bucket and those
 around it, in the order of how likely they hold a neighbour: moving a
 projection into the next cell costs the squared distance to that cell's edge.
-What all tables' buckets hold is then ranked by exact distance.
+What all tables' buckets hold is then ranked by exact distance.  Buckets miss
+rows the more often the farther these are, so that a query whose neighbours
+aren't within their reach, as in a small table or far from all others, is
+compared with every row.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ TABLES = 8
 PROJECTIONS = 7
 PROBES = 700
 CELL_WIDTH = 1.0   # in units of the typical distance between two vectors
+REACH = 0.85       # in the same units; the probed buckets hold 96 % of the rows at this distance, and more of nearer ones
 SAMPLE_ROWS = 1000
 NEAREST = 10
 
@@ -60,15 +64,19 @@ def near_rows(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
               k: int = NEAREST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each query the ``k`` nearest rows of other ids among those in its probed buckets.
 
-    ``rows`` are ordered by id, so that equal distances go to the smaller id.
+    If fewer than ``k`` of these are within ``REACH``, the nearest of all rows.  ``rows`` are ordered by id, so that equal distances go to the smaller id.
     """
     rng = np.random.default_rng(20)
     index = [Table(rows, scale * width, projections, rng) for _ in range(tables)]
     asked, found, distances = [], [], []
     for q, query in enumerate(queries):
         seen = np.logical_or.reduce([table.probe(query, probes) for table in index])
-        near = np.flatnonzero(seen & (ids != query_ids[q]))
+        others = ids != query_ids[q]
+        near = np.flatnonzero(seen & others)
         far = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
+        if np.count_nonzero(far <= REACH * scale) < k:
+            near = np.flatnonzero(others)
+            far = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
         top = np.argsort(far, kind="stable")[:k]
         asked.append(np.full(len(top), q))
         found.append(near[top])

@@ -144,3 +144,20 @@ def test_nearest_finds_most_neighbours(vectors):
     hits = sum(len({i for i, _ in found.get(q, [])} & {i for i, _ in near}) for q, near in expected.items())
     assert hits >= 0.9 * 10 * len(expected)
     assert found[0] == expected[0]  # copies of the query, smallest ids first
+
+
+def test_nearest_in_a_small_table(spark):
+    rng = np.random.default_rng(4)
+    rows = {i: [float(x) for x in np.float32(rng.standard_normal(24))] for i in range(0, 500, 100)}
+    found = by_query(nearest.search_nearest(spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<float>"), F.lit(True)))
+    assert {q: [i for i, _ in near] for q, near in found.items()} == {
+        q: [i for i, _ in near] for q, near in best(rows, lambda a, b: float(np.linalg.norm(a - b))).items()}
+
+
+@pytest.mark.parametrize("distance", [1.5, 2, 10])
+def test_nearest_to_a_vector_far_from_the_others(distance):
+    rows = np.random.default_rng(5).standard_normal((3000, 24))
+    scale = nearest.typical_distance(rows)
+    query = np.full((1, 24), distance * scale / 24 ** 0.5)
+    _, found, _ = nearest.near_rows(rows, np.arange(3000), query, np.array([3000]), scale)
+    assert found.tolist() == np.argsort(np.linalg.norm(rows - query, axis=1))[:10].tolist()
