@@ -32,12 +32,21 @@ PATTERNS = {
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "date": r"(?<![\d-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    # ten digits with or without a leading 1, or a leading 0 with eight to eleven more
+    "domestic": r"(?<![\w+])(?<!\d[.,/-])(?:(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+                r"|(?=\(?0(?:[ ()/.-]{0,2}\d){8,11}(?![ /.-]?\d))(?:\(0\d{1,5}\) ?|0\d{1,5}[ /.-])\d{2,8}(?:[ .-]\d{2,5}){0,4})(?!\w|[.,/-]\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "account": r"(?<![\d.,-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\d-]|[.,]\d)",
 }
 FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 SIGN, SPACE = re.compile(r"[0-9@]"), re.compile(r"\s")
+# characters of an IBAN by country
+IBAN_LENGTHS = {country: int(length) for length, *countries in map(str.split, """
+15 NO|16 BE|18 DK FI FK FO GL NL SD|19 MK SI|20 AT BA EE KZ LT LU MN XK|21 CH HR LI LV|22 BG BH CR DE GB GE IE ME RS VA
+23 AE GI IL IQ OM SO TL|24 AD CZ ES MD PK RO SA SE SK TN VG|25 LY PT ST|26 IS TR|27 BI DJ FR GR IT MC MR SM
+28 AL AZ BY CY DO GT HU LB NI PL SV|29 BR EG PS QA UA|30 JO KW MU YE|31 MT SC|32 LC|33 RU
+""".strip().replace("\n", "|").split("|")) for country in countries}
 LONGEST = 130  # characters of a value before its first digit or @, or after the word it starts in
 
 
@@ -112,16 +121,28 @@ def address(value: str, key: bytes) -> str | None:
 
 
 def day(value: str, key: bytes) -> str | None:
-    order = (0, 1, 2) if value[4] == "-" else (2, 1, 0)
-    parts = re.split(r"[-./]", value)
+    """Without a leading year the day comes first, or the month where that gives no date."""
+    parts = [int(part) for part in re.split(r"[-./]", value)]
+    month_first = value[4] != "-" and parts[1] > 12
+    order = (0, 1, 2) if value[4] == "-" else (2, 0, 1) if month_first else (2, 1, 0)
     try:
-        found = date(*(int(parts[i]) for i in order)).toordinal()
+        found = date(*(parts[i] for i in order)).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= found <= LAST_DAY:
         return None
-    new = date.fromordinal(FIRST_DAY + permute(found - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-    return refill(value, f"{new:%Y%m%d}" if value[4] == "-" else f"{new:%d%m%Y}")
+    while True:
+        found = FIRST_DAY + permute(found - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+        new = date.fromordinal(found)
+        if not month_first or new.day > 12:  # so that it can't be read with the day first either
+            return refill(value, f"{new:%Y%m%d}" if value[4] == "-" else f"{new:%m%d%Y}" if month_first else f"{new:%d%m%Y}")
+
+
+def domestic(value: str, key: bytes) -> str:
+    """A leading 0, or a 1 before ten digits, stays."""
+    digits = re.sub(r"\D", "", value)
+    kept = 1 if digits[0] == "0" or len(digits) == 11 else 0
+    return refill(value, digits[:kept] + permute_characters(digits[kept:], key, "phone"))
 
 
 def phone(value: str, key: bytes) -> str:
@@ -151,6 +172,21 @@ def iban(value: str, key: bytes) -> str | None:
     return refill(value, country + iban_digits(country, account) + account)
 
 
+def iban_end(text: str) -> int:
+    """Where the IBAN at the start of a text ends, which capitals and digits may follow.
+
+    That is at its country's length, or else at the last space or end that
+    makes it valid; the end of the text if there is none.
+    """
+    ends = [space.start() for space in re.finditer(r" |$", text)][::-1]
+    ends.sort(key=lambda end: end - text.count(" ", 0, end) != IBAN_LENGTHS.get(text[:2]))
+    for end in ends:
+        country, check, account = text[:2], text[2:4], text[4:end].replace(" ", "")
+        if len(account) >= 11 and iban_digits(country, account) == check:
+            return end
+    return len(text)
+
+
 def account(value: str, key: bytes) -> str:
     """The last digit stays as far from the valid check digit as it was, so that valid numbers stay valid."""
     digits = re.sub(r"\D", "", value)
@@ -160,7 +196,7 @@ def account(value: str, key: bytes) -> str:
 
 
 FORMATS: dict[str, Callable[[str, bytes], str | None]] = {
-    "email": email, "secret": secret, "address": address, "date": day, "phone": phone, "social": social, "iban": iban,
+    "email": email, "secret": secret, "address": address, "date": day, "phone": phone, "domestic": domestic, "social": social, "iban": iban,
     "account": account}
 
 
@@ -170,8 +206,8 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return FORMATS[kind](value, key)
 
 
-def find_personal(text: str) -> Iterator[re.Match]:
-    """What the patterns find in a text.
+def find_personal(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of what the patterns find in a text.
 
     Every value has a digit or an ``@`` in the word it starts in, so that only
     such words are searched, with as much text after them as a value can take.
@@ -183,18 +219,18 @@ def find_personal(text: str) -> Iterator[re.Match]:
         end = space.start() if (space := SPACE.search(text, sign.end())) else len(text)
         done = end
         while (match := FIND.search(text, start, end + LONGEST)) and match.start() < end:
-            yield match
-            start = done = match.end()
+            start = done = match.start() + iban_end(match[0]) if match.lastgroup == "iban" else match.end()
+            yield match.lastgroup, match.start(), done
 
 
 def replace_personal(text: str, key: bytes) -> tuple[str, int]:
     """The text with all personal data replaced, and how many values were."""
     parts, done, found = [], 0, 0
-    for match in find_personal(text):
-        new = pseudonym(match.lastgroup, match[0], key)
+    for kind, start, end in find_personal(text):
+        new = pseudonym(kind, text[start:end], key)
         if new is not None:
-            parts += text[done:match.start()], new
-            done = match.end()
+            parts += text[done:start], new
+            done = end
             found += 1
     return "".join(parts) + text[done:], found
 

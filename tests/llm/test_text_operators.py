@@ -83,6 +83,8 @@ def test_one_document_can_be_read_alone(spark, tmp_path, tokenizers):
 PERSONAL = {
     "4111 1111 1111 1111": True, "9807915762804490": True, "jo.doe7@mail.example.com": True, "+1 (017) 555-7713": True, "10.1.2.3": True,
     "2024-02-29": True, "31.12.1999": True, "DE89 3704 0044 0532 0130 00": True, "123-45-6789": True, "254a3ed195c502ef96b5857aa82e5fbcfb6b6856": True,
+    "(555) 123-4567": True, "555-123-4567": True, "1-555-123-4567": True, "555.123.4567": True, "030 1234567": True, "(020) 7946 0958": True,
+    "06 12 34 56 78": True, "01/25/2024": True, "13/25/2024": False, "02/30/2024": False, "0.123 45678": False,
     "2024-13-01": False, "999.1.1.1": False, "version 2.0.": False, "DE88 3704 0044 0532 0130 00": False, "666-45-6789": False,
 }
 
@@ -96,6 +98,20 @@ def test_pseudonyms_keep_the_format(value):
         assert [c.isdigit() for c in first if not c.isalpha()] and len(first) == len(value)
 
 
+def test_iban_before_capitals():
+    # Made-up numbers of valid form.
+    iban, card = "ES91 2100 0418 4502 0005 1332", "4111 1111 1111 1111"
+    alone, other = (pseudonyms.replace_personal(value, b"key")[0] for value in (iban, card))
+    for rest, replaced in ((" BIC CAIXESBB", " BIC CAIXESBB"), (" BANK", " BANK"), (f" {card}", f" {other}")):
+        text, found = pseudonyms.replace_personal(iban + rest, b"key")
+        assert text == alone + replaced and found == 1 + (rest != replaced)
+
+
+def test_dates_stay_different():
+    days = [f"{m:02}/{d:02}/2024" for m in range(1, 13) for d in range(1, 29)]
+    assert len({pseudonyms.day(value, b"key") for value in days}) == len(days)
+
+
 def test_permutation_hits_every_number_once():
     for size in (1, 2, 10, 77, 1000):
         assert sorted(pseudonyms.permute(i, size, b"key", "test") for i in range(size)) == list(range(size))
