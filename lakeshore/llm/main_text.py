@@ -3,7 +3,7 @@
 A page is cut into blocks of text.  The first pass decides blocks by what they
 show: parts of the page that are never its article, many links, or enough text
 with enough stop words.  The second pass gives each ambiguous block, which is
-mostly a short one, the label of the nearest decided block.
+mostly a short one, the label of the nearest block whose own text decided it.
 """
 
 from __future__ import annotations
@@ -128,17 +128,21 @@ def decide(block: Block) -> bool | None:
 
 
 def nearest_labels(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
-    """Second pass: undecided blocks take the label of the nearest decided one, counted in blocks.
+    """Second pass: undecided blocks take the label of the nearest block that its own text decided, counted in blocks.
 
+    What stands in a menu or footer says nothing about the blocks around it.
     An article's own element is stronger evidence than a neighbour outside of
-    it, so that its blocks only look at decided blocks within such elements and,
-    like blocks of a page where nothing is decided, count as text if there are
-    none.  Of two equally near blocks, one of article text decides.
+    it, so that its blocks only look at decided blocks within such elements.
+    Where no block is decided as article text, as on pages of short paragraphs
+    or in a language without stop words here, undecided blocks count as text.
+    Of two equally near blocks, one of article text decides.
     """
     result = list(labels)
     for within in (True, False):
-        voters = [i for i, label in enumerate(labels) if label is not None
-                  and (not within or blocks[i].in_article and not blocks[i].side)]
+        voters = [i for i, label in enumerate(labels) if label is not None and not blocks[i].side
+                  and (not within or blocks[i].in_article)]
+        if not any(labels[i] for i in voters):
+            voters = []
         after = 0
         for i, block in enumerate(blocks):
             while after < len(voters) and voters[after] < i:

@@ -149,3 +149,13 @@ def test_odd_pages(spark):
     df = spark.createDataFrame(pages, "page_id long, html string, text string")
     found = main_text.extract_pages(df).collect()
     assert {r.page_id: (r.text, r.n_chars) for r in found} == {i: (text, len(text)) for i, _, text in pages}
+
+
+@pytest.mark.parametrize("paragraphs", [
+    ["A short page.", "It has two paragraphs."],
+    ["Это первый абзац страницы, и он достаточно длинный, чтобы его слова могли решить, является ли он текстом статьи.", "Второй абзац."]])
+@pytest.mark.parametrize("links", ["", "<div><a href='/'>Start</a> <a href='/all'>All pages</a></div>"])
+def test_pages_without_an_article_element(paragraphs, links):
+    body = "".join(f"<div><p>{text}</p></div>" for text in paragraphs)
+    page = f"<html><body><nav><a href='/'>Home</a></nav>{links}{body}<footer>All rights reserved</footer></body></html>"
+    assert main_text.main_text(page) == "\n".join(paragraphs)
