@@ -34,6 +34,8 @@ BLOCK_TAGS = frozenset("""
 address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead title tr ul
 """.split())
+# elements that can stand in a head; any other ends it
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 HIDDEN_TAGS = frozenset("head iframe noscript object script style svg template title".split())
@@ -83,7 +85,14 @@ class PageParser(HTMLParser):
     def new_block(self) -> None:
         self.blocks.append(Block(*self.open[-1][2:]))
 
+    def end_head(self) -> None:
+        """Ends an open head, whose end tag may be left out."""
+        if self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag == "br":
             self.handle_data(" ")
         if tag == "a":
@@ -111,6 +120,8 @@ class PageParser(HTMLParser):
             self.new_block()
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.open[-1][1]:
             self.blocks[-1].parts.append(data)
             if self.links:

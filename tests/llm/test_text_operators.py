@@ -159,3 +159,8 @@ def test_pages_without_an_article_element(paragraphs, links):
     body = "".join(f"<div><p>{text}</p></div>" for text in paragraphs)
     page = f"<html><body><nav><a href='/'>Home</a></nav>{links}{body}<footer>All rights reserved</footer></body></html>"
     assert main_text.main_text(page) == "\n".join(paragraphs)
+
+
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<span>", ""])
+def test_head_without_an_end(start):
+    assert main_text.main_text(f"<html><head><title>T</title>\n<meta charset='utf-8'><style>p {{}}</style>{start}Some text") == "Some text"
