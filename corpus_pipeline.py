@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.language import UNKNOWN, identify_languages, learn_profiles
 from lakeshore.llm.mixing import mix_sources
-from lakeshore.llm.near_duplicates import near_duplicates
+from lakeshore.llm.near_duplicates import near_duplicates, with_keys
 from lakeshore.llm.pieces import default_model, encode_documents
 from lakeshore.llm.pseudonyms import DEMO_KEY, pseudonymize_documents
 from lakeshore.workspace import new_run_dir, read_source
@@ -26,8 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, and one of rows that are repeated."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    keyed = with_keys(docs, "doc_id", "_key")
+    kept = near_duplicates(keyed, "_key").where("kept").select("_key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

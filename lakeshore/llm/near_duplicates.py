@@ -120,6 +120,23 @@ def _links_of_runs(rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(pairs, columns=["src", "dst"])
 
 
+def with_keys(docs: DataFrame, key: str, name: str) -> DataFrame:
+    """``docs`` with a column ``name`` of its keys, which are whole numbers; a row without one gets a number of its own.
+
+    Such numbers follow the largest key, or precede the smallest if there is
+    no room.  The rows that get one are stored, so that they keep it.
+    """
+    low, high, missing = docs.agg(F.min(key), F.max(key), F.count_if(F.col(key).isNull())).first()
+    if not missing:
+        return docs.withColumn(name, F.col(key))
+    rows = cut_lineage(docs.where(F.col(key).isNull()).withColumn(name, F.monotonically_increasing_id()))
+    part, at = F.shiftright(name, 33), F.col(name).bitwiseAND(2 ** 33 - 1)  # partition of a row, and place in it
+    parts, longest = rows.agg(F.max(part) + 1, F.max(at) + 1).first()
+    number, high = at * parts + part, -1 if high is None else high
+    free = F.lit(high + 1) + number if high + parts * longest < 2 ** 63 else F.lit(low - 1) - number
+    return docs.where(F.col(key).isNotNull()).withColumn(name, F.col(key).cast("long")).unionByName(rows.withColumn(name, free))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -127,9 +144,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     distinct five-word shingles; a component is all that links connect, named
     by its smallest key, and only the row of that key is kept.  A NULL or
     blank text has no shingles and is linked with nothing.  Rows that repeat a
-    key belong to the same component and are kept or dropped alike.
+    key belong to the same component and are kept or dropped alike.  A row with a
+    NULL key is a document of its own and counts as having a key that no other
+    row has.
     """
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    docs = with_keys(docs.select(F.col(key).alias("given"), F.col(text).alias("text")), "given", "id")
     signed = cut_lineage(map_texts(docs, "text", _signatures, {"n_shingles": "long", "class": "binary", "keys": "array<long>"}))
     worded = signed.where("n_shingles > 0")
 
@@ -144,7 +163,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     own = F.pmod(F.xxhash64("id"), parts)
     cells = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1),
                         lambda other: F.least(own, other) * parts + F.greatest(own, other))
-    contents = map_texts(docs.join(meeting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]),
+    contents = map_texts(docs.select("id", "text").join(meeting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]),
                          "text", _contents, {"sketch": "binary", "shingles": "binary"})
     links = (meeting.select("id", "key", F.explode(cells).alias("cell")).join(contents, "id")
              .repartition("key", "cell").sortWithinPartitions("key", "cell")
@@ -155,7 +174,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                         .select("class", F.coalesce("component", "id").alias("component_id")))
     component = F.coalesce("component_id", "id")
     return (signed.join(named, (F.col("n_shingles") > 0) & (signed["class"] == named["class"]), "left")
-            .select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")))
+            .select(F.col("given").alias(key), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")))
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

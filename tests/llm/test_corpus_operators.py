@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeshore.llm import exact_search, mixing, near_duplicates, nearest, url_rules
 
 
@@ -47,6 +48,18 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
 
+@pytest.mark.parametrize("first", [1, 2 ** 63 - 2])
+def test_documents_without_a_key(spark, first):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(first, one), (None, one), (None, other), (None, other), (None, third), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id is None, r.n_shingles, r.kept) for r in found).count((True, 0, True)) == 2
+    assert len(found) == 7 and sum(r.kept for r in found) == len({r.component_id for r in found}) == 5
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(r.text or "-" for r in kept) == sorted([one, other, third, "-", "-"])
+
+
 def targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(order)}
