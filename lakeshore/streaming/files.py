@@ -19,11 +19,12 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from lakeshore.sources.landing import AVRO
@@ -64,11 +65,54 @@ def file_stream(spark: SparkSession, landing: str, fmt: str, schema: StructType,
     return reader.load(landing)
 
 
-def _trigger(writer, trigger: str | None):
+class BatchReports(StreamingQueryListener):
+    """Keeps the progress of every micro-batch; a query itself only remembers its latest ones."""
+
+    def __init__(self) -> None:
+        self.rows: dict[tuple[str, int], int] = {}
+        self.observed: dict[tuple[str, int], dict] = {}
+        self.ended: set[str] = set()
+        self.change = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        # a batch may report progress more than once; count it once
+        self.rows[str(p.runId), p.batchId] = p.numInputRows
+        metrics = {name: row.asDict() for name, row in p.observedMetrics.items()}
+        if metrics:
+            self.observed[str(p.runId), p.batchId] = metrics
+
+    def onQueryTerminated(self, event) -> None:
+        with self.change:
+            self.ended.add(str(event.runId))
+            self.change.notify_all()
+
+    def wait(self, run: str, seconds: float = 300) -> None:
+        """Until all reports of a run that has ended are here."""
+        with self.change:
+            if not self.change.wait_for(lambda: run in self.ended, seconds):
+                raise TimeoutError(f"no end reported for stream run {run}")
+
+
+def _start(spark: SparkSession, writer, trigger: str | None) -> StreamingQuery:
     """``None`` or 'available-now' processes what is there once; otherwise an interval like '2 minutes'."""
-    if trigger in (None, "available-now"):
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
+    if trigger not in (None, "available-now"):
+        return writer.trigger(processingTime=trigger).start()
+    reports = BatchReports()
+    spark.streams.addListener(reports)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    except Exception:
+        spark.streams.removeListener(reports)
+        raise
+    query.reports = reports
+    return query
 
 
 def append_batches(raw_path: str, with_source_file: bool) -> Callable[[DataFrame, int], None]:
@@ -97,19 +141,19 @@ def land_files(spark: SparkSession, landing: str, fmt: str, raw_path: str, check
         stream = stream.select("*", "_metadata")
     writer = (stream.writeStream.foreachBatch(append_batches(raw_path, with_source_file))
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger)
 
 
 def run_to_end(query: StreamingQuery) -> list[int]:
-    """Wait for an available-now query; the input rows of each of its micro-batches."""
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    rows: dict[int, int] = {}
-    for p in query.recentProgress:
-        # a batch may report progress more than once; count it once
-        rows[int(p["batchId"])] = int(p["numInputRows"])
-    return [rows[b] for b in sorted(rows)]
+    """Wait for an available-now query started here; the input rows of each of its micro-batches."""
+    try:
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+        query.reports.wait(str(query.runId))
+    finally:
+        SparkSession.active().streams.removeListener(query.reports)
+    return [rows for (run, _), rows in sorted(query.reports.rows.items()) if run == str(query.runId)]
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -136,7 +180,7 @@ def refine_stream(stream: DataFrame, checkpoint: str, apply_batch: Callable[[Dat
             kept.unpersist()
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(stream.sparkSession, writer, trigger)
 
 
 # ---------------------------------------------------------------- screening curation
@@ -164,20 +208,14 @@ def dedup_within_watermark(stream: DataFrame, keys: Sequence[str], event_time: s
 def write_table_stream(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder; the file sink's log makes it exactly once."""
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), trigger).start()
+    return _start(df.sparkSession, writer.outputMode("append"), trigger)
 
 
 def observed_totals(query: StreamingQuery, name: str) -> dict:
-    """Sum of the observed metrics ``name`` over the query's recent micro-batches."""
-    per_batch: dict = {}
-    for p in query.recentProgress:
-        metrics = (p.get("observedMetrics") or {}).get(name) or {}
-        if hasattr(metrics, "asDict"):
-            metrics = metrics.asDict()
-        if metrics:
-            per_batch[int(p["batchId"])] = metrics
+    """Sum of the observed metrics ``name`` over all micro-batches of a query that ``run_to_end`` waited for."""
     totals: dict = {}
-    for metrics in per_batch.values():
-        for k, v in metrics.items():
-            totals[k] = totals.get(k, 0) + int(v)
+    for (run, _), metrics in query.reports.observed.items():
+        if run == str(query.runId):
+            for k, v in metrics.get(name, {}).items():
+                totals[k] = totals.get(k, 0) + int(v)
     return totals

@@ -10,6 +10,7 @@ from lakeshore.operators.components import connected_components
 from lakeshore.plans import customers, layers, orders, patients
 from lakeshore.sources import layout
 from lakeshore.sources import tables as T
+from lakeshore.streaming import files
 
 
 def same_rows(one, other, columns):
@@ -67,3 +68,16 @@ def test_clustering_narrows_the_files(spark, tmp_path):
     spark.catalog.refreshTable(name)
     assert layout.overlap_depth(spark, table, "value") < before and layout.file_count(spark, table) <= files
     assert same_rows(spark.table(name), rows, ["day", "value"])
+
+
+def test_streams_count_every_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.range(60).select(F.when(F.col("id") % 3 > 0, "p").alias("patient_id"), F.col("id").alias("phq9_score")).repartition(6).write.parquet(landing)
+    schema = spark.read.parquet(landing).schema
+    with T.session_conf(spark, "spark.sql.streaming.numRecentProgressUpdates", "2"):
+        landed = files.run_to_end(files.land_files(spark, landing, "parquet", str(tmp_path / "raw"), str(tmp_path / "c1"), max_files_per_trigger=1))
+        stream = files.curated_screenings(files.file_stream(spark, landing, "parquet", schema, 1), ["phq9_score"], lambda c: c < 28)
+        query = files.write_table_stream(stream, str(tmp_path / "curated"), str(tmp_path / "c2"))
+        files.run_to_end(query)
+    assert len([n for n in landed if n]) == 6 and sum(landed) == 60
+    assert files.observed_totals(query, "curation") == {"dropped_null_patient": 20, "kept_invalid_phq9": 22}
