@@ -27,6 +27,7 @@ from lakeshore.workspace import new_run_dir, read_source
 
 DEFAULT_DAY = dt.date(2024, 1, 15)
 DEFAULT_NOW = dt.datetime(2024, 4, 1)
+SMALL_FILES = 4  # in each partition of a table that is to be compacted or clustered
 ORDER_BUSINESS_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "unit_price", "order_status", "order_ts")
 CUSTOMER_BUSINESS_COLUMNS = ("customer_id", "first_name", "last_name", "email", "country", "signup_date")
 
@@ -117,10 +118,17 @@ def compact_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.refined_orders(spark, lake)
 
 
-def cluster_table_query(spark: SparkSession, data_dir: str,
-                        columns=("customer_id", "top_product_id"), partitions=None) -> DataFrame:
+def scattered_marts(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """Marts of all days, the daily one with several files a day."""
     lake = refined_lakehouse(spark, data_dir, "cluster")
     J.backfill_marts(spark, lake)
+    L.scatter(spark, lake.daily_mart, SMALL_FILES)
+    return lake
+
+
+def cluster_table_query(spark: SparkSession, data_dir: str,
+                        columns=("customer_id", "top_product_id"), partitions=None) -> DataFrame:
+    lake = scattered_marts(spark, data_dir)
     L.cluster(spark, lake.daily_mart, columns, partitions)
     return J.daily_mart(spark, lake)
 

@@ -10,14 +10,15 @@ reaches the driver.
 * ``cluster`` rewrites partitions so that rows close in the chosen columns
   share files.  Each column is mapped to ordered bucket ids from sampled
   bounds; with two or more columns the bucket ids are bit-interleaved
-  (a Z-order curve), then the rows are range-partitioned on (partition,
-  z-value) and sorted within each file.
+  (a Z-order curve), then each partition's rows are cut into ranges of the
+  z-value, one for each of its files, and sorted within.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,7 +95,12 @@ def compact(spark: SparkSession, table: T.Table, target_bytes: int = TARGET_FILE
     return {"strategy": strategy, "files_before": before, "files_after": int(files_after)}
 
 
-CUTS = 100  # quantiles of the clustering order that are known for each partition
+CUTS = 100  # quantiles of the clustering order that are known for each partition, at least
+
+
+def scatter(spark: SparkSession, table: T.Table, files: int) -> None:
+    """Rewrite a partitioned table with up to ``files`` files in each partition, as many small loads leave it."""
+    T.replace_partitions(T.read(spark, table).repartition(files), table, values=T.partitions(spark, table), balance=False)
 
 
 def _bucket_ids(df: DataFrame, column: str, bits: int, sample_rows: int = 20000) -> Column:
@@ -147,18 +153,22 @@ def cluster(spark: SparkSession, table: T.Table, columns: Sequence[str], partiti
         return {"partitions": [], "files": 0}
     if table.partition_by:
         base = base.where(T.in_values(F.col(table.partition_by), list(plan)))
-    ids = [_bucket_ids(base, c, bits) for c in columns]
+    most = max(plan.values())
+    bits = max(bits, math.ceil(math.log2(4 * most) / len(columns)))  # so that there are more z-values than files
+    ids = [_bucket_ids(base, c, bits, max(20000, 5 * 2 ** bits)) for c in columns]
     z = z_value(ids, bits)
     total = max(1, sum(plan.values()))
     if table.partition_by:
         p = table.partition_by
         placed = base.withColumn("_z", z)
-        steps = [i / CUTS for i in range(1, CUTS)]
-        cuts = placed.groupBy(F.col(p).alias("_of")).agg(F.percentile_approx("_z", steps).alias("_cuts"))
-        files = F.coalesce(*[F.when(F.col(p).eqNullSafe(F.lit(value)), n) for value, n in plan.items()])
+        known = max(CUTS, most)
+        steps = [i / known for i in range(1, known)]
+        cuts = placed.groupBy(F.col(p).alias("_of")).agg(F.percentile_approx("_z", steps, max(10000, 10 * known)).alias("_cuts"))
+        starts = dict(zip(plan, accumulate(plan.values(), initial=0)))  # number of each partition's first file
+        files, first = (F.coalesce(*[F.when(F.col(p).eqNullSafe(F.lit(value)), n) for value, n in of.items()]) for of in (plan, starts))
         below = F.size(F.filter("_cuts", lambda cut: cut < F.col("_z")))
-        out = (placed.join(cuts, F.col(p).eqNullSafe(F.col("_of"))).withColumn("_range", F.floor(below * files / CUTS))
-               .repartitionByRange(total, p, "_range").sortWithinPartitions(p, "_z").drop("_z", "_of", "_cuts", "_range"))
+        out = (placed.join(cuts, F.col(p).eqNullSafe(F.col("_of"))).withColumn("_file", (first + F.floor(below * files / known)).cast("int"))
+               .repartitionById(total, "_file").sortWithinPartitions(p, "_z").drop("_z", "_of", "_cuts", "_file"))
         T.replace_partitions(out, table, values=list(plan.keys()), balance=False)
     else:
         out = base.withColumn("_z", z).repartitionByRange(total, F.col("_z")).sortWithinPartitions("_z").drop("_z")

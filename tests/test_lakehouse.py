@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.calendar import plus_days, utc_ts
 from lakeshore.operators.components import connected_components
-from lakeshore.plans import customers, layers, orders, patients
+from lakeshore.plans import customers, jobs, layers, orders, patients
 from lakeshore.sources import layout
 from lakeshore.sources import tables as T
 from lakeshore.streaming import files
@@ -81,3 +81,23 @@ def test_streams_count_every_batch(spark, tmp_path):
         files.run_to_end(query)
     assert len([n for n in landed if n]) == 6 and sum(landed) == 60
     assert files.observed_totals(query, "curation") == {"dropped_null_patient": 20, "kept_invalid_phq9": 22}
+
+
+def test_clustering_keeps_the_number_of_files(spark, tmp_path):
+    rows = spark.range(30_000).select(F.xxhash64("id").alias("value"), F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("day"))
+    table = T.Table("many_files_test", str(tmp_path / "many"), (("value", "bigint"), ("day", "string")), "day")
+    rows.repartition(300).write.partitionBy("day").option("path", table.location).format("parquet").saveAsTable(table.name)
+    layout.cluster(spark, table, ["value"])
+    spark.catalog.refreshTable(table.name)
+    assert layout.file_count(spark, table) > 0.95 * 600 and layout.overlap_depth(spark, table, "value") < 1.5
+    assert same_rows(spark.table(table.name), rows, ["day", "value"])
+
+
+def test_clustered_mart_has_less_overlap(spark, small):
+    lake = layers.scattered_marts(spark, small)
+    columns, rows = ["customer_id", "top_product_id"], jobs.daily_mart(spark, lake).count()
+    before = [layout.overlap_depth(spark, lake.daily_mart, c) for c in columns]
+    assert layout.cluster(spark, lake.daily_mart, columns)["partitions"]
+    after = [layout.overlap_depth(spark, lake.daily_mart, c) for c in columns]
+    assert all(a < b for a, b in zip(after, before)), (before, after)
+    assert jobs.daily_mart(spark, lake).count() == rows
