@@ -52,11 +52,11 @@ def log_loads(spark: SparkSession, lake: Lakehouse, table: T.Table, entries: Seq
     last = (T.read(spark, lake.load_log).where(F.col("table_name") == table.name)
             .agg(F.max("version")).first()[0] or 0)
     rows = [(table.name, last + i + 1, e.get("operation", "WRITE"), e.get("load_date"),
-             e.get("rows_landed"), e.get("rows_written"), e.get("retained_from"))
+             e.get("rows_landed"), e.get("rows_written"), e.get("retained_from"), e.get("files_before"), e.get("files_after"))
             for i, e in enumerate(entries)]
     df = spark.createDataFrame(
         rows, "table_name string, version int, operation string, load_date date, rows_landed bigint, "
-              "rows_written bigint, retained_from timestamp")
+              "rows_written bigint, retained_from timestamp, files_before bigint, files_after bigint")
     T.append(df.withColumn("written_at", _now(clock)), lake.load_log)
 
 
@@ -237,6 +237,13 @@ def orders_as_of(spark: SparkSession, lake: Lakehouse, at) -> DataFrame:
     return state.select(*O.REFINED_ORDER_COLUMNS)
 
 
+def compact_orders(spark: SparkSession, lake: Lakehouse) -> dict:
+    """Compact the refined orders table; its file counts before and after also go to the load log."""
+    done = L.compact(spark, lake.refined_orders)
+    log_loads(spark, lake, lake.refined_orders, [{"operation": "COMPACT", **done}])
+    return done
+
+
 def maintain_orders(spark: SparkSession, lake: Lakehouse, now, days: int = RETENTION_DAYS) -> dict:
     """Compact the refined orders table, then expire history older than ``days``."""
     compacted = L.compact(spark, lake.refined_orders)

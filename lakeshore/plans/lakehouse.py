@@ -67,6 +67,8 @@ LOAD_LOG = (
     ("rows_landed", "bigint"), ("rows_written", "bigint"), ("written_at", "timestamp"),
     # Set by retention: states before this time can no longer be read.
     ("retained_from", "timestamp"),
+    # Set by compaction.
+    ("files_before", "bigint"), ("files_after", "bigint"),
 )
 
 

@@ -112,10 +112,16 @@ def maintain_table_query(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) ->
     return J.refined_orders(spark, lake)
 
 
-def compact_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def compacted_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """Refined orders in many small files, compacted."""
     lake = refined_lakehouse(spark, data_dir, "compact")
-    L.compact(spark, lake.refined_orders)
-    return J.refined_orders(spark, lake)
+    L.scatter(spark, lake.refined_orders, SMALL_FILES)
+    J.compact_orders(spark, lake)
+    return lake
+
+
+def compact_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.refined_orders(spark, compacted_lakehouse(spark, data_dir))
 
 
 def scattered_marts(spark: SparkSession, data_dir: str) -> Lakehouse:

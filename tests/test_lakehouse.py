@@ -101,3 +101,9 @@ def test_clustered_mart_has_less_overlap(spark, small):
     after = [layout.overlap_depth(spark, lake.daily_mart, c) for c in columns]
     assert all(a < b for a, b in zip(after, before)), (before, after)
     assert jobs.daily_mart(spark, lake).count() == rows
+
+
+def test_compaction_reports_fewer_files(spark, tiny):
+    lake = layers.compacted_lakehouse(spark, tiny)
+    log = jobs.versions(spark, lake, lake.refined_orders).first()
+    assert log.operation == "COMPACT" and log.files_before > log.files_after == layout.file_count(spark, lake.refined_orders)
