@@ -36,6 +36,8 @@ DICTIONARY_BYTES = 64 * 1024
 SAMPLE_DOCS = 1000        # documents that the dictionary is trained on,
 SAMPLE_IDS = 4096         # with so many ids of each
 TAIL = "<32sQQ"
+NO_KEY = -2 ** 63         # in the index, for a document without a key
+MOST_WORDS = 200_000      # that a worker remembers
 
 
 @cache
@@ -48,7 +50,7 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
     words = RememberedWords(lambda new: [np.array(found.ids, "<u4").tobytes() for found in
-                                         tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+                                         tokenizer.encode_batch_fast(new, add_special_tokens=False)], MOST_WORDS)
     end = np.array([END_ID], "<u4").tobytes()
     return lambda texts: [ids + end for ids in words([words_of(text) for text in texts])]
 
@@ -75,9 +77,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     """Write the ids of every whole text, each document ended by the end id, below the new folder ``path``.
 
     A NULL text is an empty one.  Rows that share a key are all written, in
-    the order of their text.  A file is as large as a shuffle partition.
+    the order of their text, and those without a key come first.  A file is as
+    large as a shuffle partition.
     """
-    docs = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    docs = docs.select(F.coalesce(key, F.lit(NO_KEY)).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     dictionary = train_dictionary(docs, tokenizer)
     digest = sha256(dictionary).digest()
 
@@ -144,14 +147,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                                         "n_tokens": counts[part], "ids": [next(documents) for _ in keys[part]]})
 
     return (files(f"{path}/documents/*.txt").where("length > 0").select("path", "content")
-            .mapInPandas(parse, "file string, place long, key long, n_tokens long, ids binary"))
+            .mapInPandas(parse, "file string, place long, key long, n_tokens long, ids binary")
+            .withColumn("key", F.nullif("key", F.lit(NO_KEY))))
 
 
 def token_layout(stored: DataFrame) -> DataFrame:
     """(key, start, n_tokens, ids_crc32) of stored documents; ``start`` counts the ids of all documents before."""
     docs = cut_lineage(stored.select("file", "place", "key", "n_tokens", F.crc32("ids").alias("ids_crc32")))
     # files hold ascending ranges of keys, so that only their totals need an order over everything
-    files = docs.groupBy("file").agg(F.min("key").alias("first"), F.sum("n_tokens").alias("ids"))
+    files = docs.groupBy("file").agg(F.min(F.coalesce("key", F.lit(NO_KEY))).alias("first"), F.sum("n_tokens").alias("ids"))
     files = files.select("file", (F.sum("ids").over(W.orderBy("first")) - F.col("ids")).alias("before"))
     within = F.sum("n_tokens").over(W.partitionBy("file").orderBy("place")) - F.col("n_tokens")
     return docs.withColumn("within", within).join(files, "file").select(

@@ -57,15 +57,21 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path, tokenizers):
     from tokenizers import Tokenizer
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    rows = [(7 * i % 97, text) for i, text in enumerate(ODD_TEXTS + ["Some MORE words, it's 1999"] * 30)] + [(3, "again")]
+    rows = [(7 * i % 97, text) for i, text in enumerate(ODD_TEXTS + ["Some MORE words, it's 1999"] * 30)] + [(3, "again"), (None, "no key"), (None, "none")]
     token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "ids"), path)
     stored = token_files.token_layout(token_files.read_token_files(spark, str(tmp_path / "ids"))).collect()
     start, expected = 0, []
-    for key, text in sorted((key, text or "") for key, text in rows):
+    for key, text in sorted(((key, text or "") for key, text in rows), key=lambda row: (row[0] is not None, row)):
         ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [1], "<u4")
         expected.append((key, start, len(ids), crc32(ids.tobytes())))
         start += len(ids)
-    assert sorted(map(tuple, stored)) == expected
+    assert sorted(map(tuple, stored), key=lambda row: row[1]) == expected
+
+
+def test_token_files_of_nothing(spark, tmp_path, tokenizers):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    token_files.write_token_files(docs, str(tmp_path / "ids"), os.path.join(tokenizers, "word_bpe_49k.json"))
+    assert token_files.token_layout(token_files.read_token_files(spark, str(tmp_path / "ids"))).isEmpty()
 
 
 def test_one_document_can_be_read_alone(spark, tmp_path, tokenizers):
