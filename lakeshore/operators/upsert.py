@@ -16,7 +16,7 @@ rows, since Spark cannot overwrite a table while reading it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -66,10 +66,12 @@ def replace_whole_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]
 
 
 def upsert_into(table: T.Table, source: DataFrame, keys: Sequence[str],
-                sequence: Sequence[str] | None = None) -> dict:
+                sequence: Sequence[str] | None = None, before: Callable[[list], None] | None = None) -> dict:
     """Upsert ``source`` (unique keys) into ``table``; returns write statistics.
 
     ``{"upserted": source rows, "rows": rows rewritten, "partitions": [...], "cleared": [...]}``
+    ``before`` is told the partitions of a partitioned table that rows will
+    join, change in or leave, before anything is written.
     """
     spark = source.sparkSession
     obs = Observation(f"upsert_{uuid.uuid4().hex}")
@@ -80,6 +82,8 @@ def upsert_into(table: T.Table, source: DataFrame, keys: Sequence[str],
         staged = cut_lineage(source)
         moved_from = target.select(*keys, p).join(staged.select(*keys), list(keys), "left_semi").select(p)
         affected = [r[0] for r in moved_from.union(staged.select(p)).distinct().collect()]
+        if before:
+            before(affected)
         touched = target.where(T.in_values(F.col(p), affected))
         stats = T.replace_partitions(merge_rows(touched, staged, keys, sequence), table, values=affected)
     else:

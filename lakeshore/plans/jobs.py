@@ -17,7 +17,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,8 +103,12 @@ def _day_counts(raw_day: DataFrame, keys: Sequence[str], required: Sequence[str]
     return {r["ingestion_date"]: (r["landed"], r["keys"]) for r in rows}
 
 
-def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column | None = None) -> dict:
-    """Load landing days (all when ``days`` is None) into the refined orders table."""
+def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column | None = None,
+                  before: Callable[[list], None] | None = None) -> dict:
+    """Load landing days (all when ``days`` is None) into the refined orders table.
+
+    ``before`` is told the order days that will change, before any does.
+    """
     chosen, version_of = _load_days(spark, lake.raw_orders, days)
     if not chosen:
         return {"upserted": 0, "days": []}
@@ -120,7 +124,7 @@ def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column
     )
     T.replace_partitions(per_day, lake.orders_history, values=chosen)
     current = O.latest_cleaned_orders(per_day).drop("ingestion_date", "_version", "_operation")
-    stats = upsert_into(lake.refined_orders, current, O.ORDER_KEY, sequence=ORDER_SEQUENCE)
+    stats = upsert_into(lake.refined_orders, current, O.ORDER_KEY, sequence=ORDER_SEQUENCE, before=before)
     log_loads(spark, lake, lake.refined_orders, [
         {"operation": "UPSERT", "load_date": d, "rows_landed": counts[d][0], "rows_written": counts[d][1]}
         for d in chosen])
@@ -183,6 +187,19 @@ def publish_marts(spark: SparkSession, lake: Lakehouse, day, clock: Column | Non
     return {"daily": daily, "product": product, "ltv": ltv}
 
 
+def rebuild_days(spark: SparkSession, lake: Lakehouse, days: Sequence[dt.date]) -> dict:
+    """Rebuild both daily marts for the given order days; other days keep their rows, and a day without orders ends empty."""
+    days = sorted(d for d in set(days) if d is not None)
+    if not days:
+        return {}
+    orders, customers = refined_orders(spark, lake), refined_customers(spark, lake)
+    out = {}
+    for table, rows in ((lake.daily_mart, O.customer_daily(orders, customers, days)), (lake.product_mart, O.product_daily(orders, days))):
+        out[table.name] = T.replace_partitions(rows, table, values=days)
+        log_loads(spark, lake, table, [{"operation": "REBUILD", "rows_written": out[table.name]["rows"]}])
+    return out
+
+
 def backfill_marts(spark: SparkSession, lake: Lakehouse) -> dict:
     """Rebuild every order day of both daily marts; days without orders end empty."""
     orders, customers = refined_orders(spark, lake), refined_customers(spark, lake)

@@ -6,8 +6,9 @@ their catalog names carry a prefix so that several lakehouses can live in one
 session.
 
 Besides the seven data tables there are two history tables (one record per
-key and load day, for as-of reads and retention) and a load log (one row per
-write: table, version, operation, rows).
+key and load day, for as-of reads and retention), a load log (one row per
+write: table, version, operation, rows) and a list of order days whose marts
+streams have to rebuild.
 """
 
 from __future__ import annotations
@@ -70,6 +71,7 @@ LOAD_LOG = (
     # Set by compaction.
     ("files_before", "bigint"), ("files_after", "bigint"),
 )
+CHANGED_DAYS = (("report_date", "date"), ("cause", "string"))
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,7 @@ class Lakehouse:
     ltv_mart: T.Table
     product_mart: T.Table
     load_log: T.Table
+    changed_days: T.Table
 
     @property
     def daily_tables(self) -> tuple[T.Table, ...]:
@@ -102,13 +105,13 @@ def layout(root: str, prefix: str | None = None) -> Lakehouse:
     p = prefix or _prefix(root)
     raw, ref, mart = f"{p}_raw", f"{p}_refined", f"{p}_marts"
 
-    def t(db, name, cols, part=None, required=()):
-        return T.Table(f"`{db}`.`{name}`", f"{root}/{db.split('_')[-1]}/{name}", cols, part, required)
+    def t(db, name, cols, part=None, required=(), loads=False):
+        return T.Table(f"`{db}`.`{name}`", f"{root}/{db.split('_')[-1]}/{name}", cols, part, required, loads=loads)
 
     return Lakehouse(
         root=root,
-        raw_orders=t(raw, "orders", RAW_ORDERS, "ingestion_date"),
-        raw_customers=t(raw, "customers", RAW_CUSTOMERS, "ingestion_date"),
+        raw_orders=t(raw, "orders", RAW_ORDERS, "ingestion_date", loads=True),
+        raw_customers=t(raw, "customers", RAW_CUSTOMERS, "ingestion_date", loads=True),
         refined_orders=t(ref, "orders", REFINED_ORDERS, "order_date", ("order_id", "customer_id")),
         refined_customers=t(ref, "customers", REFINED_CUSTOMERS, None, ("customer_id",)),
         orders_history=t(ref, "orders_history", REFINED_ORDERS + HISTORY_EXTRA, "ingestion_date",
@@ -120,6 +123,7 @@ def layout(root: str, prefix: str | None = None) -> Lakehouse:
         # The product id may be NULL: a NULL product forms its own group so that revenue adds up.
         product_mart=t(mart, "product_daily", PRODUCT_MART, "report_date", ("report_date",)),
         load_log=t(ref, "load_log", LOAD_LOG, None),
+        changed_days=t(ref, "changed_days", CHANGED_DAYS, None),
     )
 
 
@@ -128,7 +132,7 @@ def create_layers(spark: SparkSession, root: str, prefix: str | None = None) ->
     lake = layout(root, prefix)
     for table in (lake.raw_orders, lake.raw_customers, lake.refined_orders, lake.refined_customers,
                   lake.orders_history, lake.customers_history, lake.daily_mart, lake.ltv_mart,
-                  lake.product_mart, lake.load_log):
+                  lake.product_mart, lake.load_log, lake.changed_days):
         db = table.name.split(".")[0].strip("`")
         T.create_database(spark, db)
         T.create_table(spark, table)

@@ -10,6 +10,10 @@ partition metadata stays current:
   each named partition that received no rows (a dynamic overwrite with no rows
   would leave it untouched).
 
+* ``replace_load``: write the rows of one named load, again if it is repeated.
+  Tables whose ``loads`` are told apart keep each load of a partition in a
+  folder of its own, so that a stream can repeat a batch without adding rows.
+
 Parquet tables do not enforce ``NOT NULL``; ``conform`` casts to the declared
 types and makes a NULL in a required column fail the write.
 """
@@ -25,6 +29,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.workspace import make_folder
+
+
+LOAD = "_load"
+BATCH_LOAD = "batch"  # the load of all rows that no stream wrote
+
 
 @dataclass(frozen=True)
 class Table:
@@ -36,6 +46,7 @@ class Table:
     partition_by: str | None = None
     required: tuple[str, ...] = ()
     properties: dict = field(default_factory=dict, compare=False, hash=False)
+    loads: bool = False  # whether loads are told apart within a partition
 
     @property
     def column_names(self) -> tuple[str, ...]:
@@ -43,11 +54,11 @@ class Table:
 
     @property
     def storage_columns(self) -> tuple[tuple[str, str], ...]:
-        """Columns in stored order: Parquet tables keep the partition column last."""
+        """Columns in stored order: Parquet tables keep partition columns last."""
         if not self.partition_by:
             return self.columns
         return tuple(c for c in self.columns if c[0] != self.partition_by) + tuple(
-            c for c in self.columns if c[0] == self.partition_by)
+            c for c in self.columns if c[0] == self.partition_by) + (((LOAD, "string"),) if self.loads else ())
 
     def type_of(self, column: str) -> str:
         return dict(self.columns)[column]
@@ -64,12 +75,12 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
 
 def create_table(spark: SparkSession, table: Table) -> Table:
     """Create the table if it does not exist (idempotent)."""
-    parts = f" PARTITIONED BY (`{table.partition_by}`)" if table.partition_by else ""
+    parts = f" PARTITIONED BY (`{table.partition_by}`{f', `{LOAD}`' if table.loads else ''})" if table.partition_by else ""
     props = ""
     if table.properties:
         props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in table.properties.items()) + ")"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table.name} ({_ddl(table.columns)}) USING parquet"
+        f"CREATE TABLE IF NOT EXISTS {table.name} ({_ddl(table.storage_columns)}) USING parquet"
         f"{parts} LOCATION '{table.location}'{props}"
     )
     return table
@@ -91,7 +102,7 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
     """
     out = []
     for name, typ in table.storage_columns:
-        col = F.col(name).cast(typ) if name in df.columns else F.lit(None).cast(typ)
+        col = F.col(name).cast(typ) if name in df.columns else F.lit(BATCH_LOAD if name == LOAD else None).cast(typ)
         if name in table.required:
             col = F.when(col.isNull(), F.raise_error(F.lit(f"{table.name}: {name} must not be NULL"))).otherwise(col)
         out.append(col.alias(name))
@@ -140,14 +151,29 @@ def _literal(value, typ: str) -> str:
     return "'" + str(value).replace("'", "\\'") + "'"
 
 
-def clear_partition(spark: SparkSession, table: Table, value) -> None:
-    """Empty one partition (static overwrite with no rows)."""
+def clear_partition(spark: SparkSession, table: Table, value, keep_load: str | None = None) -> None:
+    """Empty one partition (static overwrite with no rows), or all of its loads but ``keep_load``."""
     pcol = table.partition_by
     others = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in table.columns if c != pcol)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table.name} PARTITION (`{pcol}` = {_literal(value, table.type_of(pcol))}) "
-        f"SELECT {others} WHERE false"
-    )
+    loads = [load for at, load in _stored_partitions(spark, table) if at == value and load != keep_load] if table.loads else [None]
+    for load in loads:
+        named = f", `{LOAD}` = '{load}'" if table.loads else ""
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table.name} PARTITION (`{pcol}` = {_literal(value, table.type_of(pcol))}{named}) "
+            f"SELECT {others} WHERE false"
+        )
+
+
+def replace_load(df: DataFrame, table: Table, load: str) -> int:
+    """Write the rows of one load; returns their number.
+
+    A repeated load must bring the same rows, which then replace those it left before.
+    """
+    obs = Observation(f"load_{uuid.uuid4().hex}")
+    data = _balanced(conform(df.withColumn(LOAD, F.lit(load)), table), table)
+    with session_conf(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        data.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table.name, overwrite=True)
+    return int(obs.get["rows"])
 
 
 def replace_partitions(df: DataFrame, table: Table, values: Sequence | None = None, balance: bool = True) -> dict:
@@ -174,6 +200,8 @@ def replace_partitions(df: DataFrame, table: Table, values: Sequence | None = No
         observed.write.insertInto(table.name, overwrite=True)
     metrics = obs.get
     written = sort_values(list(metrics["parts"] or []) + ([None] if metrics["null_rows"] else []))
+    for v in written if table.loads else []:
+        clear_partition(spark, table, v, keep_load=BATCH_LOAD)
     cleared = []
     if values is not None:
         for v in values:
@@ -204,23 +232,26 @@ def in_values(col, values) -> "F.Column":
     return cond | col.isNull() if None in values else cond
 
 
-def partitions(spark: SparkSession, table: Table) -> list:
-    """Partition values of the table, typed (dates for date columns)."""
-    if not table.partition_by:
-        return []
-    typ = table.type_of(table.partition_by)
-    out = []
+def _stored_partitions(spark: SparkSession, table: Table) -> list[tuple]:
+    """(typed partition value, load) of every stored partition; the load is None where loads aren't told apart."""
+    typ, out = table.type_of(table.partition_by), []
     for row in spark.sql(f"SHOW PARTITIONS {table.name}").collect():
-        text = row[0].split("=", 1)[1]
+        text, _, load = row[0].split("=", 1)[1].partition(f"/{LOAD}=")
         if text == "__HIVE_DEFAULT_PARTITION__":
-            out.append(None)
+            value = None
         elif typ == "date":
-            out.append(dt.date.fromisoformat(text))
+            value = dt.date.fromisoformat(text)
         elif typ in ("int", "bigint"):
-            out.append(int(text))
+            value = int(text)
         else:
-            out.append(text)
-    return sort_values(out)
+            value = text
+        out.append((value, load or None))
+    return out
+
+
+def partitions(spark: SparkSession, table: Table) -> list:
+    """Partition values of the table, typed (dates for date columns)."""
+    return sort_values({value for value, _ in _stored_partitions(spark, table)}) if table.partition_by else []
 
 
 def read(spark: SparkSession, table: Table) -> DataFrame:
@@ -228,6 +259,18 @@ def read(spark: SparkSession, table: Table) -> DataFrame:
     return spark.table(table.name).select(*table.column_names)
 
 
+def read_stream(spark: SparkSession, table: Table, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table's rows as a stream: those stored already, then all that are written later.
+
+    Rows that are written anew, as by a repeated load, come again.
+    """
+    make_folder(spark, table.location)
+    reader = spark.readStream.option("ignoreMissingFiles", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.table(table.name).select(*table.column_names)
+
+
 def add_column(spark: SparkSession, table: Table, name: str, typ: str) -> Table:
     """Add a nullable column at the end; rows already stored read it as NULL."""
     if name in spark.table(table.name).columns:

@@ -60,6 +60,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` on its file system unless it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Data files below ``path`` (recursively), skipping hidden and marker files."""
     jvm = spark.sparkContext._jvm

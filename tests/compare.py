@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "order_landing", "customer_landing", "area_context", "patient_records", "screening_events",
-    "appointments", "therapy_sessions", "medication_fills", "helpline_contacts", "program_referrals",
+    "appointments", "therapy_sessions", "medication_fills", "helpline_contacts", "program_referrals", "order_deletions",
 )
 
 
