@@ -80,7 +80,7 @@ def stream_refine_orders(spark: SparkSession, landing: str, lake: Lakehouse, che
     schema = S.remembered_schema(spark, landing, fmt, f"{checkpoint}/_schema")
     stream = S.file_stream(spark, landing, fmt, schema, max_files_per_trigger)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         current = O.latest_cleaned_orders(O.clean_orders_keeping_landing(batch)).drop("ingestion_date")
         upsert_into(lake.refined_orders, current, O.ORDER_KEY, sequence=J.ORDER_SEQUENCE)
 
@@ -97,7 +97,7 @@ def curate_screenings(spark: SparkSession, landing: str, out_path: str, checkpoi
     if trigger is not None:
         return {"query": query}
     S.run_to_end(query)
-    return S.observed_totals(query, "curation")
+    return S.observed_totals(query, "dropped", "kept")
 
 
 def dedup_screenings_watermark(spark: SparkSession, landing: str, out_path: str, checkpoint: str,

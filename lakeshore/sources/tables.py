@@ -255,7 +255,8 @@ def partitions(spark: SparkSession, table: Table) -> list:
 
 
 def read(spark: SparkSession, table: Table) -> DataFrame:
-    """The table's rows with columns in declared order."""
+    """The table's rows with columns in declared order, those included that another session wrote, as streams do."""
+    spark.catalog.refreshTable(table.name)
     return spark.table(table.name).select(*table.column_names)
 
 

@@ -100,7 +100,7 @@ class BatchReports(StreamingQueryListener):
                 raise TimeoutError(f"no end reported for stream run {run}")
 
 
-def _start(spark: SparkSession, writer, trigger: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer, trigger: str | None) -> StreamingQuery:
     """``None`` or 'available-now' processes what is there once; otherwise an interval like '2 minutes'."""
     if trigger not in (None, "available-now"):
         return writer.trigger(processingTime=trigger).start()
@@ -115,7 +115,7 @@ def _start(spark: SparkSession, writer, trigger: str | None) -> StreamingQuery:
     return query
 
 
-def append_batches(raw_path: str, with_source_file: bool) -> Callable[[DataFrame, int], None]:
+def append_batches(raw_path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: overwrite folder ``batch_id=<n>`` with the batch.
 
     A stateless file stream only runs batches that have new files, and the
@@ -123,10 +123,7 @@ def append_batches(raw_path: str, with_source_file: bool) -> Callable[[DataFrame
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch
-        if with_source_file:
-            out = out.withColumn(SOURCE_FILE_COLUMN, F.col("_metadata.file_path"))
-        out.write.mode("overwrite").parquet(f"{raw_path}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{raw_path}/{BATCH_COLUMN}={batch_id}")
 
     return sink
 
@@ -138,10 +135,10 @@ def land_files(spark: SparkSession, landing: str, fmt: str, raw_path: str, check
     schema = remembered_schema(spark, landing, fmt, f"{checkpoint}/_schema", schema)
     stream = file_stream(spark, landing, fmt, schema, max_files_per_trigger)
     if with_source_file:
-        stream = stream.select("*", "_metadata")
-    writer = (stream.writeStream.foreachBatch(append_batches(raw_path, with_source_file))
+        stream = stream.withColumn(SOURCE_FILE_COLUMN, F.col("_metadata.file_path"))
+    writer = (stream.writeStream.foreachBatch(append_batches(raw_path))
               .option("checkpointLocation", checkpoint))
-    return _start(spark, writer, trigger)
+    return start(spark, writer, trigger)
 
 
 def run_to_end(query: StreamingQuery) -> list[int]:
@@ -164,9 +161,9 @@ def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming refinement
 
 
-def refine_stream(stream: DataFrame, checkpoint: str, apply_batch: Callable[[DataFrame], None],
+def refine_stream(stream: DataFrame, checkpoint: str, apply_batch: Callable[[DataFrame, int], None],
                   trigger: str | None = None) -> StreamingQuery:
-    """Run ``apply_batch`` on every micro-batch (it must be idempotent).
+    """Run ``apply_batch`` on every micro-batch and its number (it must be idempotent).
 
     The batch is persisted for the call so its several actions read the
     landed files once.
@@ -175,28 +172,27 @@ def refine_stream(stream: DataFrame, checkpoint: str, apply_batch: Callable[[Dat
     def sink(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
         try:
-            apply_batch(kept)
+            apply_batch(kept, batch_id)
         finally:
             kept.unpersist()
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _start(stream.sparkSession, writer, trigger)
+    return start(stream.sparkSession, writer, trigger)
 
 
 # ---------------------------------------------------------------- screening curation
 
 
 def curated_screenings(stream: DataFrame, keys: Sequence[str], phq9_valid) -> DataFrame:
-    """Drop rows without a patient, count them and invalid PHQ-9, deduplicate on ``keys``.
+    """Drop rows without a patient and repeats of ``keys``, and keep invalid PHQ-9 scores.
 
-    Quality counts are observed per micro-batch under the name ``curation``.
+    What is dropped for its patient is counted per micro-batch under the name
+    ``dropped``, and what is kept with an invalid score under ``kept``.
     """
-    observed = stream.observe(
-        "curation",
-        F.count_if(F.col("patient_id").isNull()).alias("dropped_null_patient"),
-        F.count_if(F.col("patient_id").isNotNull() & ~F.coalesce(phq9_valid(F.col("phq9_score")), F.lit(False)))
-        .alias("kept_invalid_phq9"))
-    return observed.where(F.col("patient_id").isNotNull()).dropDuplicates(list(keys))
+    invalid = ~F.coalesce(phq9_valid(F.col("phq9_score")), F.lit(False))
+    return (stream.observe("dropped", F.count_if(F.col("patient_id").isNull()).alias("dropped_null_patient"))
+            .where(F.col("patient_id").isNotNull()).dropDuplicates(list(keys))
+            .observe("kept", F.count_if(invalid).alias("kept_invalid_phq9")))
 
 
 def dedup_within_watermark(stream: DataFrame, keys: Sequence[str], event_time: str, delay: str) -> DataFrame:
@@ -208,14 +204,14 @@ def dedup_within_watermark(stream: DataFrame, keys: Sequence[str], event_time: s
 def write_table_stream(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder; the file sink's log makes it exactly once."""
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return _start(df.sparkSession, writer.outputMode("append"), trigger)
+    return start(df.sparkSession, writer.outputMode("append"), trigger)
 
 
-def observed_totals(query: StreamingQuery, name: str) -> dict:
-    """Sum of the observed metrics ``name`` over all micro-batches of a query that ``run_to_end`` waited for."""
+def observed_totals(query: StreamingQuery, *names: str) -> dict:
+    """Sums of the metrics observed under ``names`` over all micro-batches of a query that ``run_to_end`` waited for."""
     totals: dict = {}
     for (run, _), metrics in query.reports.observed.items():
-        if run == str(query.runId):
+        for name in names if run == str(query.runId) else ():
             for k, v in metrics.get(name, {}).items():
                 totals[k] = totals.get(k, 0) + int(v)
     return totals

@@ -80,7 +80,7 @@ def test_streams_count_every_batch(spark, tmp_path):
         query = files.write_table_stream(stream, str(tmp_path / "curated"), str(tmp_path / "c2"))
         files.run_to_end(query)
     assert len([n for n in landed if n]) == 6 and sum(landed) == 60
-    assert files.observed_totals(query, "curation") == {"dropped_null_patient": 20, "kept_invalid_phq9": 22}
+    assert files.observed_totals(query, "dropped", "kept") == {"dropped_null_patient": 20, "kept_invalid_phq9": 22}
 
 
 def test_clustering_keeps_the_number_of_files(spark, tmp_path):
