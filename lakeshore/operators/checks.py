@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeshore.functions.calendar import hours_between
+from lakeshore.workspace import cut_lineage
 
 REPORT_SCHEMA = "check_name string, metric double, threshold double, passed boolean"
 
@@ -64,6 +65,7 @@ def report(parts: Sequence[DataFrame]) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    rows = cut_lineage(rows)  # a row per check, so that none is evaluated twice
     overall = rows.agg(
         F.lit("overall").alias("check_name"),
         F.count_if(~F.col("passed")).cast("double").alias("metric"),

@@ -63,9 +63,3 @@ def with_superseded_at(history: DataFrame, keys: Sequence[str], load_col: str, t
     """
     w = Window.partitionBy(*keys).orderBy(F.col(load_col).asc(), F.col(time_col).asc())
     return history.withColumn("superseded_at", F.lead(time_col).over(w))
-
-
-def retain(history: DataFrame, keys: Sequence[str], load_col: str, time_col: str, cutoff: Column) -> DataFrame:
-    """Records that are current or were superseded after ``cutoff``."""
-    marked = with_superseded_at(history, keys, load_col, time_col)
-    return marked.where(F.col("superseded_at").isNull() | (F.col("superseded_at") > cutoff))

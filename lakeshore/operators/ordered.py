@@ -9,7 +9,7 @@ operators here split the work by value range instead:
 2. one small aggregate gives the total of each ``(partition, g)`` piece; the
    offset of a piece is the sum of the pieces of ``g`` in earlier partitions
    (a table of at most partitions × groups-per-partition rows);
-3. one pass over each sorted partition adds the running sum to its offset.
+3. a window over each piece of a group adds the running sum to its offset.
 
 On top of ``running_total`` sit exact percentiles with linear interpolation,
 exact ranks over a whole table, and the exact area under the ROC curve; each
@@ -21,48 +21,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshore.workspace import cut_lineage
 
 PIECE = "_piece"
 
 
-def _key(row) -> tuple:
-    return tuple(None if pd.isna(v) else v for v in row)
+def _in_pieces(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """``df``, stored, with the number of the range of ``keys`` that each row falls into."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
+    return cut_lineage(ranged.withColumn(PIECE, F.spark_partition_id()))
 
 
-def _cumsum_batches(value_col: str, out_col: str, group_cols: Sequence[str]):
-    """Per sorted partition: running sum of ``value_col`` per group, plus the piece offset.
+def _with_piece_values(ranged: DataFrame, pieces: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
+    """``ranged`` with the ``value`` that ``pieces`` holds for each row's piece of its group."""
+    r, p = ranged.alias("r"), pieces.alias("p")
+    same = [F.col(f"r.{PIECE}") == F.col(f"p.{PIECE}")] + [F.col(f"r.{g}").eqNullSafe(F.col(f"p.{g}")) for g in group_cols]
+    return r.join(p, same, "left").select("r.*", f"p.{value}")
 
-    Batches of one partition arrive in order and rows are sorted by piece and
-    group, so only the first group of a batch can continue from the previous
-    batch.  The piece is part of the group: after a shuffle join one task may
-    hold several pieces of the same group, each with its own offset.
-    """
-    group_cols = [PIECE, *group_cols]
-
-    def run(batches):
-        last_key, carry = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            values = pdf[value_col].astype("int64")
-            gid = pdf.groupby(group_cols, sort=False, dropna=False).ngroup()
-            local = values.groupby(gid.values, sort=False).cumsum()
-            first_key = _key(pdf[group_cols].iloc[0])
-            if first_key == last_key:
-                local = local + (gid.values == 0) * carry
-            last_key = _key(pdf[group_cols].iloc[-1])
-            carry = int(local.iloc[-1])
-            total = local + pdf["_offset"].astype("int64")
-            yield pdf.drop(columns=["_offset"]).assign(**{out_col: total.values})
-
-    return run
+
+def _within_piece(group_cols: Sequence[str], order_cols: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(PIECE, *group_cols).orderBy(*[F.col(k).asc_nulls_first() for k in order_cols])
 
 
 def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str,
@@ -73,91 +55,14 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     first; among such rows the order is arbitrary.  Spark chooses how
     to join the piece offsets by their size.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, *order_cols]
-    ranged = cut_lineage(
-        df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
-        .withColumn(PIECE, F.spark_partition_id())
-    )
+    ranged = _in_pieces(df, [*group_cols, *order_cols], partitions)
     pieces = ranged.groupBy(PIECE, *group_cols).agg(F.sum(value_col).cast("bigint").alias("_piece_total"))
-    w = Window.partitionBy(*group_cols).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(PIECE, *group_cols, F.coalesce(F.sum("_piece_total").over(w), F.lit(0)).alias("_offset"))
-    offsets = cut_lineage(offsets)
-    r, o = ranged.alias("r"), offsets.alias("o")
-    cond = [F.col(f"r.{PIECE}") == F.col(f"o.{PIECE}")] + [
-        F.col(f"r.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group_cols]
-    joined = r.join(o, cond, "left").select(
-        "r.*", F.coalesce(F.col("o._offset"), F.lit(0)).cast("bigint").alias("_offset"))
-    # A broadcast join keeps the range partitions; a shuffle join does not, so
-    # the cumulative pass always works piece by piece.
-    joined = joined.sortWithinPartitions(PIECE, *[F.col(k).asc_nulls_first() for k in keys])
-    schema = T.StructType([f for f in joined.schema.fields if f.name != "_offset"]
-                          + [T.StructField(out_col, T.LongType())])
-    cols = [c for c in joined.columns]
-    return joined.select(*cols).mapInPandas(_cumsum_batches(value_col, out_col, group_cols), schema).drop(PIECE)
-
-
-def _shift_batches(value_cols: Sequence[str], group_cols: Sequence[str], forward: bool):
-    """Per sorted partition: each row's neighbour values within its (piece, group).
-
-    The edge row of a piece (first for the previous value, last for the
-    next) takes the value carried in from the neighbouring piece.  Batches
-    of one partition arrive in order, so a piece split over batches is
-    stitched by remembering the last row of the previous batch.
-    """
-    keys = [PIECE, *group_cols]
-    carried = [f"_in_{c}" for c in value_cols]
-
-    def run(batches):
-        prev = None  # previous batch: (key of its last row, its last row's values)
-        pending = None  # lead: the previous batch, waiting for the first row of this one
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            gid = pdf.groupby(keys, sort=False, dropna=False).ngroup().values
-            same = gid[1:] == gid[:-1]
-            out = {}
-            for c, cin in zip(value_cols, carried):
-                v = pdf[c].to_numpy(dtype=object)
-                res = pdf[cin].to_numpy(dtype=object).copy()
-                if forward:
-                    res[:-1] = np.where(same, v[1:], res[:-1])
-                else:
-                    res[1:] = np.where(same, v[:-1], res[1:])
-                out[c] = res
-            first_key, last_key = _key(pdf[keys].iloc[0]), _key(pdf[keys].iloc[-1])
-            if not forward and prev is not None and prev[0] == first_key:
-                for c in value_cols:
-                    out[c][0] = prev[1][c]
-            if forward and pending is not None:
-                ppdf, pout, pkey = pending
-                if pkey == first_key:
-                    for c in value_cols:
-                        pout[c][-1] = pdf[c].iloc[0]
-                yield _shifted(ppdf, pout, value_cols, carried)
-            prev = (last_key, {c: pdf[c].iloc[-1] for c in value_cols})
-            if forward:
-                pending = (pdf, out, last_key)
-            else:
-                yield _shifted(pdf, out, value_cols, carried)
-        if forward and pending is not None:
-            yield _shifted(pending[0], pending[1], value_cols, carried)
-
-    return run
-
-
-def _shifted(pdf: pd.DataFrame, out: dict, value_cols: Sequence[str], carried: Sequence[str]) -> pd.DataFrame:
-    cols = {}
-    for c in value_cols:
-        col = pd.Series(out[c], index=pdf.index)
-        if pd.api.types.is_datetime64_any_dtype(pdf[c].dtype):
-            col = pd.to_datetime(col).astype(pdf[c].dtype)
-        elif pd.api.types.is_integer_dtype(pdf[c].dtype):
-            col = col.astype("Int64")
-        cols[f"_nb_{c}"] = col
-    return pdf.drop(columns=list(carried)).assign(**cols)
+    before = Window.partitionBy(*group_cols).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(PIECE, *group_cols, F.sum("_piece_total").over(before).alias("_offset"))
+    so_far = _within_piece(group_cols, order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(value_col).over(so_far) + F.coalesce("_offset", F.lit(0))
+    return (_with_piece_values(ranged, offsets, group_cols, "_offset")
+            .withColumn(out_col, total.cast("bigint")).drop(PIECE, "_offset"))
 
 
 def neighbour_values(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -170,35 +75,15 @@ def neighbour_values(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
     partition boundary comes from a small table of piece edges.  The order
     should be total; among equal rows it is arbitrary.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, *order_cols]
-    sort = [F.col(k).asc_nulls_first() for k in keys]
-    sources = list(value_cols)
-    ranged = cut_lineage(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-                         .withColumn(PIECE, F.spark_partition_id()))
-    edge = F.struct(*[F.col(k) for k in order_cols])
-    picked = F.struct(*[F.col(c).alias(c) for c in sources])
-    w = Window.partitionBy(*group_cols).orderBy(PIECE)
-    if forward:  # a piece takes the first row of the next piece of its group
-        edges = ranged.groupBy(PIECE, *group_cols).agg(F.min_by(picked, edge).alias("_edge"))
-        near = F.lead("_edge").over(w)
-    else:  # ... or the last row of the piece before
-        edges = ranged.groupBy(PIECE, *group_cols).agg(F.max_by(picked, edge).alias("_edge"))
-        near = F.lag("_edge").over(w)
-    carry = cut_lineage(edges.select(PIECE, *group_cols, near.alias("_carry")))
-    r, o = ranged.alias("r"), carry.alias("o")
-    cond = [F.col(f"r.{PIECE}") == F.col(f"o.{PIECE}")] + [
-        F.col(f"r.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group_cols]
-    joined = r.join(o, cond, "left").select(
-        "r.*", *[F.col(f"o._carry.{c}").alias(f"_in_{c}") for c in sources])
-    joined = joined.sortWithinPartitions(PIECE, *sort)
-    fields = [f for f in joined.schema.fields if not f.name.startswith("_in_")]
-    schema = T.StructType(fields + [T.StructField(f"_nb_{c}", df.schema[c].dataType) for c in sources])
-    out = joined.mapInPandas(_shift_batches(sources, group_cols, forward), schema).drop(PIECE)
-    for c, name in value_cols.items():
-        out = out.withColumnRenamed(f"_nb_{c}", name)
-    return out
+    ranged = _in_pieces(df, [*group_cols, *order_cols], partitions)
+    picked, order = F.struct(*value_cols), F.struct(*order_cols)
+    shift, outermost = (F.lead, F.min_by) if forward else (F.lag, F.max_by)
+    # a piece takes the first row of its group's next piece, or the last row of the one before
+    edges = ranged.groupBy(PIECE, *group_cols).agg(outermost(picked, order).alias("_edge"))
+    carried = edges.select(PIECE, *group_cols, shift("_edge").over(Window.partitionBy(*group_cols).orderBy(PIECE)).alias("_carried"))
+    near = F.coalesce(shift(picked).over(_within_piece(group_cols, order_cols)), F.col("_carried"))
+    return (_with_piece_values(ranged, carried, group_cols, "_carried").withColumn("_near", near)
+            .withColumns({name: F.col(f"_near.{c}") for c, name in value_cols.items()}).drop(PIECE, "_carried", "_near"))
 
 
 def weighted_values(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.calendar import as_date, as_utc_datetime, utc_ts
 from lakeshore.operators import history as H
-from lakeshore.operators.dedup import latest_per_key
 from lakeshore.operators.upsert import replace_rows_into, upsert_into
 from lakeshore.plans import customers as CU
 from lakeshore.plans import orders as O
 from lakeshore.plans.lakehouse import Lakehouse
+from lakeshore.sources import landing as LD
 from lakeshore.sources import layout as L
 from lakeshore.sources import tables as T
 from lakeshore.workspace import cut_lineage
@@ -83,13 +83,24 @@ def reload_landing_day(spark: SparkSession, lake: Lakehouse, landed: DataFrame,
     return stats
 
 
+def land_fresh_files(spark: SparkSession, lake: Lakehouse, orders: str, customers: str, now: Column | None = None,
+                     orders_schema=None, customers_schema=None) -> dict:
+    """Append the Avro order files and Parquet customer files of two folders to the raw tables; rows landed per table.
+
+    The files' own schemas hold unless others are given.  Every row is stamped
+    with its folder, format and landing time.
+    """
+    return {"orders": ingest_batch(spark, lake, LD.land_avro(spark, orders, orders_schema, now), lake.raw_orders),
+            "customers": ingest_batch(spark, lake, LD.land_parquet(spark, customers, customers_schema, now), lake.raw_customers)}
+
+
 # ---------------------------------------------------------------- refine
 
 
-def _load_days(spark: SparkSession, raw_table: T.Table, days) -> tuple[list, dict]:
-    all_days = [d for d in T.partitions(spark, raw_table) if d is not None]
-    chosen = all_days if days is None else sorted({as_date(d) for d in ([days] if isinstance(days, (str, dt.date)) else days)})
-    return chosen, H.version_map(all_days)
+def _load_days(spark: SparkSession, raw_table: T.Table, days) -> list:
+    if days is None:
+        return [d for d in T.partitions(spark, raw_table) if d is not None]
+    return sorted({as_date(d) for d in ([days] if isinstance(days, (str, dt.date)) else days)})
 
 
 def _day_counts(raw_day: DataFrame, keys: Sequence[str], required: Sequence[str]) -> dict:
@@ -109,7 +120,7 @@ def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column
 
     ``before`` is told the order days that will change, before any does.
     """
-    chosen, version_of = _load_days(spark, lake.raw_orders, days)
+    chosen = _load_days(spark, lake.raw_orders, days)
     if not chosen:
         return {"upserted": 0, "days": []}
     raw = T.read(spark, lake.raw_orders).where(F.col("ingestion_date").isin(chosen))
@@ -119,11 +130,10 @@ def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column
         return {"upserted": 0, "days": []}
     per_day = cut_lineage(
         O.latest_cleaned_orders(O.clean_orders_keeping_landing(raw, clock), keys=("order_id", "ingestion_date"))
-        .withColumn("_version", H.version_of(F.col("ingestion_date"), version_of))
         .withColumn("_operation", F.lit("UPSERT"))
     )
     T.replace_partitions(per_day, lake.orders_history, values=chosen)
-    current = O.latest_cleaned_orders(per_day).drop("ingestion_date", "_version", "_operation")
+    current = O.latest_cleaned_orders(per_day).drop("ingestion_date", "_operation")
     stats = upsert_into(lake.refined_orders, current, O.ORDER_KEY, sequence=ORDER_SEQUENCE, before=before)
     log_loads(spark, lake, lake.refined_orders, [
         {"operation": "UPSERT", "load_date": d, "rows_landed": counts[d][0], "rows_written": counts[d][1]}
@@ -134,7 +144,7 @@ def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column
 
 def refine_customers(spark: SparkSession, lake: Lakehouse, days=None, clock: Column | None = None) -> dict:
     """Load landing days (all when ``days`` is None) into the refined customers table."""
-    chosen, version_of = _load_days(spark, lake.raw_customers, days)
+    chosen = _load_days(spark, lake.raw_customers, days)
     if not chosen:
         return {"upserted": 0, "days": []}
     raw = T.read(spark, lake.raw_customers).where(F.col("ingestion_date").isin(chosen))
@@ -145,11 +155,10 @@ def refine_customers(spark: SparkSession, lake: Lakehouse, days=None, clock: Col
     per_day = cut_lineage(
         CU.latest_cleaned_customers(CU.clean_customers_keeping_landing(raw, clock),
                                     keys=("customer_id", "ingestion_date"))
-        .withColumn("_version", H.version_of(F.col("ingestion_date"), version_of))
         .withColumn("_operation", F.lit("UPSERT"))
     )
     T.replace_partitions(per_day, lake.customers_history, values=chosen)
-    current = CU.latest_cleaned_customers(per_day).drop("ingestion_date", "_version", "_operation")
+    current = CU.latest_cleaned_customers(per_day).drop("ingestion_date", "_operation")
     stats = upsert_into(lake.refined_customers, current, CU.CUSTOMER_KEY, sequence=CUSTOMER_SEQUENCE)
     log_loads(spark, lake, lake.refined_customers, [
         {"operation": "UPSERT", "load_date": d, "rows_landed": counts[d][0], "rows_written": counts[d][1]}
@@ -175,8 +184,8 @@ def publish_marts(spark: SparkSession, lake: Lakehouse, day, clock: Column | Non
     """Rebuild day ``day`` of both daily marts, recompute lifetime value, cluster the day."""
     day = as_date(day)
     orders, customers = refined_orders(spark, lake), refined_customers(spark, lake)
-    daily = T.replace_partitions(O.customer_daily(orders, customers, day), lake.daily_mart, values=[day])
-    product = T.replace_partitions(O.product_daily(orders, day), lake.product_mart, values=[day])
+    daily = T.replace_partitions(O.customer_daily(orders, customers, day), lake.daily_mart, values=[day], sort_by=cluster_columns)
+    product = T.replace_partitions(O.product_daily(orders, day), lake.product_mart, values=[day], sort_by=PRODUCT_CLUSTER_COLUMNS)
     ltv = replace_rows_into(lake.ltv_mart, O.customer_ltv(orders, customers, clock), ["customer_id"])
     L.cluster(spark, lake.daily_mart, cluster_columns, partitions=[day])
     L.cluster(spark, lake.product_mart, PRODUCT_CLUSTER_COLUMNS, partitions=[day])
@@ -222,7 +231,9 @@ def daily_mart(spark: SparkSession, lake: Lakehouse, day=None) -> DataFrame:
 
 
 def orders_history(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    return T.read(spark, lake.orders_history)
+    """Every retained record with the version that brought it: its landing day's place among all that have landed."""
+    versions_of = H.version_map([d for d in T.partitions(spark, lake.raw_orders) if d is not None])
+    return T.read(spark, lake.orders_history).withColumn("_version", H.version_of(F.col("ingestion_date"), versions_of))
 
 
 def retained_from(spark: SparkSession, lake: Lakehouse, table: T.Table) -> dt.datetime | None:
@@ -231,12 +242,19 @@ def retained_from(spark: SparkSession, lake: Lakehouse, table: T.Table) -> dt.da
 
 
 def expire_orders_history(spark: SparkSession, lake: Lakehouse, now, days: int = RETENTION_DAYS) -> dict:
-    """Drop history records superseded before ``now - days``; current contents stay."""
+    """Drop history records superseded by ``now - days``; current contents stay.
+
+    Only landing days that lose records are rewritten.
+    """
     cutoff_value = as_utc_datetime(now) - dt.timedelta(days=days)
-    history = orders_history(spark, lake)
-    kept = H.retain(history, O.ORDER_KEY, "ingestion_date", O.LANDED_AT, utc_ts(cutoff_value)).drop("superseded_at")
-    parts = T.partitions(spark, lake.orders_history)
-    stats = T.replace_partitions(cut_lineage(kept), lake.orders_history, values=parts)
+    history = T.read(spark, lake.orders_history)
+    marked = cut_lineage(H.with_superseded_at(history, O.ORDER_KEY, "ingestion_date", O.LANDED_AT))
+    expired = F.coalesce(F.col("superseded_at") <= utc_ts(cutoff_value), F.lit(False))
+    losing = [row.ingestion_date for row in marked.where(expired).select("ingestion_date").distinct().collect()]
+    stats = {"rows": 0, "partitions": [], "cleared": []}
+    if losing:
+        kept = marked.where(~expired & T.in_values(F.col("ingestion_date"), losing))
+        stats = T.replace_partitions(kept.drop("superseded_at"), lake.orders_history, values=losing)
     log_loads(spark, lake, lake.orders_history, [{"operation": "EXPIRE", "rows_written": stats["rows"],
                                                    "retained_from": cutoff_value}])
     return {"cutoff": cutoff_value, **stats}
@@ -266,7 +284,3 @@ def maintain_orders(spark: SparkSession, lake: Lakehouse, now, days: int = RETEN
     compacted = L.compact(spark, lake.refined_orders)
     expired = expire_orders_history(spark, lake, now, days)
     return {"compact": compacted, "expire": expired}
-
-
-def latest_history_per_key(history: DataFrame) -> DataFrame:
-    return latest_per_key(history, O.ORDER_KEY, ORDER_SEQUENCE)

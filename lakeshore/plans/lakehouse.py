@@ -46,7 +46,7 @@ REFINED_CUSTOMERS = (
     ("country", "string"), ("country_code", "string"), ("signup_date", "date"), ("_silver_ts", "timestamp"),
     ("_ingestion_ts", "timestamp"),
 )
-HISTORY_EXTRA = (("_version", "int"), ("_operation", "string"), ("ingestion_date", "date"))
+HISTORY_EXTRA = (("_operation", "string"), ("ingestion_date", "date"))
 DAILY_MART = (
     ("report_date", "date"), ("customer_id", "string"), ("full_name", "string"), ("country", "string"),
     ("total_orders", "bigint"), ("completed_orders", "bigint"), ("cancelled_orders", "bigint"),

@@ -8,6 +8,7 @@ checkpoint root, runs the jobs the query describes on the landing tables of
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from lakeshore.functions.calendar import as_date, as_utc_datetime, utc_date, utc
 from lakeshore.functions.cleaning import value_segment
 from lakeshore.functions.money import money_mean, money_sum
 from lakeshore.operators import checks as K
+from lakeshore.operators import history as H
+from lakeshore.operators.upsert import replace_rows_into
 from lakeshore.plans import customers as CU
 from lakeshore.plans import jobs as J
 from lakeshore.plans import orders as O
@@ -60,6 +63,15 @@ def refined_lakehouse(spark: SparkSession, data_dir: str, label: str) -> Lakehou
     return lake
 
 
+def published_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """Everything landed and refined, with both daily marts and lifetime value."""
+    lake = refined_lakehouse(spark, data_dir, "published")
+    J.backfill_marts(spark, lake)
+    orders, customers = J.refined_orders(spark, lake), J.refined_customers(spark, lake)
+    replace_rows_into(lake.ltv_mart, O.customer_ltv(orders, customers), ["customer_id"])
+    return lake
+
+
 def _raw_orders(spark, lake):
     return T.read(spark, lake.raw_orders)
 
@@ -112,6 +124,17 @@ def maintain_table_query(spark: SparkSession, data_dir: str, now=DEFAULT_NOW) ->
     return J.refined_orders(spark, lake)
 
 
+def expire_history_query(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, days: int = J.RETENTION_DAYS) -> DataFrame:
+    """The order history as retention leaves it in its table."""
+    lake = new_lakehouse(spark, "expire")
+    J.ingest_batch(spark, lake, landing_orders(spark, data_dir), lake.raw_orders)
+    J.refine_orders(spark, lake)
+    J.expire_orders_history(spark, lake, now, days)
+    kept = H.with_superseded_at(T.read(spark, lake.orders_history), O.ORDER_KEY, "ingestion_date", O.LANDED_AT)
+    return kept.select("order_id", "ingestion_date", O.LANDED_AT, "order_status", "total_amount", "order_date",
+                       F.col("superseded_at").isNull().alias("is_current"))
+
+
 def compacted_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
     """Refined orders in many small files, compacted."""
     lake = refined_lakehouse(spark, data_dir, "compact")
@@ -162,6 +185,31 @@ def export_landing_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return LD.read_avro(spark, f"{root}/orders")
 
 
+FRESH_NOW = dt.datetime(2024, 4, 1, 1, 30)
+
+
+def land_fresh_files_query(spark: SparkSession, data_dir: str, now=FRESH_NOW) -> DataFrame:
+    """The raw orders after newly delivered order and customer files have landed."""
+    lake, root = new_lakehouse(spark, "fresh"), new_run_dir(spark, "delivery")
+    LD.export_avro(landing_orders(spark, data_dir).select(*ORDER_BUSINESS_COLUMNS), f"{root}/orders")
+    LD.export_parquet(landing_customers(spark, data_dir).select(*CUSTOMER_BUSINESS_COLUMNS), f"{root}/customers")
+    J.land_fresh_files(spark, lake, f"{root}/orders", f"{root}/customers", utc_ts(now))
+    return _raw_orders(spark, lake)
+
+
+def describe_tables(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Every data table of the lakehouse, column by column."""
+    parts = [T.describe(spark, table, label, columns) for label, table, columns in (
+        ("raw_orders", lake.raw_orders, None), ("raw_customers", lake.raw_customers, None),
+        ("refined_orders", lake.refined_orders, O.REFINED_ORDER_COLUMNS), ("refined_customers", lake.refined_customers, CU.REFINED_CUSTOMER_COLUMNS),
+        ("daily_mart", lake.daily_mart, None), ("product_mart", lake.product_mart, None), ("ltv", lake.ltv_mart, None))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def describe_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe_tables(spark, published_lakehouse(spark, data_dir))
+
+
 # ---------------------------------------------------------------- validation
 
 
@@ -239,14 +287,12 @@ def ltv_as_upserted(raw_orders: DataFrame, raw_customers: DataFrame, clock=None)
         return raw_orders.sparkSession.createDataFrame([], ", ".join(f"{c} {t}" for c, t in LTV_TYPES))
     versions = {d: i + 1 for i, d in enumerate(sorted(days))}
     last_version = len(days)
-    from lakeshore.operators.history import version_of
-
     history = O.latest_cleaned_orders(O.clean_orders_keeping_landing(raw_orders),
                                       keys=("order_id", "ingestion_date"))
     w = Window.partitionBy("order_id").orderBy("ingestion_date")
     spans = history.select(
-        "*", version_of(F.col("ingestion_date"), versions).alias("v_from"),
-        F.coalesce(version_of(F.lead("ingestion_date").over(w), versions), F.lit(last_version + 1)).alias("v_to"),
+        "*", H.version_of(F.col("ingestion_date"), versions).alias("v_from"),
+        F.coalesce(H.version_of(F.lead("ingestion_date").over(w), versions), F.lit(last_version + 1)).alias("v_to"),
     ).where(F.col("order_status") == "DELIVERED")
     last_day = spans.groupBy("customer_id").agg((F.max("v_to") - 1).alias("v_last"))
     in_force = spans.join(last_day, "customer_id").where(
@@ -284,13 +330,15 @@ LTV_TYPES = (
 
 
 def customer_ltv_upserted_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ltv_as_upserted(read_source(spark, data_dir, "order_landing"),
-                           read_source(spark, data_dir, "customer_landing"))
+    """The lifetime value table after the upserts of all landing days."""
+    lake = new_lakehouse(spark, "ltv")
+    value = ltv_as_upserted(read_source(spark, data_dir, "order_landing"), read_source(spark, data_dir, "customer_landing"))
+    replace_rows_into(lake.ltv_mart, value, ["customer_id"])
+    return T.read(spark, lake.ltv_mart)
 
 
 def daily_ltv_upserts(spark: SparkSession, lake: Lakehouse, clock=None) -> DataFrame:
     """The same table built the slow, literal way: one upsert per landing day."""
-    from lakeshore.operators.upsert import replace_rows_into
     from lakeshore.plans import versions as V
 
     raw_o, raw_c = _raw_orders(spark, lake), T.read(spark, lake.raw_customers)

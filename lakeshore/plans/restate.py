@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.calendar import as_date
 from lakeshore.functions.money import money_sum
-from lakeshore.operators.upsert import replace_rows_into
 from lakeshore.plans import jobs as J
 from lakeshore.plans import orders as O
 from lakeshore.plans.lakehouse import Lakehouse
-from lakeshore.plans.layers import DEFAULT_DAY, landed_lakehouse, refined_lakehouse
+from lakeshore.plans.layers import DEFAULT_DAY, landed_lakehouse, published_lakehouse
 from lakeshore.sources import tables as T
 from lakeshore.workspace import cut_lineage, read_source
 
@@ -107,15 +106,6 @@ def restate_marts_query(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) ->
     return restate_marts(spark, lakehouse_before(spark, data_dir, day), day)
 
 
-def published_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """Everything landed and refined, with both daily marts and lifetime value."""
-    lake = refined_lakehouse(spark, data_dir, "published")
-    J.backfill_marts(spark, lake)
-    orders, customers = J.refined_orders(spark, lake), J.refined_customers(spark, lake)
-    replace_rows_into(lake.ltv_mart, O.customer_ltv(orders, customers), ["customer_id"])
-    return lake
-
-
 def apply_order_deletions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined orders without those that their source has deleted."""
     lake = published_lakehouse(spark, data_dir)

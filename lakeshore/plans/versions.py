@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.calendar import as_utc_datetime, utc_date, utc_ts
-from lakeshore.operators import history as H
 from lakeshore.plans import customers as CU
 from lakeshore.plans import orders as O
 from lakeshore.workspace import read_source
 
 DEFAULT_AS_OF = dt.datetime(2024, 2, 1)
 DEFAULT_VERSION = 10
-DEFAULT_NOW = dt.datetime(2024, 4, 1)
 
 
 def landing_days(raw: DataFrame) -> list[dt.date]:
@@ -89,20 +87,6 @@ def previous_version_count(raw: DataFrame) -> DataFrame:
     return state.agg(F.lit(v).cast("int").alias("version"), F.count(F.lit(1)).alias("row_count"))
 
 
-def order_history(raw: DataFrame) -> DataFrame:
-    """Per order and landing day, the day's latest cleaned record."""
-    cleaned = O.clean_orders_keeping_landing(raw)
-    return O.latest_cleaned_orders(cleaned, keys=("order_id", "ingestion_date"))
-
-
-def expire_history(raw: DataFrame, now=DEFAULT_NOW, days: int = 7) -> DataFrame:
-    """History records kept by retention: current, or superseded after now - days."""
-    cutoff = utc_ts(as_utc_datetime(now) - dt.timedelta(days=days))
-    kept = H.retain(order_history(raw), O.ORDER_KEY, "ingestion_date", O.LANDED_AT, cutoff)
-    return kept.select("order_id", "ingestion_date", O.LANDED_AT, "order_status", "total_amount", "order_date",
-                       F.col("superseded_at").isNull().alias("is_current"))
-
-
 # ---------------------------------------------------------------- queries on a data folder
 
 
@@ -128,7 +112,3 @@ def load_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_version_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return previous_version_count(_orders(spark, data_dir))
-
-
-def expire_history_query(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, days: int = 7) -> DataFrame:
-    return expire_history(_orders(spark, data_dir), now, days)

@@ -86,13 +86,14 @@ def create_table(spark: SparkSession, table: Table) -> Table:
     return table
 
 
-def describe(spark: SparkSession, database: str) -> DataFrame:
-    """Columns of every table of a database: (table, column, type, partition)."""
-    rows = []
-    for t in spark.catalog.listTables(database):
-        for c in spark.catalog.listColumns(t.name, database):
-            rows.append((t.name, c.name, c.dataType, bool(c.isPartition)))
-    return spark.createDataFrame(rows, "table string, column string, type string, partition boolean")
+def describe(spark: SparkSession, table: Table, label: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per column of a table: its type, whether it partitions the table, all rows, and those without a value."""
+    rows = read(spark, table).select(*(columns or table.column_names))
+    counts = rows.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in rows.columns])
+    return counts.select(F.inline(F.array(*[F.struct(
+        F.lit(label).alias("table_name"), F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"),
+        F.lit(c == table.partition_by).alias("is_partition"), F.col("_rows").alias("row_count"), F.col(c).alias("null_count"))
+        for c, kind in rows.dtypes])))
 
 
 def conform(df: DataFrame, table: Table) -> DataFrame:
@@ -176,12 +177,14 @@ def replace_load(df: DataFrame, table: Table, load: str) -> int:
     return int(obs.get["rows"])
 
 
-def replace_partitions(df: DataFrame, table: Table, values: Sequence | None = None, balance: bool = True) -> dict:
+def replace_partitions(df: DataFrame, table: Table, values: Sequence | None = None, balance: bool = True,
+                       sort_by: Sequence[str] = ()) -> dict:
     """Replace the partitions present in ``df``; with ``values``, exactly those.
 
     Returns ``{"rows": n, "partitions": [...written], "cleared": [...]}``.
     Rows outside ``values`` are rejected when ``values`` is given.  With
     ``balance=False`` the caller's partitioning decides the files written.
+    Rows of a file are sorted by ``sort_by``.
     """
     spark = df.sparkSession
     pcol = table.partition_by
@@ -194,7 +197,10 @@ def replace_partitions(df: DataFrame, table: Table, values: Sequence | None = No
         data = data.withColumn(pcol, F.when(inside, F.col(pcol)).otherwise(
             F.raise_error(F.lit(f"{table.name}: row outside the partitions being replaced"))))
     obs = Observation(f"replace_{uuid.uuid4().hex}")
-    observed = (_balanced(data, table) if balance else data).observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(pcol).alias("parts"),
+    data = _balanced(data, table) if balance else data
+    if sort_by:
+        data = data.sortWithinPartitions(pcol, *sort_by)
+    observed = data.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(pcol).alias("parts"),
                             F.count_if(F.col(pcol).isNull()).alias("null_rows"))
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         observed.write.insertInto(table.name, overwrite=True)

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.operators import ordered as O
 
@@ -149,3 +150,20 @@ def test_neighbour_values_keep_dates(spark):
     got = {(r.g, r.d): r.nd for r in O.neighbour_values(df, ["g"], ["d"], {"d": "nd"}, forward=True).collect()}
     assert got == {("p", dt.date(2024, 1, 1)): dt.date(2024, 1, 3), ("p", dt.date(2024, 1, 3)): dt.date(2024, 1, 9),
                    ("p", dt.date(2024, 1, 9)): None, ("q", None): None}
+
+
+def test_order_of_events_in_any_session_time_zone(spark, odd):
+    """Times that local clocks skip or repeat keep their place."""
+    from lakeshore.plans import care
+
+    def rows(query):
+        result = query(spark, odd)
+        return sorted(tuple(str(v) for v in r) for r in result.select(*[F.unix_micros(c) if t == "timestamp" else F.col(c) for c, t in result.dtypes]).collect())
+
+    queries = (care.patient_journey_query, care.visit_regularity_query)
+    expected = [rows(query) for query in queries]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [rows(query) for query in queries] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
