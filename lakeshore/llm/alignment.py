@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import map_texts
+from lakeshore.llm.common import byte_alphabet, map_texts
 from lakeshore.llm.pieces import MARK, default_model
 from lakeshore.workspace import cut_lineage, new_run_dir, read_source
 
@@ -40,17 +40,6 @@ ALIGNED = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long",
            "pairs": "array<long>", "times": "array<long>"}
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves and the other bytes, in
-    order, for the characters from 256 on.
-    """
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-
-
 class Side:
     """One tokenizer's tokens: their bytes, and their ids as text."""
 

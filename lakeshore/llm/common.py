@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import ChainMap
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -18,6 +17,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 words_of = re.compile(WORD).findall
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves and the other bytes, in
+    order, for the characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+
+
 def uniform(*cols: str, seed: int = 0) -> Column:
     """A number strictly between 0 and 1 that depends only on the columns' values and ``seed``."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *cols), 12)
@@ -65,9 +75,13 @@ class RememberedWords:
 
     def __call__(self, texts: list[list[str]]) -> list[bytes]:
         """The words' bytes joined for each text, which is given as the list of its words."""
-        new = sorted(set(chain.from_iterable(texts)) - self.known.keys())
-        found = ChainMap(self.known, dict(zip(new, self.encode(new))))
+        distinct = set(chain.from_iterable(texts))
+        new = sorted(distinct - self.known.keys())
+        found = dict(zip(new, self.encode(new)))
         if len(self.known) < self.most:
-            self.known.update(found.maps[1])
+            self.known.update(found)
             found = self.known
-        return [b"".join([found[word] for word in words]) for words in texts]
+        else:
+            old = distinct - found.keys()
+            found.update(zip(old, map(self.known.__getitem__, old)))
+        return [b"".join(map(found.__getitem__, words)) for words in texts]

@@ -15,8 +15,9 @@ and can still be read alone.  The file ends with its index:
 from __future__ import annotations
 
 import os
+import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
 from itertools import chain
@@ -28,31 +29,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import RememberedWords, bounded_sample, words_of
+from lakeshore.llm.common import WORD, RememberedWords, bounded_sample, byte_alphabet, words_of
 from lakeshore.workspace import cut_lineage, new_run_dir, read_source
 
 END_ID = 1
 DICTIONARY_BYTES = 64 * 1024
 SAMPLE_DOCS = 1000        # documents that the dictionary is trained on,
 SAMPLE_IDS = 4096         # with so many ids of each
+END = END_ID.to_bytes(4, "little")
 TAIL = "<32sQQ"
 NO_KEY = -2 ** 63         # in the index, for a document without a key
-MOST_WORDS = 200_000      # that a worker remembers
+MOST_WORDS = 300_000      # that a worker remembers
+# words, or the letters and the marks behind them
+before_marks = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[,.;:!?])|" + WORD).findall
+BYTE_CHARACTERS = {byte: character for character, byte in byte_alphabet().items()}
+only_letters = re.compile("[a-zß-öø-ÿ]+").fullmatch
 
 
-@cache
-def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+class WordEncoder:
     """A worker's encoder of texts to ids and the end id, as little-endian unsigned 32-bit integers.
 
     The tokenizer must not join characters across white space; a text's ids
-    are then those of its words in a row.
+    are then those of its words in a row.  Where it ignores case and keeps
+    punctuation apart, so does this, since fewer words are then new.
     """
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    words = RememberedWords(lambda new: [np.array(found.ids, "<u4").tobytes() for found in
-                                         tokenizer.encode_batch_fast(new, add_special_tokens=False)], MOST_WORDS)
-    end = np.array([END_ID], "<u4").tobytes()
-    return lambda texts: [ids + end for ids in words([words_of(text) for text in texts])]
+
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        same = [self.encode(["Some"]) == self.encode(["some"]), self.encode(["so,"]) == [b"".join(self.encode(["so", ","]))]]
+        self.ignores_case, self.split = same[0], before_marks if same[1] else words_of
+        # letters need no preparation before the model itself splits them into tokens
+        self.plain = self.ignores_case and self.encode_letters("für") == self.encode(["für"])[0]
+        self.words = RememberedWords(self.encode_words, MOST_WORDS)
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode_letters(self, word: str) -> bytes:
+        word = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(word)])
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        letters = {word: self.encode_letters(word) for word in words if only_letters(word)} if self.plain else {}
+        others = [word for word in words if word not in letters]
+        found = letters | dict(zip(others, self.encode(others)))
+        return [found[word] for word in words]
+
+    def lowered(self, text: str) -> str:
+        """The text in lower case, unless that could matter: other alphabets have rules of their own, and added tokens have a case."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        low = text.lower()
+        return text if any(token in low for token in self.added) else low
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        texts = map(self.lowered, texts) if self.ignores_case else texts
+        return [ids + END for ids in self.words([self.split(text) for text in texts])]
+
+
+@cache
+def encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def _some(batch: pd.DataFrame, rows: int = 200) -> Iterator[pd.DataFrame]:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from lakeshore.llm import alignment
+from lakeshore.llm.common import byte_alphabet
 from lakeshore.llm.pieces import default_model
 
 TEXTS = ["The tokens of both, aligned.", None, "", " ", "naïve 日本語 𐍈 😀 ok", "a ▁ mark", "<|endoftext|> and <s>", "\x00 \t\n\n x", "don't   stop",
@@ -18,7 +19,7 @@ def whole_text(text, a, b):
     """Groups of ids between common ends; none if a tokenizer doesn't keep the text's bytes."""
     if not text:
         return []
-    byte_of = alignment.byte_alphabet()
+    byte_of = byte_alphabet()
     first, second = a.encode(f" {text}", add_special_tokens=False), b.encode(text)
     sides = [(first.ids, [bytes(byte_of[c] for c in token) for token in first.tokens]),
              (second, [bytes([int(b.id_to_piece(i)[1:-1], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode() for i in second])]

@@ -68,6 +68,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path, tokenizers):
     assert sorted(map(tuple, stored), key=lambda row: row[1]) == expected
 
 
+def test_words_are_encoded_as_in_whole_texts(tokenizers):
+    from tokenizers import Tokenizer
+    texts = ODD_TEXTS[4:] + ["<|ENDOFTEXT|> a<|endoftext|>,B", "It's,fine. DON'T! (a), b", "ΑΣ, Ünder,\u0301 x²,y İs ﬁ,", "é,É. Ôö;ß?a b,c", ",a,b.c", "A\x1cB, c\xa0d,"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(tokenizers, name)
+        whole, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+        if name.startswith("byte"):  # keeps case and spaces, so that only single words can agree
+            assert not encoder.plain
+            texts = ["Some", "some", "für", "a,b"]
+        assert [list(np.frombuffer(ids, "<u4")[:-1]) for ids in encoder(texts)] == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_token_files_of_nothing(spark, tmp_path, tokenizers):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, str(tmp_path / "ids"), os.path.join(tokenizers, "word_bpe_49k.json"))
