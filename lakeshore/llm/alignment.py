@@ -7,15 +7,15 @@ other tokenizer has there.  The tokenizers' own offsets say where tokens end;
 only in words with multibyte characters, whose bytes a token can split, are the
 ends counted in the bytes that the tokens stand for.
 
-Neither tokenizer joins a character to a space behind it, so that words are
-aligned one by one, each only when it is new to a worker.
+Neither tokenizer joins a character to a space behind it, nor a letter to a
+mark, so that words and the marks behind them are aligned one by one, each only
+when it is new to a worker.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from functools import cache
 from itertools import chain
 
@@ -29,24 +29,36 @@ from lakeshore.llm.common import byte_alphabet, map_texts
 from lakeshore.llm.pieces import MARK, default_model
 from lakeshore.workspace import cut_lineage, new_run_dir, read_source
 
-# before a single space between visible characters
-WORD_STARTS = re.compile(r"(?<=[\w!-~])(?= [\w!-~])")
-MOST_WORDS = 100_000    # that a worker remembers,
+SPACES = r"(?<=[\w!-~])(?= [\w!-~])"                 # before a single space between visible characters
+MARKS = r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[,.;:!?])"        # between a letter and a mark
+# the same letters in UTF-8, or a part of one
+across_marks = re.compile(rb"(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|^[\x80-\xBF])[,.;:!?]").search
+only_letters = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+LETTER = "x"                                         # stands before marks, which the model would put a space before
+MOST_WORDS = 200_000    # that a worker remembers,
 LONGEST_WORD = 100      # none of them longer than this
 BLOCK_DOCS = 512        # documents that look up their links' counts together
 MANY_LINKS = 10_000     # a document with more distinct links looks them up alone
 
+CHARACTER_OF = {byte: character for character, byte in byte_alphabet().items()}
+
 ALIGNED = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups": "string",
            "pairs": "array<long>", "times": "array<long>"}
 
 
 class Side:
-    """One tokenizer's tokens: their bytes, and their ids as text."""
+    """One tokenizer's tokens: their bytes, and their ids as text with what follows them in a group's text."""
 
-    def __init__(self, tokens: list[bytes]) -> None:
+    def __init__(self, tokens: list[bytes], behind: str) -> None:
         self.bytes, self.sizes = tokens, np.array([len(token) for token in tokens])
-        # what follows an id in a group's text: another of its side, the other side or group
-        self.names = [[f"{i}{mark}" for i in range(len(tokens))] for mark in ",|;"]
+        # another id of the side follows, or what comes ``behind`` its last one
+        self.names = [f"{i}{mark}" for mark in (",", behind) for i in range(len(tokens))]
+
+    def keeps(self, ids: np.ndarray, counts: np.ndarray, words: list[bytes]) -> bool:
+        """Whether each word's tokens, ``counts`` of ``ids``, stand for its bytes."""
+        ends = np.concatenate(([0], np.cumsum(self.sizes[ids])))[np.cumsum(counts)]
+        return (np.array_equal(ends, np.cumsum([len(word) for word in words]))
+                and b"".join(map(self.bytes.__getitem__, ids.tolist())) == b"".join(words))
 
 
 def ends_of(side: Side, ids: np.ndarray, cuts: np.ndarray, word: np.ndarray, starts: np.ndarray, plain: np.ndarray) -> np.ndarray:
@@ -79,28 +91,54 @@ class Aligner:
         self.a.encode_special_tokens = True  # their strings in a text are plain text
         byte_of = byte_alphabet()
         tokens = sorted(self.a.get_vocab(with_added_tokens=False).items(), key=lambda item: item[1])
-        self.a_side = Side([bytes(byte_of[c] for c in token if c in byte_of) for token, _ in tokens])
+        self.a_side = Side([bytes(byte_of[c] for c in token if c in byte_of) for token, _ in tokens], "|")
         self.b_side = Side([bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace(MARK, " ").encode()
-                            for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))])
+                            for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))], ";")
+        self.names = self.a_side.names + self.b_side.names
+        joined = any(map(across_marks, self.a_side.bytes + self.b_side.bytes))
+        self.split = re.compile(SPACES if joined else f"{SPACES}|{MARKS}").split
+        # letters need no preparation before the model itself splits them into tokens
+        self.plain = self.split_letters(" something")[0] == self.a.encode(" something", add_special_tokens=False).ids
         self.known: dict[str, tuple | None] = {}
 
+    def split_letters(self, word: str) -> tuple[list[int], list[int]]:
+        """A's ids for a space and letters, and where their tokens end; only the space's character takes two bytes for one in ASCII."""
+        tokens = self.a.model.tokenize(word.encode().decode("latin-1").translate(CHARACTER_OF))
+        return [token.id for token in tokens], [token.offsets[1] - 1 for token in tokens]
+
+    def split_a(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """A's ids for each word, and the characters at which its tokens end."""
+        found = {word: self.split_letters(word) for word in words if self.plain and only_letters(word)}
+        others = [word for word in words if word not in found]
+        for word, encoded in zip(others, self.a.encode_batch(others, add_special_tokens=False)):
+            found[word] = encoded.ids, [end for _, end in encoded.offsets]
+        return [found[word][0] for word in words], [found[word][1] for word in words]
+
+    def split_b(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The same for B, which puts a space before every text; marks get a letter, whose piece is then dropped."""
+        spaced = [word[0] == " " for word in words]
+        spans = self.b.encode([word[1:] if space else LETTER + word for word, space in zip(words, spaced)],
+                              return_type="offset_mapping", num_threads=1)
+        return ([span["ids"][not space:] for span, space in zip(spans, spaced)],
+                [[end + (1 if space else -1) for _, end in span["offsets"][not space:]] for span, space in zip(spans, spaced)])
+
     def align_words(self, words: list[str]) -> dict[str, tuple | None]:
-        """Each word's counts, groups and links; None if a tokenizer doesn't keep its bytes.  Words start with a space."""
+        """Each word's counts, groups and links; None if a tokenizer doesn't keep its bytes.
+
+        Words start with a space, unless they are marks behind a letter.
+        """
         if not words:
             return {}
-        encoded = self.a.encode_batch(words, add_special_tokens=False)
-        spans = self.b.encode([word[1:] for word in words], return_type="offset_mapping", num_threads=1)  # the model adds the space
         data = [word.encode() for word in words]
         sides = []
-        for side, ids, cuts, shift in ((self.a_side, [e.ids for e in encoded], [e.offsets for e in encoded], 0),
-                                       (self.b_side, [s["ids"] for s in spans], [s["offsets"] for s in spans], 1)):
-            parts = [b"".join([side.bytes[i] for i in found]) for found in ids]
-            if parts != data:
-                kept = [word for word, part, own in zip(words, parts, data) if part == own]
-                return self.align_words(kept) | dict.fromkeys(set(words) - set(kept))
+        for side, (ids, cuts) in ((self.a_side, self.split_a(words)), (self.b_side, self.split_b(words))):
             count = np.array([len(found) for found in ids])
-            ends = np.array([end for found in cuts for _, end in found]) + shift
-            sides.append((side, np.fromiter(chain.from_iterable(ids), np.int64, count.sum()), ends, count))
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, count.sum())
+            if not side.keeps(flat, count, data):
+                kept = [word for word, found, own in zip(words, ids, data) if b"".join([side.bytes[i] for i in found]) == own]
+                return self.align_words(kept) | dict.fromkeys(set(words) - set(kept))
+            ends = np.fromiter(chain.from_iterable(cuts), np.int64, len(flat))
+            sides.append((side, flat, ends, count))
 
         sizes = np.array([len(own) for own in data])
         starts, plain = np.cumsum(sizes) - sizes, sizes == np.array([len(word) for word in words])
@@ -114,11 +152,8 @@ class Aligner:
         # the tokens of both sides, group by group, each with the mark that follows it
         last = [np.append(np.diff(group) != 0, True) for group in (a_group, b_group)]
         order = np.argsort(np.concatenate((2 * a_group, 2 * b_group + 1)), kind="stable")
-        texts = [*map(self.a_side.names[0].__getitem__, a), *map(self.b_side.names[0].__getitem__, b)]
-        for offset, side, mark, ids, ending in ((0, self.a_side, 1, a, last[0]), (len(a), self.b_side, 2, b, last[1])):
-            for i in np.flatnonzero(ending).tolist():
-                texts[offset + i] = side.names[mark][ids[i]]
-        texts = [texts[i] for i in order.tolist()]
+        names = np.concatenate((a + last[0] * len(self.a_side.bytes), b + last[1] * len(self.b_side.bytes) + len(self.a_side.names)))
+        texts = list(map(self.names.__getitem__, names[order].tolist()))
         tokens_to = np.cumsum(sides[0][3] + sides[1][3]).tolist()
 
         group, pairs, times = links_between(a, b, a_group, b_group)
@@ -134,33 +169,40 @@ class Aligner:
 
     def align(self, texts: list[str]) -> list:
         """The columns of ``ALIGNED`` for each text."""
-        split = [WORD_STARTS.split(f" {text}") if text else [] for text in texts]
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
-        found = self.align_words(new)
+        split = [self.split(f" {text}") if text else [] for text in texts]
+        distinct = list(set(chain.from_iterable(split)))
+        found = self.align_words([word for word in distinct if word not in self.known])
+        known = [found[word] if word in found else self.known[word] for word in distinct]
         if len(self.known) < MOST_WORDS:
             self.known.update((word, made) for word, made in found.items() if len(word) <= LONGEST_WORD)
-        counts, groups, pairs, times = [], [], [], []
-        for words in split:
-            here = Counter(words)
-            aligned = [found[word] if word in found else self.known[word] for word in here]
-            if not words or None in aligned:
-                counts.append((0, 0, 0, 0))
-                groups.append("")
-                pairs.append(np.empty(0, np.int64))
-                times.append(pairs[-1])
-                continue
-            repeats = np.fromiter(here.values(), np.int64, len(here))
-            counts.append(repeats @ np.frombuffer(b"".join([made[0] for made in aligned]), np.int64).reshape(-1, 4))
-            text_of = {word: made[1] for word, made in zip(here, aligned)}
-            groups.append("".join([text_of[word] for word in words])[:-1])
-            links = np.frombuffer(b"".join([made[2] for made in aligned]), np.int64).reshape(-1, 2)
-            each = links[:, 1] * np.repeat(repeats, [len(made[2]) // 16 for made in aligned])
-            order = np.argsort(links[:, 0], kind="stable")
-            ids, starts = np.unique(links[order, 0], return_index=True)
-            pairs.append(ids)
-            times.append(np.add.reduceat(each[order], starts))
-        ends = np.cumsum([0, *map(len, pairs)], dtype=np.int32)
-        return [*np.array(counts, np.int64).T, groups, *[pa.ListArray.from_arrays(ends, np.concatenate(some)) for some in (pairs, times)]]
+        lost = {word for word, made in zip(distinct, known) if made is None}
+        if lost:
+            split = [[] if lost.intersection(words) else words for words in split]
+        known = [made or (bytes(32), "", b"") for made in known]
+
+        number = dict(zip(distinct, range(len(distinct))))
+        sizes = np.array([len(words) for words in split])
+        words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
+        doc, ends = np.repeat(np.arange(len(texts)), sizes), np.concatenate(([0], np.cumsum(sizes)))
+        counts = np.frombuffer(b"".join([made[0] for made in known]), np.int64).reshape(-1, 4)
+        counts = np.diff(np.vstack((np.zeros(4, np.int64), np.cumsum(counts[words], axis=0)))[ends], axis=0)
+        parts = list(map([made[1] for made in known].__getitem__, words.tolist()))
+        groups = ["".join(parts[start:end])[:-1] for start, end in zip(ends.tolist(), ends[1:].tolist())]
+
+        # links of each document's distinct words, as often as the words are there
+        links = np.frombuffer(b"".join([made[2] for made in known]), np.int64).reshape(-1, 2)
+        many = np.array([len(made[2]) // 16 for made in known], np.int64)
+        both, repeats = np.unique(doc * len(distinct) + words, return_counts=True)
+        doc, words = both // max(1, len(distinct)), both % max(1, len(distinct))
+        own = many[words]
+        at = np.arange(own.sum()) + np.repeat((np.cumsum(many) - many)[words] - (np.cumsum(own) - own), own)
+        doc, pair, times = np.repeat(doc, own), links[at, 0], links[at, 1] * np.repeat(repeats, own)
+        order = np.lexsort((pair, doc))
+        doc, pair = doc[order], pair[order]
+        first = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(pair) != 0))[:len(doc)])
+        times = np.add.reduceat(times[order], first) if len(first) else times
+        offsets = np.searchsorted(doc[first], np.arange(len(texts) + 1)).astype(np.int32)
+        return [*counts.T, groups, *[pa.ListArray.from_arrays(offsets, some) for some in (pair[first], times)]]
 
 
 @cache
