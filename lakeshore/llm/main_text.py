@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,7 @@ menu modal nav navbar navigation newsletter notice notices pagination popup prom
 respond share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets
 """.split())
 STATE_WORDS = frozenset("has no open with without".split())  # as in has-sidebar, which names what a part contains
+TOPIC_NAMES = ("category-", "tag-", "topic-")  # as in category-social, which names what a part is about
 _name_parts = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 
 ARTICLE, SIDE = True, False
@@ -56,7 +58,7 @@ ARTICLE, SIDE = True, False
 def names_side(attrs: list[tuple[str, str | None]]) -> bool:
     """Whether a class, id or role says that an element stands beside the article."""
     names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).split()
-    parts = ({part.lower() for part in _name_parts(name)} for name in names)
+    parts = ({part.lower() for part in _name_parts(name)} for name in names if not name.lower().startswith(TOPIC_NAMES))
     return any(not found.isdisjoint(SIDE_WORDS) and found.isdisjoint(STATE_WORDS) for found in parts)
 
 
@@ -70,6 +72,7 @@ class Block:
 
     def close(self) -> Block:
         self.text = " ".join("".join(self.parts).split())
+        self.is_link = self.linked > LINK_SHARE * len(self.text)
         return self
 
 
@@ -82,8 +85,9 @@ class PageParser(HTMLParser):
         self.links = 0
         self.blocks = [Block(False, False)]
 
-    def new_block(self) -> None:
-        self.blocks.append(Block(*self.open[-1][2:]))
+    def new_block(self, side: bool = False) -> None:
+        _, _, in_side, in_article = self.open[-1]
+        self.blocks.append(Block(side or in_side, in_article))
 
     def end_head(self) -> None:
         """Ends an open head, whose end tag may be left out."""
@@ -99,11 +103,12 @@ class PageParser(HTMLParser):
             self.links += 1
         if tag in BLOCK_TAGS or tag in HIDDEN_TAGS:
             _, hidden, side, in_article = self.open[-1]
+            # an article within another one may be a reader's comment, but the page's own article isn't, whatever its names
+            whole = tag in ("html", "body", "main") or tag == "article" and not in_article
+            side = side or tag in SIDE_TAGS or tag == "header" and not in_article or not whole and names_side(attrs)
             if tag not in VOID_TAGS and tag != "p":
-                side = side or tag in SIDE_TAGS or tag == "header" and not in_article or (
-                    tag not in ("html", "body", "main") and names_side(attrs))
                 self.open.append((tag, hidden or tag in HIDDEN_TAGS, side, in_article or tag in ARTICLE_TAGS))
-            self.new_block()
+            self.new_block(side and tag not in VOID_TAGS)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -128,9 +133,13 @@ class PageParser(HTMLParser):
                 self.blocks[-1].linked += len(data.strip())
 
 
-def decide(block: Block) -> bool | None:
-    """First pass: whether a block is article text, or None if its text doesn't tell."""
-    if block.side or block.linked > LINK_SHARE * len(block.text):
+def decide(block: Block, in_list: bool) -> bool | None:
+    """First pass: whether a block is article text, or None if its text doesn't tell.
+
+    ``in_list`` says that the article's block before or after it is a link as well.  In
+    an article a link that stands alone is a headline or a paragraph.
+    """
+    if block.side or block.is_link and (in_list or not block.in_article):
         return SIDE
     words = re.findall(r"\w+", block.text.lower())
     if len(block.text) >= LONG_BLOCK and sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words):
@@ -170,7 +179,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     blocks = [block for block in map(Block.close, parser.blocks) if block.text]
-    labels = nearest_labels(blocks, list(map(decide, blocks)))
+    links = [False, *(block.is_link and block.in_article and not block.side for block in blocks), False]
+    labels = nearest_labels(blocks, list(map(decide, blocks, map(or_, links, links[2:]))))
     return "\n".join(block.text for block, label in zip(blocks, labels) if label)
 
 

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ SETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # what to look for, in order of precedence where two start at the same place
 PATTERNS = {
     "email": r"[A-Za-z0-9][\w.+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"(?<![0-9A-Za-z])(?=[0-9A-Za-z]{0,40}[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?=[0-9A-Za-z]{0,40}[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "date": r"(?<![\d-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
@@ -47,6 +47,7 @@ IBAN_LENGTHS = {country: int(length) for length, *countries in map(str.split, ""
 23 AE GI IL IQ OM SO TL|24 AD CZ ES MD PK RO SA SE SK TN VG|25 LY PT ST|26 IS TR|27 BI DJ FR GR IT MC MR SM
 28 AL AZ BY CY DO GT HU LB NI PL SV|29 BR EG PS QA UA|30 JO KW MU YE|31 MT SC|32 LC|33 RU
 """.strip().replace("\n", "|").split("|")) for country in countries}
+SECRET_PIECE = 128
 LONGEST = 130  # characters of a value before its first digit or @, or after the word it starts in
 
 
@@ -64,7 +65,8 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
         for turn in range(ROUNDS):
             told = blake2b(right.to_bytes(width, "big"), digest_size=min(64, width + 8), key=key,
                            person=f"{kind}{turn}".encode(), salt=size.to_bytes((size.bit_length() + 7) // 8, "big")[:16])
-            left, right = right, left ^ int.from_bytes(told.digest(), "big") & mask
+            bits = told.digest() if width <= 56 else shake_256(told.digest()).digest(width + 8)
+            left, right = right, left ^ int.from_bytes(bits, "big") & mask
         value = left << half | right
         if value < size:
             return value
@@ -110,7 +112,14 @@ def email(value: str, key: bytes) -> str:
 
 
 def secret(value: str, key: bytes) -> str:
-    return permute_characters(value, key, "secret", ("0123456789abcdef",) if value == value.lower() else ("0123456789ABCDEF",))
+    """A long secret is permuted piece by piece, each under a key that depends on the pieces before it."""
+    digits = ("0123456789abcdef",) if value == value.lower() else ("0123456789ABCDEF",)
+    new = []
+    for start in range(0, len(value), SECRET_PIECE):
+        piece = value[start:start + SECRET_PIECE]
+        new.append(permute_characters(piece, key, "secret", digits))
+        key = blake2b(piece.encode(), key=key).digest()
+    return "".join(new)
 
 
 def address(value: str, key: bytes) -> str | None:

@@ -125,6 +125,14 @@ def test_iban_before_capitals():
         assert text == alone + replaced and found == 1 + (rest != replaced)
 
 
+def test_secrets_of_any_length():
+    # Made-up key.
+    for length in (32, 128, 129, 1000):
+        value = ("0f3" * length)[:length]
+        text, found = pseudonyms.replace_personal(f"key {value} end", b"key")
+        assert found == 1 and len(text) == length + 8 and value not in text
+
+
 def test_dates_stay_different():
     days = [f"{m:02}/{d:02}/2024" for m in range(1, 13) for d in range(1, 29)]
     assert len({pseudonyms.day(value, b"key") for value in days}) == len(days)
@@ -182,3 +190,22 @@ def test_pages_without_an_article_element(paragraphs, links):
 @pytest.mark.parametrize("start", ["<body><p>", "<p>", "<span>", ""])
 def test_head_without_an_end(start):
     assert main_text.main_text(f"<html><head><title>T</title>\n<meta charset='utf-8'><style>p {{}}</style>{start}Some text") == "Some text"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post category-social'><p>Any text.</p></article>", "Any text."),
+    ("<article class='post social'><p>Any text.</p><article class='comment'><p>I agree.</p></article></article>", "Any text."),
+    ("<div class='post tag-share'><p>Any text.</p></div>", "Any text."),
+    ("<article><h1><a href='/1'>Headline</a></h1><p>Any text.</p><p><a href='/2'>All of a paragraph</a></p><p>More.</p></article>",
+     "Headline\nAny text.\nAll of a paragraph\nMore."),
+    ("<article><p>Any text.</p><ul><li><a href='/1'>One</a><li><a href='/2'>Two</a></ul></article>", "Any text."),
+    ("<article><p>Any text.<p class='advert'>Buy<br>this!<p>More.</p></article>", "Any text.\nMore."),
+    ("<article><p>Any text.</p><p class='advert'>Buy!</p>More.</article>", "Any text.\nMore.")])
+def test_parts_of_an_article(page, text):
+    assert main_text.main_text(f"<html><body><nav><a href='/'>Home</a></nav>{page}<footer>Us</footer></body></html>") == text
+
+
+def test_pages_that_are_missing_or_repeated(spark):
+    pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, "<p>a")], "page_id long, html string")
+    assert [r.text for r in main_text.extract_pages(pages).collect()] == ["a"] * 3
+    assert main_text.extract_pages(pages.limit(0)).isEmpty()
