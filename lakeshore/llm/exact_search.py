@@ -18,7 +18,7 @@ from lakeshore.llm.vector_blocks import search_blocks, usable
 from lakeshore.workspace import read_source
 
 SCALE = 1024
-LEVELS = (4, 16)
+LEVELS = (4, 16, 32)
 NEAREST = 10
 LONG_LIMITS = (-(2 ** 63), 2 ** 63 - 1)
 

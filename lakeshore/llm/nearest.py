@@ -5,9 +5,9 @@ vector falls into name its bucket.  A query visits its own bucket and those
 around it, in the order of how likely they hold a neighbour: moving a
 projection into the next cell costs the squared distance to that cell's edge.
 What all tables' buckets hold is then ranked by exact distance.  Buckets miss
-rows the more often the farther these are, so that a query whose neighbours
-aren't within their reach, as in a small table or far from all others, is
-compared with every row.
+rows the more often the farther these are, so that a query that finds too few
+neighbours within their reach in the whole table, as in a small table or far
+from all others, is compared with every row afterwards.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.common import bounded_sample
 from lakeshore.llm.vector_blocks import search_blocks, usable
-from lakeshore.workspace import read_source
+from lakeshore.workspace import cut_lineage, read_source
 
 TABLES = 8
 PROJECTIONS = 7
@@ -62,21 +62,20 @@ class Table:
 def near_rows(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, scale: float,
               tables: int = TABLES, projections: int = PROJECTIONS, probes: int = PROBES, width: float = CELL_WIDTH,
               k: int = NEAREST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each query the ``k`` nearest rows of other ids among those in its probed buckets.
+    """For each query the ``k`` nearest rows of other ids among those in its probed buckets; all rows without ``tables``.
 
-    If fewer than ``k`` of these are within ``REACH``, the nearest of all rows.  ``rows`` are ordered by id, so that equal distances go to the smaller id.
+    ``rows`` are ordered by id, so that equal distances go to the smaller id.
+    The tables' lines are the same in every call, so that parts of a table can be searched one by one.
     """
     rng = np.random.default_rng(20)
     index = [Table(rows, scale * width, projections, rng) for _ in range(tables)]
     asked, found, distances = [], [], []
     for q, query in enumerate(queries):
-        seen = np.logical_or.reduce([table.probe(query, probes) for table in index])
-        others = ids != query_ids[q]
-        near = np.flatnonzero(seen & others)
+        near = ids != query_ids[q]
+        if index:
+            near &= np.logical_or.reduce([table.probe(query, probes) for table in index])
+        near = np.flatnonzero(near)
         far = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
-        if np.count_nonzero(far <= REACH * scale) < k:
-            near = np.flatnonzero(others)
-            far = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
         top = np.argsort(far, kind="stable")[:k]
         asked.append(np.full(len(top), q))
         found.append(near[top])
@@ -85,24 +84,43 @@ def near_rows(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
 
 
 def search_nearest(rows: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """(query_id, rank, vec_id, score): the ten nearest rows found for every query row, by Euclidean distance.
-
-    Every row but the query's own is a candidate.  Vectors that are NULL,
-    empty, zero or hold a NULL or non-finite component take no part, and
-    vectors of another length are never compared.  Cell widths follow the
-    typical distance in a sample of about ``SAMPLE_ROWS`` rows.
+    """(query_id, rank, vec_id, score, probed): the ten nearest rows found for every query row, by Euclidean distance.
+
+    ``probed`` says that the buckets gave them, and not a comparison with all
+    rows, which follows for queries with fewer than ten rows found within
+    ``REACH``.  Every row but the query's own is a candidate.  Vectors that are
+    NULL, empty, zero or hold a NULL or non-finite component take no part, and
+    vectors of another length are never compared.  Rows that repeat an id
+    aren't each other's neighbours, and those without an id ask nothing.  Cell
+    widths follow the typical distance in a sample of about ``SAMPLE_ROWS`` rows.
     """
     vectors = (rows.where(usable(F.col(vector)) & F.exists(vector, lambda x: x != 0))
-               .select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asked")))
+               .select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"),
+                       (is_query & F.col(key).isNotNull()).alias("asked")))
     widths: dict[int, list] = {}
     for (sampled,) in bounded_sample(vectors, "id", SAMPLE_ROWS).orderBy("id").select("vector").collect():
         widths.setdefault(len(sampled), []).append(sampled)
     scales = {n: typical_distance(np.array(v)) for n, v in widths.items()}
 
-    def search(some, ids, queries, query_ids):
-        return near_rows(some, ids, queries, query_ids, scales.get(some.shape[1], 1.0))
-
-    return search_blocks(vectors, F.col("asked"), search, NEAREST, F.asc, "double")
+    def search(tables):
+        def run(some, ids, queries, query_ids):
+            return near_rows(some, ids, queries, query_ids, scales.get(some.shape[1], 1.0), tables)
+        return run
+
+    found = cut_lineage(search_blocks(vectors, F.col("asked"), search(TABLES), NEAREST, F.asc, "double"))
+    reach = F.lit(REACH)
+    for n, scale in scales.items():
+        reach = F.when(F.size("vector") == n, REACH * scale).otherwise(reach)
+    asked = vectors.where("asked").select(F.col("id").alias("query_id"), reach.alias("reach")).distinct()
+    tenth = found.where(F.col("rank") == NEAREST).select("query_id", "score")
+    wanting = cut_lineage(asked.join(tenth, "query_id", "left").where(F.coalesce(F.col("score") > F.col("reach"), F.lit(True)))
+                          .select("query_id").distinct())
+    found = found.withColumn("probed", F.lit(True))
+    if wanting.isEmpty():
+        return found
+    again = vectors.join(wanting.select(F.col("query_id").alias("id"), F.lit(True).alias("wanting")), "id", "left")
+    compared = search_blocks(again, F.coalesce("wanting", F.lit(False)), search(0), NEAREST, F.asc, "double")
+    return found.join(wanting, "query_id", "left_anti").unionByName(compared.withColumn("probed", F.lit(False)))
 
 
 def nearest_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,12 +150,14 @@ def test_products_beyond_double_precision():
     assert found.tolist() == [1] and scores.tolist() == [2 ** 63 - 1]
 
 
-def test_nearest_finds_most_neighbours(vectors):
+def test_nearest_finds_most_neighbours_through_buckets(vectors):
     rows, df = vectors
     expected = best(rows, lambda a, b: float(np.sqrt(((a - b) ** 2).sum())))
-    found = by_query(nearest.search_nearest(df, F.col("vec_id") % 100 == 0))
-    hits = sum(len({i for i, _ in found.get(q, [])} & {i for i, _ in near}) for q, near in expected.items())
-    assert hits >= 0.9 * 10 * len(expected)
+    result = nearest.search_nearest(df, F.col("vec_id") % 100 == 0)
+    found = by_query(result.where("probed").drop("probed"))
+    assert len(found) == len(expected)
+    hits = sum(len({i for i, _ in near} & {i for i, _ in expected[q]}) for q, near in found.items())
+    assert hits >= 0.9 * 10 * len(found)
     assert found[0] == expected[0]  # copies of the query, smallest ids first
 
 
@@ -167,10 +169,20 @@ def test_nearest_in_a_small_table(spark):
         q: [i for i, _ in near] for q, near in best(rows, lambda a, b: float(np.linalg.norm(a - b))).items()}
 
 
-@pytest.mark.parametrize("distance", [1.5, 2, 10])
-def test_nearest_to_a_vector_far_from_the_others(distance):
+def test_nearest_to_vectors_far_from_the_others(spark):
     rows = np.random.default_rng(5).standard_normal((3000, 24))
     scale = nearest.typical_distance(rows)
-    query = np.full((1, 24), distance * scale / 24 ** 0.5)
-    _, found, _ = nearest.near_rows(rows, np.arange(3000), query, np.array([3000]), scale)
-    assert found.tolist() == np.argsort(np.linalg.norm(rows - query, axis=1))[:10].tolist()
+    rows = np.vstack([rows, *(np.full((1, 24), distance * scale / 24 ** 0.5) for distance in (1.5, 2, 10))])
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = by_query(nearest.search_nearest(df, F.col("vec_id") >= 3000))
+    for q in (3000, 3001, 3002):
+        order = np.argsort(np.linalg.norm(rows - rows[q], axis=1), kind="stable")
+        assert [i for i, _ in found[q]] == order[1:11].tolist()
+
+
+def test_searches_of_nothing_and_of_rows_without_an_id(spark):
+    df = spark.createDataFrame([(None, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0, 2.0])], "vec_id long, embedding array<double>")
+    for search in (nearest.search_nearest, exact_search.search_products):
+        assert search(df.limit(0), F.lit(True)).isEmpty()
+        found = search(df, F.col("vec_id") == 2).collect()
+        assert {r.query_id for r in found} == {2} and sorted(r.vec_id or 0 for r in found) == [0, 1, 1]
