@@ -6,6 +6,12 @@ tables of six minhashes from only 120 minhash functions.  Documents meet on a
 partial key of the first collection, and inside such a group a key of the
 second must agree as well.  Pairs that pass are confirmed on their full shingle
 sets.  A pair at the threshold misses all tables less than once in 25,000 times.
+
+A large group is first dealt into parts at random, differently for every key,
+and only members of the same part are compared.  That connects nearly all of a
+group of copies.  The few members that aren't connected with most of their
+group are then compared with all of it, so that work grows with the group and
+no link is lost.
 """
 
 from __future__ import annotations
@@ -65,10 +71,10 @@ def _signatures(texts: list[str]) -> list:
 
 
 def _contents(texts: list[str]) -> list:
-    """Of each text the last byte of every minhash, and 32 bits of every shingle."""
+    """Of each text the last byte of every minhash, and all shingles."""
     sets = [shingles(text) for text in texts]
     return [[minhashes(found).astype(np.uint8).tobytes() for found in sets],
-            [np.unique(found.astype(np.uint32)).tobytes() for found in sets]]
+            [found.tobytes() for found in sets]]
 
 
 def similar(one: np.ndarray, other: np.ndarray) -> bool:
@@ -77,21 +83,21 @@ def similar(one: np.ndarray, other: np.ndarray) -> bool:
     return 100 * both >= SIMILAR_PERCENT * (len(one) + len(other) - both)
 
 
-def links_in_group(sketches: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+def links_in_group(sketches: np.ndarray, sets: list[np.ndarray], part: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pairs of similar members that join all the group's members that similar pairs connect.
 
-    Every member is held against all earlier ones that aren't connected with
-    it yet, the most alike first.
+    Members of equal ``part`` are connected already.  Every member is held
+    against all earlier ones that aren't connected with it yet, the most alike first.
     """
     sizes = np.array([len(s) for s in sets])
-    part = np.arange(len(sets))
     for i in range(1, len(sets)):
-        agree = sketches[:i] == sketches[i]
+        others = np.flatnonzero((part[:i] != part[i]) & (
+            100 * np.minimum(sizes[:i], sizes[i]) >= SIMILAR_PERCENT * np.maximum(sizes[:i], sizes[i])))
+        agree = sketches[others] == sketches[i]
         count = agree.sum(axis=1)
-        fits = 100 * np.minimum(sizes[:i], sizes[i]) >= SIMILAR_PERCENT * np.maximum(sizes[:i], sizes[i])
-        near = np.flatnonzero((count >= LEAST_AGREEING) & fits)
+        near = np.flatnonzero(count >= LEAST_AGREEING)
         near = near[agree[near, KEYS * KEY_HASHES:].reshape(-1, KEYS, KEY_HASHES).all(axis=2).any(axis=1)]
-        for j in near[np.argsort(-count[near], kind="stable")]:
+        for j in others[near[np.argsort(-count[near], kind="stable")]]:
             if part[i] != part[j] and similar(sets[i], sets[j]):
                 yield i, int(j)
                 part[part == part[i]] = part[j]
@@ -111,12 +117,12 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _links_of_runs(rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
     pairs = []
-    ids, sketches, sets = (rows[c].to_numpy() for c in ("id", "sketch", "shingles"))
+    nodes, parts, sketches, sets = (rows[c].to_numpy() for c in ("node", "part", "sketch", "shingles"))
     for start, end in zip(bounds, bounds[1:]):
         if end - start > 1:
             sketch = np.frombuffer(b"".join(sketches[start:end]), np.uint8).reshape(-1, HASHES)
-            full = [np.frombuffer(s, np.uint32) for s in sets[start:end]]
-            pairs += [(ids[start + i], ids[start + j]) for i, j in links_in_group(sketch, full)]
+            full = [np.frombuffer(s, np.uint64) for s in sets[start:end]]
+            pairs += [(nodes[start + i], nodes[start + j]) for i, j in links_in_group(sketch, full, parts[start:end].copy())]
     return pd.DataFrame(pairs, columns=["src", "dst"])
 
 
@@ -137,44 +143,80 @@ def with_keys(docs: DataFrame, key: str, name: str) -> DataFrame:
     return docs.where(F.col(key).isNotNull()).withColumn(name, F.col(key).cast("long")).unionByName(rows.withColumn(name, free))
 
 
+def cells_of_rest(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """(node, part, key, cell): where members meet that may still be linked, after ``joined(node, component)``.
+
+    A group's main part is the component that most of its members are in.
+    Blocks of the other members meet all blocks, and those of the main part
+    meet only blocks of the others.
+    """
+    members = groups.join(joined, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
+    counts = members.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
+    main = (counts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("members"))
+            .where(F.col("members") > F.col("main.n")))
+    in_main = F.col("part") == F.col("main.part")
+    others = F.ceil((F.col("members") - F.col("main.n")) / GROUP_ROWS)
+    blocks = others + F.ceil(F.col("main.n") / GROUP_ROWS)
+    place = F.xxhash64("node", "key")
+    own = F.when(in_main, others + F.pmod(place, blocks - others)).otherwise(F.pmod(place, others))
+    meets = F.sequence(F.lit(0).cast("long"), F.when(in_main, others).otherwise(blocks) - 1)
+    cells = F.transform(meets, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
+    return members.join(main, "key").select("node", "part", "key", F.explode(cells).alias("cell"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_shingles, component_id, kept) for every row of ``docs``.
+    """(key, n_shingles, component_id, kept, text_hash, leads) for every row of ``docs``.
 
     Two documents are linked if they share at least three quarters of their
     distinct five-word shingles; a component is all that links connect, named
     by its smallest key, and only the row of that key is kept.  A NULL or
     blank text has no shingles and is linked with nothing.  Rows that repeat a
-    key belong to the same component and are kept or dropped alike.  A row with a
-    NULL key is a document of its own and counts as having a key that no other
-    row has.
+    key are documents of their own, so that several may be kept; of each
+    component's rows one text ``leads``, which its ``text_hash`` tells from
+    others of that key.  A row with a NULL key counts as having a key that no
+    other row has.
     """
-    docs = with_keys(docs.select(F.col(key).alias("given"), F.col(text).alias("text")), "given", "id")
+    docs = (with_keys(docs.select(F.col(key).alias("given"), F.col(text).alias("text")), "given", "id")
+            .withColumn("text_hash", F.xxhash64("text")))
     signed = cut_lineage(map_texts(docs, "text", _signatures, {"n_shingles": "long", "class": "binary", "keys": "array<long>"}))
-    worded = signed.where("n_shingles > 0")
 
     # equal sets are similar without a comparison, so that one document stands for each class
-    classes = cut_lineage(worded.groupBy("class").agg(F.min("id").alias("id")))
-    bands = worded.join(classes, ["class", "id"], "left_semi").dropDuplicates(["id"]).select("id", F.explode("keys").alias("key"))
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    meeting = cut_lineage(bands.join(shared, "key"))
-
-    # a large group is split into parts, and every two parts meet in a cell of their own
-    parts = F.ceil(F.col("members") / GROUP_ROWS)
-    own = F.pmod(F.xxhash64("id"), parts)
-    cells = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1),
-                        lambda other: F.least(own, other) * parts + F.greatest(own, other))
-    contents = map_texts(docs.select("id", "text").join(meeting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]),
+    classes = cut_lineage(signed.where("n_shingles > 0").groupBy("class")
+                          .agg(F.min(F.struct("id", "text_hash")).alias("lead"), F.first("keys").alias("keys"))
+                          .withColumn("node", F.monotonically_increasing_id()))
+    bands = classes.select("node", F.explode("keys").alias("key"))
+    # keys that the same documents share make one group
+    marks = [F.bit_xor(F.xxhash64(F.lit(i), "node")).alias(f"mark{i}") for i in range(2)]
+    shared = (bands.groupBy("key").agg(F.count(F.lit(1)).alias("members"), *marks).where("members > 1")
+              .groupBy("members", "mark0", "mark1").agg(F.min("key").alias("key")))
+    meeting = cut_lineage(bands.join(shared.select("key", "members"), "key"))
+
+    wanted = classes.join(meeting.select("node").distinct(), "node").select("node", "lead.*")
+    contents = map_texts(docs.join(wanted, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]),
                          "text", _contents, {"sketch": "binary", "shingles": "binary"})
-    links = (meeting.select("id", "key", F.explode(cells).alias("cell")).join(contents, "id")
-             .repartition("key", "cell").sortWithinPartitions("key", "cell")
-             .mapInPandas(_links, "src long, dst long"))
-
-    joined = connected_components(links)
-    named = cut_lineage(classes.join(joined, F.col("id") == F.col("node"), "left")
-                        .select("class", F.coalesce("component", "id").alias("component_id")))
-    component = F.coalesce("component_id", "id")
+    large = meeting.where(F.col("members") > GROUP_ROWS)
+    split = not large.isEmpty()
+    if split:
+        contents = cut_lineage(contents)
+
+    def links(cells: DataFrame) -> DataFrame:
+        return (cells.join(contents, "node").repartition("key", "cell").sortWithinPartitions("key", "cell")
+                .mapInPandas(_links, "src long, dst long"))
+
+    cell = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("members") / GROUP_ROWS))
+    found = links(meeting.select("node", F.col("node").alias("part"), "key", cell.alias("cell")))
+    if split:
+        found = cut_lineage(found)
+        found = found.unionByName(links(cells_of_rest(large, connected_components(found))))
+
+    joined = connected_components(found).join(classes.select("node", "class", "lead"), "node")
+    leads = joined.groupBy("component").agg(F.min("lead").alias("first"))
+    named = cut_lineage(classes.select("class", "lead").join(joined.join(leads, "component").select("class", "first"), "class", "left")
+                        .select("class", F.coalesce("first", "lead").alias("first")))
+    component = F.coalesce("first.id", "id")
     return (signed.join(named, (F.col("n_shingles") > 0) & (signed["class"] == named["class"]), "left")
-            .select(F.col("given").alias(key), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")))
+            .select(F.col("given").alias(key), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"),
+                    "text_hash", F.coalesce(F.col("first") == F.struct("id", "text_hash"), F.lit(True)).alias("leads")))
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

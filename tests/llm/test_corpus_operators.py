@@ -44,6 +44,29 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_rows_that_repeat_a_key(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    docs = spark.createDataFrame([(5, one), (5, other), (7, other), (5, one.upper()), (3, one + " z"), (9, third), (9, third), (8, ""), (8, "")],
+                                 "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [
+        (3, 3, True), (5, 3, False), (5, 3, False), (5, 5, True), (7, 5, False), (8, 8, True), (8, 8, True), (9, 9, True), (9, 9, True)]
+    assert sorted(r.text for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == sorted([one + " z", other, third, ""])
+
+
+def test_large_groups_are_copied_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 10)
+    groups = spark.range(1000).select(F.lit(1).alias("key"), F.col("id").alias("node"))
+    joined = spark.range(1, 996).select(F.col("id").alias("node"), F.lit(1).alias("component"))  # five are in no component
+    cells = near_duplicates.cells_of_rest(groups, joined).collect()
+    assert len(cells) <= 995 + 5 * 101
+    place = {}
+    for r in cells:
+        place.setdefault(r.node, set()).add(r.cell)
+    assert all(place[a] & place[b] for a in (0, 996, 997, 998, 999) for b in range(1000))
+    assert near_duplicates.cells_of_rest(groups, spark.range(1000).select(F.col("id").alias("node"), F.lit(0).alias("component"))).isEmpty()
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
