@@ -26,9 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, and one of rows that are repeated."""
-    keyed = with_keys(docs, "doc_id", "_key")
-    kept = near_duplicates(keyed, "_key").where("kept").select("_key")
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(docs.columns)
+    keyed = with_keys(docs, "doc_id", "_key").withColumn("_hash", F.xxhash64("text"))
+    kept = near_duplicates(keyed, "_key").where("leads").select("_key", F.col("text_hash").alias("_hash"))
+    return keyed.join(kept, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", "_hash"]).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
