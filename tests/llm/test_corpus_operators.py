@@ -83,6 +83,13 @@ def test_documents_without_a_key(spark, first):
     assert sorted(r.text or "-" for r in kept) == sorted([one, other, third, "-", "-"])
 
 
+def test_pipeline_over_whole_documents(spark, tiny):
+    encoded = corpus_pipeline.run(spark, tiny)
+    known = spark.read.parquet(f"{tiny}/documents.parquet")
+    assert 0 < encoded.select("doc_id").distinct().count() <= known.count()
+    assert encoded.join(known, "doc_id", "left_anti").isEmpty() and encoded.where("not restored").isEmpty()
+
+
 def targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(order)}
