@@ -114,6 +114,16 @@ def _day_counts(raw_day: DataFrame, keys: Sequence[str], required: Sequence[str]
     return {r["ingestion_date"]: (r["landed"], r["keys"]) for r in rows}
 
 
+def record_orders(lake: Lakehouse, raw: DataFrame, days: Sequence[dt.date], clock: Column | None = None) -> DataFrame:
+    """Store each landing day's latest record per order, from the ``raw`` rows of ``days``, as the history of these days."""
+    per_day = cut_lineage(
+        O.latest_cleaned_orders(O.clean_orders_keeping_landing(raw, clock), keys=("order_id", "ingestion_date"))
+        .withColumn("_operation", F.lit("UPSERT"))
+    )
+    T.replace_partitions(per_day, lake.orders_history, values=days)
+    return per_day
+
+
 def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column | None = None,
                   before: Callable[[list], None] | None = None) -> dict:
     """Load landing days (all when ``days`` is None) into the refined orders table.
@@ -128,11 +138,7 @@ def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column
     chosen = [d for d in chosen if d in counts]
     if not chosen:
         return {"upserted": 0, "days": []}
-    per_day = cut_lineage(
-        O.latest_cleaned_orders(O.clean_orders_keeping_landing(raw, clock), keys=("order_id", "ingestion_date"))
-        .withColumn("_operation", F.lit("UPSERT"))
-    )
-    T.replace_partitions(per_day, lake.orders_history, values=chosen)
+    per_day = record_orders(lake, raw, chosen, clock)
     current = O.latest_cleaned_orders(per_day).drop("ingestion_date", "_operation")
     stats = upsert_into(lake.refined_orders, current, O.ORDER_KEY, sequence=ORDER_SEQUENCE, before=before)
     log_loads(spark, lake, lake.refined_orders, [

@@ -1,17 +1,19 @@
-"""How patients fare over time: spells of equal risk, and symptoms after therapy began."""
+"""How patients fare over time: spells of equal risk, symptoms after therapy began, and relapses after remission."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.calendar import as_date, utc_date
+from lakeshore.functions.calendar import as_date, days_between, plus_days, utc_date
 from lakeshore.plans import care as C
 from lakeshore.plans.cohorts import risk_band
 from lakeshore.workspace import read_source
 
 MAX_PHQ9 = 27.0
 BANDS = ("low", "medium", "high")
+ILL_FROM, WELL_BELOW = 10, 5  # PHQ-9 scores
+RECENT_THERAPY_DAYS = 90
 
 
 def patient_risk_history(snapshot: DataFrame, end=C.SNAPSHOT_END) -> DataFrame:
@@ -52,6 +54,51 @@ def therapy_outcomes(sessions: DataFrame, snapshot: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("patients"), F.avg(score).alias("mean_phq9"), F.avg(score - F.col("_baseline")).alias("mean_change")))
 
 
+def remissions(scores: DataFrame) -> DataFrame:
+    """(patient_id, remitted, relapsed, last_seen) for every patient whose symptoms remitted after an illness.
+
+    ``scores(patient_id, at, phq9_score)`` are valid, and ``at`` puts a
+    patient's scores in order and begins with their time.  Each step is an
+    aggregation that starts before rows are moved, so that a patient with very
+    many scores needs no sorting.
+    """
+    ill, well = F.col("phq9_score") >= ILL_FROM, F.col("phq9_score") < WELL_BELOW
+    fell_ill = scores.where(ill).groupBy("patient_id").agg(F.min("at").alias("ill_at"))
+    remitted = (scores.where(well).join(fell_ill, "patient_id").where(F.col("at") > F.col("ill_at"))
+                .groupBy("patient_id").agg(F.min("at").alias("well_at")))
+    return (scores.join(remitted, "patient_id").where(F.col("at") >= F.col("well_at")).groupBy("patient_id").agg(
+        F.min("at.event_ts").alias("remitted"), F.min(F.when(ill, F.col("at.event_ts"))).alias("relapsed"),
+        F.max("at.event_ts").alias("last_seen")))
+
+
+def relapse_after_remission(screenings: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per week since remission, the share of patients still free of relapse, with and without recent therapy.
+
+    ``screenings`` are clean and ``sessions`` refined.  Patients are followed
+    to their relapse or their last score, and those seen for fewer weeks no
+    longer count among the ones at risk (a Kaplan-Meier estimate).
+    """
+    scores = screenings.where(C.valid_phq9(F.col("phq9_score"))).select(
+        "patient_id", F.struct("event_ts", "event_id").alias("at"), "phq9_score")
+    found = remissions(scores)
+    recent = (sessions.join(found, "patient_id")
+              .where((F.col("session_ts") >= plus_days(F.col("remitted"), -RECENT_THERAPY_DAYS)) & (F.col("session_ts") < F.col("remitted")))
+              .select("patient_id", F.lit(True).alias("had_therapy")).distinct())
+    weeks = F.floor(days_between(F.coalesce("relapsed", "last_seen"), F.col("remitted")) / 7).cast("int")
+    left = (found.join(recent, "patient_id", "left")
+            .groupBy(F.coalesce("had_therapy", F.lit(False)).alias("had_therapy"), weeks.alias("weeks_since_remission"))
+            .agg(F.count(F.lit(1)).alias("left"), F.count("relapsed").alias("relapses")))
+    every = left.groupBy("had_therapy").agg(F.max("weeks_since_remission").alias("last")).select(
+        "had_therapy", F.explode(F.sequence(F.lit(0), "last")).alias("weeks_since_remission"))
+    # a group has one row per week
+    by_week = Window.partitionBy("had_therapy").orderBy("weeks_since_remission")
+    at_risk = F.sum("left").over(by_week.rowsBetween(0, Window.unboundedFollowing))
+    return (every.join(left, ["had_therapy", "weeks_since_remission"], "left").fillna(0, ["left", "relapses"])
+            .withColumn("at_risk", at_risk)
+            .select("had_therapy", "weeks_since_remission", "at_risk", "relapses",
+                    F.product(1 - F.col("relapses") / F.col("at_risk")).over(by_week).alias("relapse_free")))
+
+
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily_snapshot(C.clean_screenings(read_source(spark, data_dir, "screening_events")))
 
@@ -64,3 +111,9 @@ def patient_risk_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def therapy_outcomes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symptoms by week of therapy and modality."""
     return therapy_outcomes(C.refine_sessions(read_source(spark, data_dir, "therapy_sessions")), _snapshot(spark, data_dir))
+
+
+def relapse_after_remission_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long patients stay well, by whether they had therapy before."""
+    return relapse_after_remission(C.clean_screenings(read_source(spark, data_dir, "screening_events")),
+                                   C.refine_sessions(read_source(spark, data_dir, "therapy_sessions")))

@@ -6,6 +6,8 @@ checked against a union-find over the same identifiers instead.
 
 from __future__ import annotations
 
+from lakeshore.plans.care_sql import PATIENT_JOURNEY_SQL
+
 MASKED_VIEW_SQL = """
 SELECT record_id, patient_id, source_system,
        CASE WHEN length(trim(full_name)) > 0 THEN upper(substr(trim(full_name), 1, 1)) END AS name_initial,
@@ -72,3 +74,14 @@ SELECT i.area_code, i.region, i.vulnerability_index,
        (SELECT count(*) FROM ({PATIENT_ATTRIBUTES_SQL}) p WHERE p.area_code = i.area_code) AS patients
 FROM ({AREA_INDEX_SQL}) i
 """
+
+
+def deidentified_timeline_sql(secret: str = "demo-secret") -> str:
+    """Patient journeys without helpline contacts, under tokens."""
+    return f"""
+SELECT sha256('{secret}:' || j.patient_id) AS patient_token,
+       CAST(row_number() OVER (PARTITION BY j.patient_id ORDER BY j.seq) AS INTEGER) AS seq,
+       j.event_ts, j.kind, j.detail, a.birth_year, a.gender, a.region
+FROM ({PATIENT_JOURNEY_SQL}) j LEFT JOIN ({PATIENT_ATTRIBUTES_SQL}) a ON a.patient_id = j.patient_id
+WHERE j.kind <> 'contact'
+"""
