@@ -94,7 +94,7 @@ class Lakehouse:
         return (self.daily_mart, self.product_mart)
 
 
-def _prefix(root: str) -> str:
+def database_prefix(root: str) -> str:
     tail = re.sub(r"[^A-Za-z0-9]+", "_", root.rstrip("/").split("/")[-1]).strip("_").lower()
     return f"ls_{tail or 'lake'}"
 
@@ -102,7 +102,7 @@ def _prefix(root: str) -> str:
 def layout(root: str, prefix: str | None = None) -> Lakehouse:
     """Table definitions for a lakehouse under ``root`` (nothing is created)."""
     root = root.rstrip("/")
-    p = prefix or _prefix(root)
+    p = prefix or database_prefix(root)
     raw, ref, mart = f"{p}_raw", f"{p}_refined", f"{p}_marts"
 
     def t(db, name, cols, part=None, required=(), loads=False):
