@@ -47,9 +47,18 @@ def at_most(name: str, metric: Column, threshold: float) -> Check:
     return Check(name, metric, threshold, False)
 
 
-def metric_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate every check's metric in one aggregate over ``df``; one row per check."""
-    metrics = df.agg(*[c.metric.cast("double").alias(f"m{i}") for i, c in enumerate(checks)])
+def metric_checks(df: DataFrame, checks: Sequence[Check], groups: DataFrame | None = None) -> DataFrame:
+    """Evaluate every check's metric in one aggregate over ``df``; one row per check.
+
+    With ``groups``, whose columns ``df`` has too, one row per group and check;
+    the metrics of a group without rows are 0.
+    """
+    by = groups.columns if groups else []
+    metrics = df.groupBy(*by).agg(*[c.metric.cast("double").alias(f"m{i}") for i, c in enumerate(checks)])
+    if groups:
+        found = metrics.withColumn("_found", F.lit(True))
+        metrics = groups.join(found, by, "left").select(
+            *by, *[F.when(F.col("_found"), F.col(f"m{i}")).otherwise(0.0).alias(f"m{i}") for i in range(len(checks))])
     rows = []
     for i, c in enumerate(checks):
         m = F.col(f"m{i}")
@@ -57,16 +66,16 @@ def metric_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         rows.append(F.struct(F.lit(c.name).alias("check_name"), m.alias("metric"),
                              F.lit(float(c.threshold)).alias("threshold"),
                              F.coalesce(passed, F.lit(False)).alias("passed")))
-    return metrics.select(F.inline(F.array(*rows)))
+    return metrics.select(*by, F.inline(F.array(*rows)))
 
 
-def report(parts: Sequence[DataFrame]) -> DataFrame:
-    """All check rows, then ``overall``: metric = failed checks, passed when none failed."""
+def report(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """All check rows, then ``overall``, for each value of ``by``: metric = failed checks, passed when none failed."""
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
     rows = cut_lineage(rows)  # a row per check, so that none is evaluated twice
-    overall = rows.agg(
+    overall = rows.groupBy(*by).agg(
         F.lit("overall").alias("check_name"),
         F.count_if(~F.col("passed")).cast("double").alias("metric"),
         F.lit(0.0).alias("threshold"),

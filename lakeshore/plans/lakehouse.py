@@ -7,8 +7,8 @@ session.
 
 Besides the seven data tables there are two history tables (one record per
 key and load day, for as-of reads and retention), a load log (one row per
-write: table, version, operation, rows) and a list of order days whose marts
-streams have to rebuild.
+write: table, version, operation, rows), a list of order days whose marts
+streams have to rebuild, and the validation report of every nightly run.
 """
 
 from __future__ import annotations
@@ -72,6 +72,10 @@ LOAD_LOG = (
     ("files_before", "bigint"), ("files_after", "bigint"),
 )
 CHANGED_DAYS = (("report_date", "date"), ("cause", "string"))
+NIGHT_REPORTS = (
+    ("night", "date"), ("check_name", "string"), ("metric", "double"), ("threshold", "double"), ("passed", "boolean"),
+    ("checked_at", "timestamp"),
+)
 
 
 @dataclass(frozen=True)
@@ -88,6 +92,7 @@ class Lakehouse:
     product_mart: T.Table
     load_log: T.Table
     changed_days: T.Table
+    night_reports: T.Table
 
     @property
     def daily_tables(self) -> tuple[T.Table, ...]:
@@ -124,6 +129,7 @@ def layout(root: str, prefix: str | None = None) -> Lakehouse:
         product_mart=t(mart, "product_daily", PRODUCT_MART, "report_date", ("report_date",)),
         load_log=t(ref, "load_log", LOAD_LOG, None),
         changed_days=t(ref, "changed_days", CHANGED_DAYS, None),
+        night_reports=t(ref, "night_reports", NIGHT_REPORTS, None),
     )
 
 
@@ -132,7 +138,7 @@ def create_layers(spark: SparkSession, root: str, prefix: str | None = None) ->
     lake = layout(root, prefix)
     for table in (lake.raw_orders, lake.raw_customers, lake.refined_orders, lake.refined_customers,
                   lake.orders_history, lake.customers_history, lake.daily_mart, lake.ltv_mart,
-                  lake.product_mart, lake.load_log, lake.changed_days):
+                  lake.product_mart, lake.load_log, lake.changed_days, lake.night_reports):
         db = table.name.split(".")[0].strip("`")
         T.create_database(spark, db)
         T.create_table(spark, table)

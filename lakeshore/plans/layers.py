@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.calendar import as_date, as_utc_datetime, utc_date, utc_ts
@@ -213,6 +213,30 @@ def describe_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- validation
 
 
+def raw_order_checks() -> list[K.Check]:
+    """Checks of the orders landed on a day."""
+    return [K.at_least("raw_orders_rows", F.count(F.lit(1)), 1),
+            K.at_most("raw_null_order_id_rate", F.coalesce(F.avg(F.col("order_id").isNull().cast("double")), F.lit(0.0)), 0.05)]
+
+
+def refined_order_checks() -> list[K.Check]:
+    """Checks of the refined orders of a day."""
+    rows = F.count(F.lit(1))
+    return [K.at_least("refined_orders_rows", rows, 1),
+            K.at_most("refined_null_order_id", F.count_if(F.col("order_id").isNull()), 0),
+            K.at_least("refined_pass_rate", F.coalesce(F.avg(F.col("dq_passed").cast("double")), F.lit(0.0)), 0.90),
+            K.at_most("refined_duplicate_rate", F.coalesce(F.try_divide(rows - F.count_distinct("order_id"), rows), F.lit(0.0)), 0.01)]
+
+
+def delivered_revenue() -> Column:
+    return F.coalesce(F.sum(F.when(F.col("order_status") == "DELIVERED", F.col("total_amount"))), F.lit(0))
+
+
+def revenue_gap_check() -> K.Check:
+    """How far a day's revenue in the ``mart`` is from that of the ``refined`` orders, one row holding both."""
+    return K.at_most("revenue_gap", F.first(F.abs(F.col("mart") - F.col("refined")) / F.greatest(F.col("refined"), F.lit(1))), 0.0001)
+
+
 def layer_checks(spark: SparkSession, lake: Lakehouse, day) -> DataFrame:
     """Every layer check for landing/order day ``day``; never stops at a failure."""
     day = as_date(day)
@@ -222,20 +246,10 @@ def layer_checks(spark: SparkSession, lake: Lakehouse, day) -> DataFrame:
     product = T.read(spark, lake.product_mart).where(F.col("report_date") == F.lit(day))
     log = T.read(spark, lake.load_log)
     rows = F.count(F.lit(1))
-    delivered = F.col("order_status") == "DELIVERED"
     parts = [
-        K.metric_checks(raw_day, [
-            K.at_least("raw_orders_rows", rows, 1),
-            K.at_most("raw_null_order_id_rate", F.coalesce(F.avg(F.col("order_id").isNull().cast("double")), F.lit(0.0)), 0.05),
-        ]),
+        K.metric_checks(raw_day, raw_order_checks()),
         K.metric_checks(T.read(spark, lake.raw_customers), [K.at_least("raw_customers_rows", rows, 1)]),
-        K.metric_checks(refined_day, [
-            K.at_least("refined_orders_rows", rows, 1),
-            K.at_most("refined_null_order_id", F.count_if(F.col("order_id").isNull()), 0),
-            K.at_least("refined_pass_rate", F.coalesce(F.avg(F.col("dq_passed").cast("double")), F.lit(0.0)), 0.90),
-            K.at_most("refined_duplicate_rate", F.coalesce(F.try_divide(
-                F.count(F.lit(1)) - F.count_distinct("order_id"), F.count(F.lit(1))), F.lit(0.0)), 0.01),
-        ]),
+        K.metric_checks(refined_day, refined_order_checks()),
         K.metric_checks(J.refined_customers(spark, lake), [K.at_least("refined_customers_rows", rows, 1)]),
         K.metric_checks(daily, [K.at_least("daily_mart_rows", rows, 1)]),
         K.metric_checks(T.read(spark, lake.ltv_mart), [K.at_least("ltv_rows", rows, 1)]),
@@ -247,11 +261,9 @@ def layer_checks(spark: SparkSession, lake: Lakehouse, day) -> DataFrame:
         ]),
     ]
     mart_rev = daily.agg(F.coalesce(F.sum("total_revenue"), F.lit(0)).alias("mart"))
-    refined_rev = refined_day.agg(F.coalesce(F.sum(F.when(delivered, F.col("total_amount"))), F.lit(0)).alias("refined"))
+    refined_rev = refined_day.agg(delivered_revenue().alias("refined"))
     gap = mart_rev.join(refined_rev, how="cross")  # two one-row aggregates
-    parts.append(K.metric_checks(gap, [K.at_most(
-        "revenue_gap",
-        F.first(F.abs(F.col("mart") - F.col("refined")) / F.greatest(F.col("refined"), F.lit(1))), 0.0001)]))
+    parts.append(K.metric_checks(gap, [revenue_gap_check()]))
     return K.report(parts)
 
 

@@ -116,7 +116,8 @@ def customer_daily(orders: DataFrame, customers: DataFrame, days=None) -> DataFr
     """Daily customer mart: one row per (order day, customer) among ``orders``.
 
     ``days``: one date, a list of dates, or None for every non-NULL order day.
-    ``customers`` is the current customer table (one row per customer_id).
+    ``customers`` is the current customer table (one row per customer_id), or
+    has an order_date too and holds each day's own names and countries.
     """
     o = _day_filter(orders, "order_date", days)
     delivered = F.col("order_status") == "DELIVERED"
@@ -141,9 +142,10 @@ def customer_daily(orders: DataFrame, customers: DataFrame, days=None) -> DataFr
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("product_id").isNull().alias("null_product"),
                        F.col("product_id").alias("product_id"))).alias("top"),
     )
-    profile = customers.select("customer_id", "full_name", "country")
+    keys = [c for c in ("order_date", "customer_id") if c in customers.columns]
+    profile = customers.select(*keys, "full_name", "country")
     return (
-        per_customer.join(profile, "customer_id", "left")
+        per_customer.join(profile, keys, "left")
         .select(
             F.col("order_date").alias("report_date"),
             "customer_id", "full_name", "country",
