@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.llm import toxicity
 
@@ -39,6 +40,17 @@ def test_held_out_documents_are_told_apart(spark, documents):
     assert {r.predicted for r in scored if r.doc_id in (1000, 1001, 1002)} == {0}
 
 
+def test_every_labelled_document_teaches(spark, documents, monkeypatch):
+    """Training that begins with hardly any documents learns from all the others, in several tasks."""
+    monkeypatch.setattr(toxicity, "DOCS_PER_LABEL", 2)
+    docs = spark.createDataFrame(documents, "doc_id long, text string, toxic int, lang string")
+    many = docs.where("doc_id < 450").crossJoin(spark.range(25)).withColumn("doc_id", F.col("doc_id") * 25 + F.col("id")).drop("id")
+    profiles = {"xx": [ord("a")]}
+    model = toxicity.learn_toxicity(many, many.select("doc_id", "toxic"), profiles)
+    new = toxicity.score_toxicity(docs.where("doc_id >= 450"), *model, profiles).collect()
+    assert sum(r.predicted == r.toxic for r in new) >= 0.97 * len(new)
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"), {})
