@@ -118,10 +118,17 @@ def _bucket_ids(df: DataFrame, column: str, bits: int, sample_rows: int = 20000)
     bounds = sorted({values[(i * len(values)) // n] for i in range(1, n)}) if values else []
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    # Number of bounds below the value; NULL sorts first.
-    return F.when(F.col(column).isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(arr, lambda b: b < F.col(column))))
+    # Number of bounds below the value, which is looked for among every ``step``-th bound and then among those after it.
+    step = math.isqrt(len(bounds))
+    value, groups = F.col(column), [bounds[i:i + step] for i in range(0, len(bounds), step)]
+
+    def below(some: Column) -> Column:
+        return F.size(F.filter(some, lambda b: b < value))
+
+    first = below(F.array(*[F.lit(group[0]) for group in groups]))
+    group = F.element_at(F.array(*[F.array(*map(F.lit, group)) for group in groups]), F.greatest(first, F.lit(1)))
+    # NULL sorts first.
+    return F.when(value.isNull(), F.lit(0)).otherwise(F.greatest(first - 1, F.lit(0)) * step + below(group))
 
 
 def z_value(ids: Sequence[Column], bits: int) -> Column:
@@ -165,10 +172,13 @@ def cluster(spark: SparkSession, table: T.Table, columns: Sequence[str], partiti
         steps = [i / known for i in range(1, known)]
         cuts = placed.groupBy(F.col(p).alias("_of")).agg(F.percentile_approx("_z", steps, max(10000, 10 * known)).alias("_cuts"))
         starts = dict(zip(plan, accumulate(plan.values(), initial=0)))  # number of each partition's first file
-        files, first = (F.coalesce(*[F.when(F.col(p).eqNullSafe(F.lit(value)), n) for value, n in of.items()]) for of in (plan, starts))
+        files, first = (F.coalesce(*[F.when(F.col("_of").eqNullSafe(F.lit(value)), n) for value, n in of.items()]) for of in (plan, starts))
+        # of a partition's quantiles, those at which its next file starts
+        edges = F.transform(F.sequence(F.lit(1), files - 1), lambda i: F.element_at("_cuts", F.ceil(i * known / files).cast("int")))
+        cuts = cuts.select("_of", edges.alias("_cuts"), first.alias("_first"))
         below = F.size(F.filter("_cuts", lambda cut: cut < F.col("_z")))
-        out = (placed.join(cuts, F.col(p).eqNullSafe(F.col("_of"))).withColumn("_file", (first + F.floor(below * files / known)).cast("int"))
-               .repartitionById(total, "_file").sortWithinPartitions(p, "_z").drop("_z", "_of", "_cuts", "_file"))
+        out = (placed.join(cuts, F.col(p).eqNullSafe(F.col("_of"))).withColumn("_file", F.col("_first") + below)
+               .repartitionById(total, "_file").sortWithinPartitions(p, "_z").drop("_z", "_of", "_cuts", "_first", "_file"))
         T.replace_partitions(out, table, values=list(plan.keys()), balance=False)
     else:
         out = base.withColumn("_z", z).repartitionByRange(total, F.col("_z")).sortWithinPartitions("_z").drop("_z")
