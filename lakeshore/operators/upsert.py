@@ -10,7 +10,8 @@ the affected partitions are rewritten: those of the source rows and those that
 currently hold a matched key (found by a semi-join that reads only the key and
 the partition column).  Partitions emptied because a key moved elsewhere are
 cleared.  An unpartitioned table is rewritten from a checkpoint of the merged
-rows, since Spark cannot overwrite a table while reading it.
+rows, since Spark cannot overwrite a table while reading it.  A table without
+rows takes the source rows as they are.
 """
 
 from __future__ import annotations
@@ -77,7 +78,10 @@ def upsert_into(table: T.Table, source: DataFrame, keys: Sequence[str],
     obs = Observation(f"upsert_{uuid.uuid4().hex}")
     source = source.observe(obs, F.count(F.lit(1)).alias("upserted"))
     target = T.read(spark, table)
-    if table.partition_by:
+    if before is None and set(source.columns) <= set(target.columns) and target.isEmpty():
+        stats = (T.replace_partitions(source, table) if table.partition_by
+                 else {"rows": T.overwrite(source, table), "partitions": []}) | {"cleared": []}
+    elif table.partition_by:
         p = table.partition_by
         staged = cut_lineage(source)
         moved_from = target.select(*keys, p).join(staged.select(*keys), list(keys), "left_semi").select(p)

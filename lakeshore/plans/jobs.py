@@ -38,6 +38,7 @@ CUSTOMER_SEQUENCE = (CU.LANDED_AT, *CU.CUSTOMER_TIE_COLUMNS)
 DAILY_CLUSTER_COLUMNS = ("customer_id", "top_product_id")
 PRODUCT_CLUSTER_COLUMNS = ("product_id",)
 RETENTION_DAYS = 7
+ROWS_PER_FILE = 1_000_000  # of a landing day's history, about
 
 
 def _now(clock: Column | None) -> Column:
@@ -103,25 +104,30 @@ def _load_days(spark: SparkSession, raw_table: T.Table, days) -> list:
     return sorted({as_date(d) for d in ([days] if isinstance(days, (str, dt.date)) else days)})
 
 
-def _day_counts(raw_day: DataFrame, keys: Sequence[str], required: Sequence[str]) -> dict:
-    ok = F.lit(True)
-    for c in required:
-        ok = ok & F.col(c).isNotNull()
-    rows = raw_day.groupBy("ingestion_date").agg(
-        F.count(F.lit(1)).alias("landed"),
-        F.count_distinct(F.when(ok, F.struct(*keys))).alias("keys"),
-    ).collect()
-    return {r["ingestion_date"]: (r["landed"], r["keys"]) for r in rows}
+def _rows_of_days(records: DataFrame) -> dict[dt.date, int]:
+    return {row["ingestion_date"]: row["count"] for row in records.groupBy("ingestion_date").count().collect()}
 
 
-def record_orders(lake: Lakehouse, raw: DataFrame, days: Sequence[dt.date], clock: Column | None = None) -> DataFrame:
+def _record_days(records: DataFrame, latest: Callable[..., DataFrame], key: str, table: T.Table, days: Sequence[dt.date],
+                 landed: dict[dt.date, int]) -> DataFrame:
+    """Store the ``latest`` of each landing day's cleaned ``records`` per key as the history of ``days``; gives what is stored.
+
+    Rows are shuffled once, by day and by a part of the keys where a day has
+    ``landed`` many rows, and a task writes what it has compared.
+    """
+    many = [F.lit(value) for day, rows in landed.items() if day and rows > ROWS_PER_FILE for value in (day, -(-rows // ROWS_PER_FILE))]
+    files = F.coalesce(F.element_at(F.create_map(*many), F.col("ingestion_date")), F.lit(1)) if many else F.lit(1)
+    placed = records.withColumn("_part", F.pmod(F.xxhash64(key), files)).repartition("ingestion_date", "_part")
+    per_day = latest(placed, keys=("ingestion_date", "_part", key)).withColumn("_operation", F.lit("UPSERT"))
+    T.replace_partitions(per_day, table, values=days, balance=False)
+    return T.read(records.sparkSession, table).where(T.in_values(F.col("ingestion_date"), days))
+
+
+def record_orders(lake: Lakehouse, raw: DataFrame, days: Sequence[dt.date], clock: Column | None = None,
+                  landed: dict[dt.date, int] | None = None) -> DataFrame:
     """Store each landing day's latest record per order, from the ``raw`` rows of ``days``, as the history of these days."""
-    per_day = cut_lineage(
-        O.latest_cleaned_orders(O.clean_orders_keeping_landing(raw, clock), keys=("order_id", "ingestion_date"))
-        .withColumn("_operation", F.lit("UPSERT"))
-    )
-    T.replace_partitions(per_day, lake.orders_history, values=days)
-    return per_day
+    return _record_days(O.clean_orders_keeping_landing(raw, clock), O.latest_cleaned_orders, "order_id", lake.orders_history, days,
+                        _rows_of_days(raw) if landed is None else landed)
 
 
 def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column | None = None,
@@ -134,15 +140,16 @@ def refine_orders(spark: SparkSession, lake: Lakehouse, days=None, clock: Column
     if not chosen:
         return {"upserted": 0, "days": []}
     raw = T.read(spark, lake.raw_orders).where(F.col("ingestion_date").isin(chosen))
-    counts = _day_counts(raw, ("order_id",), ("order_id", "customer_id"))
-    chosen = [d for d in chosen if d in counts]
+    landed = _rows_of_days(raw)
+    chosen = [d for d in chosen if d in landed]
     if not chosen:
         return {"upserted": 0, "days": []}
-    per_day = record_orders(lake, raw, chosen, clock)
+    per_day = record_orders(lake, raw, chosen, clock, landed)
     current = O.latest_cleaned_orders(per_day).drop("ingestion_date", "_operation")
     stats = upsert_into(lake.refined_orders, current, O.ORDER_KEY, sequence=ORDER_SEQUENCE, before=before)
+    written = _rows_of_days(per_day)
     log_loads(spark, lake, lake.refined_orders, [
-        {"operation": "UPSERT", "load_date": d, "rows_landed": counts[d][0], "rows_written": counts[d][1]}
+        {"operation": "UPSERT", "load_date": d, "rows_landed": landed[d], "rows_written": written.get(d, 0)}
         for d in chosen])
     stats["days"] = chosen
     return stats
@@ -154,20 +161,17 @@ def refine_customers(spark: SparkSession, lake: Lakehouse, days=None, clock: Col
     if not chosen:
         return {"upserted": 0, "days": []}
     raw = T.read(spark, lake.raw_customers).where(F.col("ingestion_date").isin(chosen))
-    counts = _day_counts(raw, ("customer_id",), ("customer_id",))
-    chosen = [d for d in chosen if d in counts]
+    landed = _rows_of_days(raw)
+    chosen = [d for d in chosen if d in landed]
     if not chosen:
         return {"upserted": 0, "days": []}
-    per_day = cut_lineage(
-        CU.latest_cleaned_customers(CU.clean_customers_keeping_landing(raw, clock),
-                                    keys=("customer_id", "ingestion_date"))
-        .withColumn("_operation", F.lit("UPSERT"))
-    )
-    T.replace_partitions(per_day, lake.customers_history, values=chosen)
+    per_day = _record_days(CU.clean_customers_keeping_landing(raw, clock), CU.latest_cleaned_customers, "customer_id",
+                           lake.customers_history, chosen, landed)
     current = CU.latest_cleaned_customers(per_day).drop("ingestion_date", "_operation")
     stats = upsert_into(lake.refined_customers, current, CU.CUSTOMER_KEY, sequence=CUSTOMER_SEQUENCE)
+    written = _rows_of_days(per_day)
     log_loads(spark, lake, lake.refined_customers, [
-        {"operation": "UPSERT", "load_date": d, "rows_landed": counts[d][0], "rows_written": counts[d][1]}
+        {"operation": "UPSERT", "load_date": d, "rows_landed": landed[d], "rows_written": written.get(d, 0)}
         for d in chosen])
     stats["days"] = chosen
     return stats
