@@ -31,7 +31,6 @@ from lakeshore.plans.lakehouse import Lakehouse
 from lakeshore.sources import landing as LD
 from lakeshore.sources import layout as L
 from lakeshore.sources import tables as T
-from lakeshore.workspace import cut_lineage
 
 ORDER_SEQUENCE = (O.LANDED_AT, *O.ORDER_TIE_COLUMNS)
 CUSTOMER_SEQUENCE = (CU.LANDED_AT, *CU.CUSTOMER_TIE_COLUMNS)
@@ -258,7 +257,7 @@ def expire_orders_history(spark: SparkSession, lake: Lakehouse, now, days: int =
     """
     cutoff_value = as_utc_datetime(now) - dt.timedelta(days=days)
     history = T.read(spark, lake.orders_history)
-    marked = cut_lineage(H.with_superseded_at(history, O.ORDER_KEY, "ingestion_date", O.LANDED_AT))
+    marked = H.with_superseded_at(history, O.ORDER_KEY, "ingestion_date", O.LANDED_AT)
     expired = F.coalesce(F.col("superseded_at") <= utc_ts(cutoff_value), F.lit(False))
     losing = [row.ingestion_date for row in marked.where(expired).select("ingestion_date").distinct().collect()]
     stats = {"rows": 0, "partitions": [], "cleared": []}
