@@ -66,7 +66,7 @@ def deleted_orders(orders: DataFrame, notices: DataFrame) -> DataFrame:
 def correct_lifetime_values(spark: SparkSession, lake: Lakehouse, customers: DataFrame) -> None:
     """Work out the lifetime value of ``customers(customer_id)`` anew; one left without deliveries has none."""
     theirs = J.refined_orders(spark, lake).join(customers, "customer_id", "left_semi")
-    others = cut_lineage(T.read(spark, lake.ltv_mart).join(customers, "customer_id", "left_anti"))
+    others = T.read(spark, lake.ltv_mart).join(customers, "customer_id", "left_anti")
     value = O.customer_ltv(theirs, J.refined_customers(spark, lake))
     T.overwrite(cut_lineage(others.unionByName(value)), lake.ltv_mart)
 
@@ -85,7 +85,7 @@ def apply_order_deletions(spark: SparkSession, lake: Lakehouse, notices: DataFra
     if not days:
         return {"deleted": 0, "days": []}
     kept = orders.where(T.in_values(F.col("order_date"), days)).join(gone.select("order_id"), "order_id", "left_anti")
-    T.replace_partitions(cut_lineage(kept), lake.refined_orders, values=days)
+    T.replace_partitions(kept, lake.refined_orders, values=days)
     J.rebuild_days(spark, lake, days)
     correct_lifetime_values(spark, lake, gone.select("customer_id").distinct())
 
