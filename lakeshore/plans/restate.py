@@ -119,11 +119,11 @@ def withdraw_landing_files(spark: SparkSession, lake: Lakehouse, files: DataFram
     days = [row.order_date for row in changed.select("order_date").distinct().collect()]
     if days:
         kept = orders.where(T.in_values(F.col("order_date"), days)).join(lost, "order_id", "left_anti")
-        T.replace_partitions(cut_lineage(kept.unionByName(restored)), lake.refined_orders, values=days)
+        T.replace_partitions(kept.unionByName(restored), lake.refined_orders, values=days)
         J.rebuild_days(spark, lake, days)
         correct_lifetime_values(spark, lake, changed.select("customer_id").distinct())
 
-    of_days = cut_lineage(remaining.where(T.in_values(F.col("ingestion_date"), landing_days)))
+    of_days = remaining.where(T.in_values(F.col("ingestion_date"), landing_days))
     J.record_orders(lake, of_days, landing_days)
     T.replace_partitions(of_days, lake.raw_orders, values=landing_days)
     n_restored = restored.count()
