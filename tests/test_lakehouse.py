@@ -107,3 +107,10 @@ def test_compaction_reports_fewer_files(spark, tiny):
     lake = layers.compacted_lakehouse(spark, tiny)
     log = jobs.versions(spark, lake, lake.refined_orders).first()
     assert log.operation == "COMPACT" and log.files_before > log.files_after == layout.file_count(spark, lake.refined_orders)
+
+
+def test_rows_are_appended_without_a_shuffle(spark, tmp_path):
+    T.create_database(spark, "landing_test", str(tmp_path / "db"))
+    table = T.create_table(spark, T.Table("landing_test.days", str(tmp_path / "days"), (("value", "bigint"), ("day", "string")), "day"))
+    assert T.append(spark.range(0, 30, 1, 3).select(F.col("id").alias("value"), F.lit("one").alias("day")), table) == 30
+    assert layout.file_count(spark, table) == 3  # one from each task that read rows
