@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.calendar import as_date, as_utc_datetime, utc_ts
@@ -107,6 +107,13 @@ def _rows_of_days(records: DataFrame) -> dict[dt.date, int]:
     return {row["ingestion_date"]: row["count"] for row in records.groupBy("ingestion_date").count().collect()}
 
 
+def _in_day_parts(records: DataFrame, key: str, rows: dict[dt.date, int]) -> DataFrame:
+    """``records`` shuffled by landing day, and by a ``_part`` of the keys where a day has many ``rows``."""
+    many = [F.lit(value) for day, n in rows.items() if day and n > ROWS_PER_FILE for value in (day, -(-n // ROWS_PER_FILE))]
+    files = F.coalesce(F.element_at(F.create_map(*many), F.col("ingestion_date")), F.lit(1)) if many else F.lit(1)
+    return records.withColumn("_part", F.pmod(F.xxhash64(key), files)).repartition("ingestion_date", "_part")
+
+
 def _record_days(records: DataFrame, latest: Callable[..., DataFrame], key: str, table: T.Table, days: Sequence[dt.date],
                  landed: dict[dt.date, int]) -> DataFrame:
     """Store the ``latest`` of each landing day's cleaned ``records`` per key as the history of ``days``; gives what is stored.
@@ -114,9 +121,7 @@ def _record_days(records: DataFrame, latest: Callable[..., DataFrame], key: str,
     Rows are shuffled once, by day and by a part of the keys where a day has
     ``landed`` many rows, and a task writes what it has compared.
     """
-    many = [F.lit(value) for day, rows in landed.items() if day and rows > ROWS_PER_FILE for value in (day, -(-rows // ROWS_PER_FILE))]
-    files = F.coalesce(F.element_at(F.create_map(*many), F.col("ingestion_date")), F.lit(1)) if many else F.lit(1)
-    placed = records.withColumn("_part", F.pmod(F.xxhash64(key), files)).repartition("ingestion_date", "_part")
+    placed = _in_day_parts(records, key, landed)
     per_day = latest(placed, keys=("ingestion_date", "_part", key)).withColumn("_operation", F.lit("UPSERT"))
     T.replace_partitions(per_day, table, values=days, balance=False)
     return T.read(records.sparkSession, table).where(T.in_values(F.col("ingestion_date"), days))
@@ -253,17 +258,24 @@ def retained_from(spark: SparkSession, lake: Lakehouse, table: T.Table) -> dt.da
 def expire_orders_history(spark: SparkSession, lake: Lakehouse, now, days: int = RETENTION_DAYS) -> dict:
     """Drop history records superseded by ``now - days``; current contents stay.
 
-    Only landing days that lose records are rewritten.
+    Only landing days that lose records are rewritten.  What was superseded
+    follows from keys and times alone; whole records are shuffled once, and a
+    task writes those it keeps.
     """
     cutoff_value = as_utc_datetime(now) - dt.timedelta(days=days)
     history = T.read(spark, lake.orders_history)
-    marked = H.with_superseded_at(history, O.ORDER_KEY, "ingestion_date", O.LANDED_AT)
-    expired = F.coalesce(F.col("superseded_at") <= utc_ts(cutoff_value), F.lit(False))
-    losing = [row.ingestion_date for row in marked.where(expired).select("ingestion_date").distinct().collect()]
+    record = [*O.ORDER_KEY, "ingestion_date", O.LANDED_AT]
+    marked = H.with_superseded_at(history.select(*record), O.ORDER_KEY, "ingestion_date", O.LANDED_AT)
+    expired = marked.where(F.col("superseded_at") <= utc_ts(cutoff_value)).select(*record).withColumn("_expired", F.lit(True))
+    losing = [row.ingestion_date for row in expired.select("ingestion_date").distinct().collect()]
     stats = {"rows": 0, "partitions": [], "cleared": []}
     if losing:
-        kept = marked.where(~expired & T.in_values(F.col("ingestion_date"), losing))
-        stats = T.replace_partitions(kept.drop("superseded_at"), lake.orders_history, values=losing)
+        losers = history.where(T.in_values(F.col("ingestion_date"), losing))
+        both = losers.withColumn("_expired", F.lit(False)).unionByName(expired, allowMissingColumns=True)
+        same_record = Window.partitionBy("ingestion_date", "_part", *O.ORDER_KEY, O.LANDED_AT)
+        kept = (_in_day_parts(both, O.ORDER_KEY[0], _rows_of_days(losers))
+                .withColumn("_expired", F.max("_expired").over(same_record)).where(~F.col("_expired")))
+        stats = T.replace_partitions(kept, lake.orders_history, values=losing, balance=False)
     log_loads(spark, lake, lake.orders_history, [{"operation": "EXPIRE", "rows_written": stats["rows"],
                                                    "retained_from": cutoff_value}])
     return {"cutoff": cutoff_value, **stats}

@@ -61,7 +61,8 @@ def compact(spark: SparkSession, table: T.Table, target_bytes: int = TARGET_FILE
     """Rewrite partitions into fewer, larger files without changing rows.
 
     Each partition ends with at most as many files as before and at most one
-    file per ``target_bytes`` plus one.  Returns file counts before and after.
+    file per ``target_bytes`` plus one; those that have no more files than that
+    stay as they are.  Returns file counts before and after.
     ``strategy`` is recorded only; bin-packing is the one strategy.
     """
     stats = partition_stats(spark, table)
@@ -70,8 +71,10 @@ def compact(spark: SparkSession, table: T.Table, target_bytes: int = TARGET_FILE
     plan = {r["partition"]: (r["files"], max(1, min(r["files"], math.ceil(r["bytes"] / target_bytes))))
             for r in stats.collect()}
     before = sum(f for f, _ in plan.values())
+    kept = sum(f for f, n in plan.values() if f <= n)
+    plan = {value: (f, n) for value, (f, n) in plan.items() if f > n}
     if not plan:
-        return {"strategy": strategy, "files_before": 0, "files_after": 0}
+        return {"strategy": strategy, "files_before": before, "files_after": before}
     df = _selected(spark.table(table.name), table, plan.keys() if table.partition_by else None)
     if table.partition_by:
         p = table.partition_by
@@ -92,7 +95,7 @@ def compact(spark: SparkSession, table: T.Table, target_bytes: int = TARGET_FILE
     if table.partition_by:
         after = after.where(T.in_values(F.col("partition"), list(plan.keys())))
     files_after = after.agg(F.sum("files")).first()[0] or 0
-    return {"strategy": strategy, "files_before": before, "files_after": int(files_after)}
+    return {"strategy": strategy, "files_before": before, "files_after": kept + int(files_after)}
 
 
 CUTS = 100  # quantiles of the clustering order that are known for each partition, at least

@@ -114,3 +114,18 @@ def test_rows_are_appended_without_a_shuffle(spark, tmp_path):
     table = T.create_table(spark, T.Table("landing_test.days", str(tmp_path / "days"), (("value", "bigint"), ("day", "string")), "day"))
     assert T.append(spark.range(0, 30, 1, 3).select(F.col("id").alias("value"), F.lit("one").alias("day")), table) == 30
     assert layout.file_count(spark, table) == 3  # one from each task that read rows
+
+
+def test_only_partitions_with_needless_files_are_compacted(spark, tmp_path):
+    T.create_database(spark, "upkeep_test", str(tmp_path / "db"))
+    table = T.create_table(spark, T.Table("upkeep_test.days", str(tmp_path / "days"), (("value", "bigint"), ("day", "string")), "day"))
+    T.append(spark.range(10).select(F.col("id").alias("value"), F.lit("whole").alias("day")).coalesce(1), table)
+    T.append(spark.range(0, 30, 1, 3).select(F.col("id").alias("value"), F.lit("scattered").alias("day")), table)
+
+    def paths():
+        return {row.file_path for row in layout.file_stats(spark, table).where("partition = 'whole'").collect()}
+
+    before = paths()
+    assert layout.compact(spark, table) == {"strategy": "binpack", "files_before": 4, "files_after": 2}
+    assert paths() == before and T.read(spark, table).count() == 40
+    assert layout.compact(spark, table)["files_after"] == 2
