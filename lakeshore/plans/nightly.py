@@ -32,6 +32,10 @@ from lakeshore.sources import tables as T
 from lakeshore.workspace import cut_lineage
 
 FOREVER = dt.date(9999, 12, 31)
+# What marts, lifetime values and checks need of the history.
+PUBLISHED_OF_ORDERS = ("order_id", "customer_id", "product_id", "quantity", "unit_price", "total_amount", "order_status", "order_date",
+                       "dq_passed", "ingestion_date")
+PUBLISHED_OF_CUSTOMERS = ("customer_id", "full_name", "country", "email_domain", "ingestion_date")
 
 
 def known_records(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,8 +152,8 @@ def run_nights(spark: SparkSession, lake: Lakehouse, orders: DataFrame, customer
     J.refine_orders(spark, lake, chosen, clock)
     J.refine_customers(spark, lake, chosen, clock)
 
-    known_orders = cut_lineage(known_records(T.read(spark, lake.orders_history), O.ORDER_KEY))
-    known_customers = cut_lineage(known_records(T.read(spark, lake.customers_history), CU.CUSTOMER_KEY))
+    known_orders = cut_lineage(known_records(T.read(spark, lake.orders_history).select(*PUBLISHED_OF_ORDERS), O.ORDER_KEY))
+    known_customers = cut_lineage(known_records(T.read(spark, lake.customers_history).select(*PUBLISHED_OF_CUSTOMERS), CU.CUSTOMER_KEY))
     of_day = known_orders.where(F.col("order_date").isin(chosen) & known_on(F.col("order_date")))
     for table, rows, columns in (
             (lake.daily_mart, O.customer_daily(of_day, names_on_day(of_day, known_customers), chosen), J.DAILY_CLUSTER_COLUMNS),
