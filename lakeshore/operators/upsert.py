@@ -6,12 +6,15 @@ source row (last write wins) or, with a sequence guard, the row with the
 greater sequence columns (an older record never replaces a newer one).
 
 ``upsert_into`` applies it to a catalog table.  For a partitioned table only
-the affected partitions are rewritten: those of the source rows and those that
-currently hold a matched key (found by a semi-join that reads only the key and
-the partition column).  Partitions emptied because a key moved elsewhere are
+the affected partitions are rewritten: those of the source rows and those others
+that currently hold a matched key (found by a semi-join that reads only their key
+and partition column).  Partitions emptied because a key moved elsewhere are
 cleared.  An unpartitioned table is rewritten from a checkpoint of the merged
 rows, since Spark cannot overwrite a table while reading it.  A table without
 rows takes the source rows as they are.
+
+``upsert_stored`` takes many stored batches at once, so that the partitions they
+share are rewritten once and not for every batch.
 """
 
 from __future__ import annotations
@@ -82,14 +85,7 @@ def upsert_into(table: T.Table, source: DataFrame, keys: Sequence[str],
         stats = (T.replace_partitions(source, table) if table.partition_by
                  else {"rows": T.overwrite(source, table), "partitions": []}) | {"cleared": []}
     elif table.partition_by:
-        p = table.partition_by
-        staged = cut_lineage(source)
-        moved_from = target.select(*keys, p).join(staged.select(*keys), list(keys), "left_semi").select(p)
-        affected = [r[0] for r in moved_from.union(staged.select(p)).distinct().collect()]
-        if before:
-            before(affected)
-        touched = target.where(T.in_values(F.col(p), affected))
-        stats = T.replace_partitions(merge_rows(touched, staged, keys, sequence), table, values=affected)
+        stats = _rewrite_affected(table, cut_lineage(source), keys, sequence, before)
     else:
         merged = cut_lineage(merge_rows(target, source, keys, sequence))
         stats = {"rows": T.overwrite(merged, table), "partitions": [], "cleared": []}
@@ -97,6 +93,30 @@ def upsert_into(table: T.Table, source: DataFrame, keys: Sequence[str],
     return stats
 
 
+def _rewrite_affected(table: T.Table, staged: DataFrame, keys: Sequence[str], sequence: Sequence[str] | None,
+                      before: Callable[[list], None] | None = None) -> dict:
+    """Merge ``staged`` rows into the partitions that they fall in or whose rows they match."""
+    spark, p = staged.sparkSession, table.partition_by
+    target = T.read(spark, table)
+    affected = [r[0] for r in staged.select(p).distinct().collect()]
+    others = [value for value in T.partitions(spark, table) if value not in affected]
+    if others:
+        stored = target.where(T.in_values(F.col(p), others)).select(*keys, p)
+        matched = stored.join(staged.select(*keys), list(keys), "left_semi")
+        affected += [r[0] for r in matched.select(p).distinct().collect()]
+    if before:
+        before(affected)
+    touched = target.where(T.in_values(F.col(p), affected))
+    return T.replace_partitions(merge_rows(touched, staged, keys, sequence), table, values=affected)
+
+
+def upsert_stored(table: T.Table, source: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> dict:
+    """Upsert rows read from storage, maybe several of a key, into a partitioned table; per key the greatest ``sequence`` stays."""
+    if T.read(source.sparkSession, table).isEmpty():
+        return T.replace_partitions(latest_per_key(source, keys, sequence), table)
+    return _rewrite_affected(table, source, keys, sequence)
+
+
 def replace_rows_into(table: T.Table, source: DataFrame, keys: Sequence[str]) -> dict:
     """Whole-row upsert into an unpartitioned table; nothing is deleted."""
     spark = source.sparkSession

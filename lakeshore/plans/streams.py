@@ -9,9 +9,9 @@ with an interval trigger it runs continuously.
   raw tables, exactly once.
 * ``ingest_clinical_sources``: the six clinical sources, each to its own raw
   table with the file and micro-batch of every row.
-* ``stream_refine_orders``: landed orders cleaned and upserted per micro-batch
-  with the landing-time sequence guard, so replays and late files never
-  overwrite newer records.
+* ``stream_refine_orders``: landed orders cleaned and reduced per micro-batch
+  and upserted with the landing-time sequence guard, so replays and late files
+  never overwrite newer records.
 * ``curate_screenings`` / ``dedup_screenings_watermark``: streaming cleaning of
   screening events with unbounded or watermark-bounded deduplication.
 """
@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.calendar import utc_date
-from lakeshore.operators.upsert import upsert_into
+from lakeshore.operators.upsert import upsert_into, upsert_stored
 from lakeshore.plans import care as C
 from lakeshore.plans import jobs as J
 from lakeshore.plans import orders as O
 from lakeshore.plans.lakehouse import Lakehouse
+from lakeshore.sources import tables as T
 from lakeshore.streaming import files as S
+from lakeshore.workspace import path_exists
 
 CLINICAL_SOURCES = ("screening_events", "appointments", "therapy_sessions", "medication_fills",
                     "helpline_contacts", "program_referrals")
@@ -76,15 +78,45 @@ def ingest_clinical_sources(spark: SparkSession, landings: Mapping[str, str], ro
 
 def stream_refine_orders(spark: SparkSession, landing: str, lake: Lakehouse, checkpoint: str,
                          fmt: str = "avro", trigger: str | None = None, max_files_per_trigger: int | None = None):
-    """Clean, reduce and upsert each micro-batch of landed orders into the refined orders table."""
+    """Clean, reduce and upsert each micro-batch of landed orders into the refined orders table.
+
+    With a trigger every batch is upserted at once.  With the default one, which
+    ends with what has landed, batches are stored beside the checkpoint and
+    upserted together at the end: an order day is rewritten once, not once for
+    every batch.  What a stopped run has stored is upserted by the next.
+    """
     schema = S.remembered_schema(spark, landing, fmt, f"{checkpoint}/_schema")
     stream = S.file_stream(spark, landing, fmt, schema, max_files_per_trigger)
+    store = S.append_batches(f"{checkpoint}/_batches")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = O.latest_cleaned_orders(O.clean_orders_keeping_landing(batch)).drop("ingestion_date")
-        upsert_into(lake.refined_orders, current, O.ORDER_KEY, sequence=J.ORDER_SEQUENCE)
+        if trigger is None:
+            store(current, batch_id)
+        else:
+            upsert_into(lake.refined_orders, current, O.ORDER_KEY, sequence=J.ORDER_SEQUENCE)
 
-    return _finish(S.refine_stream(stream, checkpoint, apply, trigger), trigger)
+    if trigger is not None:
+        _upsert_batches(spark, lake, checkpoint)
+        return S.refine_stream(stream, checkpoint, apply, trigger)
+    rows = S.run_to_end(S.refine_stream(stream, checkpoint, apply))
+    _upsert_batches(spark, lake, checkpoint)
+    return rows
+
+
+def _upsert_batches(spark: SparkSession, lake: Lakehouse, checkpoint: str) -> None:
+    """Upsert the stored batches of refined orders that have not been yet, then note the last of them."""
+    batches, noted = f"{checkpoint}/_batches", f"{checkpoint}/_upserted"
+    if not path_exists(spark, batches):
+        return
+    last = F.max(S.BATCH_COLUMN)
+    done = spark.read.schema(f"{S.BATCH_COLUMN} bigint").parquet(noted).agg(last).first()[0] if path_exists(spark, noted) else -1
+    schema = T.read(spark, lake.refined_orders).schema.add(S.BATCH_COLUMN, "long")
+    stored = spark.read.schema(schema).parquet(batches).where(F.col(S.BATCH_COLUMN) > done)
+    newest = stored.agg(last).first()[0]
+    if newest is not None:
+        upsert_stored(lake.refined_orders, stored.drop(S.BATCH_COLUMN), O.ORDER_KEY, J.ORDER_SEQUENCE)
+        spark.createDataFrame([(newest,)], f"{S.BATCH_COLUMN} bigint").coalesce(1).write.mode("append").parquet(noted)
 
 
 def curate_screenings(spark: SparkSession, landing: str, out_path: str, checkpoint: str,

@@ -6,7 +6,9 @@ import datetime as dt
 import os
 from collections import Counter
 
-from lakeshore.plans import jobs, live, orders
+import pytest
+
+from lakeshore.plans import jobs, live, orders, streams
 from lakeshore.plans.lakehouse import create_layers
 from lakeshore.sources import tables as T
 
@@ -106,3 +108,36 @@ def test_a_day_that_an_order_left_is_rebuilt_after_a_failure(spark, tmp_path, mo
             assert "stopped between" in str(error)
     run()
     assert [r.report_date for r in T.read(spark, lake.product_mart).collect()] == [dt.date(2024, 1, 4)]
+
+
+def test_refining_many_files_rewrites_each_order_day_once(spark, tmp_path, monkeypatch):
+    lake, landing, point = create_layers(spark, str(tmp_path / "many_files")), str(tmp_path / "landing"), str(tmp_path / "point")
+    writes, replace = [], T.replace_partitions
+    monkeypatch.setattr(T, "replace_partitions", lambda *args, **more: writes.append(replace(*args, **more)) or writes[-1])
+    landed = []
+
+    def land(*some):
+        for record in some:  # a file each
+            spark.createDataFrame([record], ORDER).coalesce(1).write.mode("append").parquet(landing)
+        landed.extend(some)
+
+    def run():
+        batches = streams.stream_refine_orders(spark, landing, lake, point, "parquet", max_files_per_trigger=1)
+        want = orders.latest_orders(spark.createDataFrame(landed, ORDER)).drop("_silver_ts")
+        assert bag(jobs.refined_orders(spark, lake), want.columns) == bag(want)
+        return len(batches), len(writes)
+
+    land(order("1", "PENDING", 3, 4), order("1", "DELIVERED", 3, 6), order("2", "PENDING", 3, 5))
+    assert run() == (3, 1)
+    # order 1 moves to another day, order 2's older record must not count, and order 3 is new
+    land(order("1", "DELIVERED", 4, 7), order("2", "CANCELLED", 3, 4), order("3", "PENDING", 5, 5), order("3", "DELIVERED", 5, 6))
+    assert run() == (4, 2)
+    forget_last_commit(point)
+    assert run() == (1, 2)
+    # a run that stops before its batches are upserted leaves them to the next
+    land(order("2", "DELIVERED", 3, 8))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(streams, "upsert_stored", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run()
+    assert run() == (0, 3)
