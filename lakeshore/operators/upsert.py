@@ -119,6 +119,8 @@ def upsert_stored(table: T.Table, source: DataFrame, keys: Sequence[str], sequen
 
 def replace_rows_into(table: T.Table, source: DataFrame, keys: Sequence[str]) -> dict:
     """Whole-row upsert into an unpartitioned table; nothing is deleted."""
-    spark = source.sparkSession
-    merged = cut_lineage(replace_whole_rows(T.read(spark, table), source, keys))
+    target = T.read(source.sparkSession, table)
+    if target.isEmpty():
+        return {"rows": T.overwrite(source.select(*target.columns), table)}
+    merged = cut_lineage(replace_whole_rows(target, source, keys))
     return {"rows": T.overwrite(merged, table)}

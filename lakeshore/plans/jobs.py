@@ -218,7 +218,8 @@ def rebuild_days(spark: SparkSession, lake: Lakehouse, days: Sequence[dt.date])
     orders, customers = refined_orders(spark, lake), refined_customers(spark, lake)
     out = {}
     for table, rows in ((lake.daily_mart, O.customer_daily(orders, customers, days)), (lake.product_mart, O.product_daily(orders, days))):
-        out[table.name] = T.replace_partitions(rows, table, values=days)
+        # Ranking has brought each day's products together already.
+        out[table.name] = T.replace_partitions(rows, table, values=days, balance=table != lake.product_mart)
         log_loads(spark, lake, table, [{"operation": "REBUILD", "rows_written": out[table.name]["rows"]}])
     return out
 
@@ -231,7 +232,8 @@ def backfill_marts(spark: SparkSession, lake: Lakehouse) -> dict:
     for table, rows in ((lake.daily_mart, O.customer_daily(orders, customers, None)),
                         (lake.product_mart, O.product_daily(orders, None))):
         days = sorted(set(order_days) | {d for d in T.partitions(spark, table) if d is not None})
-        out[table.name] = T.replace_partitions(rows, table, values=days)
+        # Ranking has brought each day's products together already.
+        out[table.name] = T.replace_partitions(rows, table, values=days, balance=table != lake.product_mart)
         log_loads(spark, lake, table, [{"operation": "BACKFILL", "rows_written": out[table.name]["rows"]}])
     return out
 

@@ -116,6 +116,32 @@ def test_rows_are_appended_without_a_shuffle(spark, tmp_path):
     assert layout.file_count(spark, table) == 3  # one from each task that read rows
 
 
+def landed_orders(spark):
+    return spark.range(8).selectExpr(
+        "concat('o', id % 4) AS order_id", "concat('c', id % 2) AS customer_id", "concat('p', id % 4) AS product_id", "int(id) AS quantity",
+        "2.5D AS unit_price", "' delivered' AS order_status", "timestamp_seconds(86400 * (id % 4)) AS order_ts", "'orders.avro' AS _source_path",
+        "'avro' AS _file_format", "timestamp_seconds(1000000 + id) AS _ingestion_ts", "date'1970-01-12' AS ingestion_date")
+
+
+def test_columns_that_follow_from_others_are_not_shuffled(spark):
+    current = orders.latest_orders(landed_orders(spark))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("Exchange"):]  # a plan names what runs last first
+    assert not [column for column in ("total_amount", "order_date", "dq_passed") if column in shuffled]
+    found = {r.order_id: (float(r.total_amount), r.order_date.day, r.dq_passed) for r in current.collect()}
+    assert found == {f"o{i}": (2.5 * (i + 4), i + 1, True) for i in range(4)}
+
+
+def test_the_daily_mart_shuffles_orders_once_before_the_profiles(spark):
+    profiles = spark.range(2).selectExpr("concat('c', id) AS customer_id", "'Ada' AS full_name", "'Peru' AS country")
+    with T.session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        mart = orders.customer_daily(orders.clean_orders(landed_orders(spark)), profiles)
+        plan = mart._jdf.queryExecution().executedPlan().toString()
+        found = {(r.report_date.day, r.customer_id): (r.total_orders, float(r.total_revenue), r.top_product_id) for r in mart.collect()}
+    assert plan.count("Exchange hashpartitioning") == 3  # orders, and both sides of the join with the profiles
+    assert found == {(i + 1, f"c{i % 2}"): (2, 2.5 * (2 * i + 4), f"p{i}") for i in range(4)}
+
+
 def test_only_partitions_with_needless_files_are_compacted(spark, tmp_path):
     T.create_database(spark, "upkeep_test", str(tmp_path / "db"))
     table = T.create_table(spark, T.Table("upkeep_test.days", str(tmp_path / "days"), (("value", "bigint"), ("day", "string")), "day"))
